@@ -18,7 +18,9 @@ from epispark.plans import epidemiology as epi
 from epispark.plans import profiles as prof
 from epispark.plans import rates
 from epispark.plans import registry as reg
-from epispark.sources.tables import load_inputs, read_table
+from epispark.session import location_for
+from epispark.sources.tables import load_inputs, read_table, stream_table, table_path
+from epispark.streaming import jobs as streams
 
 # ---------------------------------------------------------------- registry
 
@@ -292,3 +294,42 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency tables of the standardised categorical columns."""
     inputs = load_inputs(spark, data_dir)
     return prof.value_frequencies(inputs.discharge_raw, inputs.registry_raw)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, table_path(data_dir, name), name)
+
+
+def stream_outbreak_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbreak report and case counts maintained from the report stream."""
+    state = location_for(spark, "stream_outbreak_reports", data_dir)
+    return streams.stream_outbreak_reports(spark, _stream(spark, data_dir, "registry_raw"), state)
+
+
+def stream_registry_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell case and outcome counts maintained from the report stream."""
+    state = location_for(spark, "stream_registry_cells", data_dir)
+    return streams.stream_registry_cells(spark, _stream(spark, data_dir, "registry_raw"), state)
+
+
+def stream_weekly_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly report counts per condition maintained from the report stream."""
+    state = location_for(spark, "stream_weekly_case_counts", data_dir)
+    return streams.stream_weekly_case_counts(spark, _stream(spark, data_dir, "registry_raw"), state)
+
+
+def stream_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily arrivals and unreadable dates of both streams."""
+    state = location_for(spark, "stream_daily_arrivals", data_dir)
+    return streams.stream_daily_arrivals(
+        spark, _stream(spark, data_dir, "discharge_raw"), _stream(spark, data_dir, "registry_raw"), state
+    )
+
+
+def stream_discharge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean discharge table maintained from the submission stream."""
+    state = location_for(spark, "stream_discharge_dedup", data_dir)
+    return streams.stream_discharge_dedup(spark, _stream(spark, data_dir, "discharge_raw"), state)

@@ -4,40 +4,29 @@
 file position. Key columns are compared as they are, with NULL equal to
 NULL, as in SQL grouping.
 
-Both operators are built on partial aggregation: every map task reduces its
-rows to one row per key before the shuffle, so a key that holds a large share
-of all rows does not pile up in a single reduce task.
+Both operators reduce rows on the map side before the shuffle (a partial
+group limit, or partial aggregation), so a key that holds a large share of
+all rows does not pile up in a single reduce task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str, group_rows_col: str | None = None) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the smallest ``order_col``.
 
-    Rows repeated whole (same order value) collapse into one. When
-    ``group_rows_col`` is given, the number of input rows of the key is
-    added under that name. Plans as partial aggregate -> shuffle on the key ->
-    final aggregate; the minimum of a struct led by ``order_col`` carries the
-    whole winning row through the combine.
+    Rows repeated whole (same order value) collapse into one. The
+    ``row_number() = 1`` filter is planned with a partial group limit before
+    the shuffle: each map task keeps only its first row per key, so a key
+    holding a large share of the rows never reaches one reduce task whole.
     """
-    payload = [c for c in df.columns if c not in keys]
-    if order_col not in payload:
-        raise ValueError(f"order column {order_col!r} must not be a key")
-    ordered = [order_col] + [c for c in payload if c != order_col]
-    aggs = [F.min(F.struct(*ordered)).alias("_first")]
-    if group_rows_col:
-        aggs.append(F.count(F.lit(1)).alias(group_rows_col))
-    grouped = df.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col(f"_first.{c}").alias(c) for c in payload]
-    if group_rows_col:
-        out.append(F.col(group_rows_col))
-    return grouped.select(*out).select(*df.columns, *([group_rows_col] if group_rows_col else []))
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 class Check:
     """A named quality check.
 
-    ``count`` is a Column aggregate (usually ``count_if``) over the checked
-    table. ``only_if_found`` drops the row when nothing failed. When
-    ``clean_check``/``clean_action`` are given, they replace the labels of a
-    check that found nothing.
+    ``count`` is an aggregate Column (usually ``count_if``) over the checked
+    table, or, with ``derived=True``, an expression over named totals (see
+    ``dq_ledger``). ``only_if_found`` drops the row when nothing failed.
+    When ``clean_check``/``clean_action`` are given, they replace the labels
+    of a check that found nothing.
     """
 
     check: str
@@ -26,13 +27,31 @@ class Check:
     only_if_found: bool = False
     clean_check: str | None = None
     clean_action: str | None = None
+    derived: bool = False
 
 
-def dq_ledger(df: DataFrame, checks: Sequence[Check], dataset: str, run_ts: dt.datetime) -> DataFrame:
+def dq_ledger(
+    df: DataFrame,
+    checks: Sequence[Check],
+    dataset: str,
+    run_ts: dt.datetime,
+    totals: Mapping[str, Column] | None = None,
+    base_counts: DataFrame | None = None,
+) -> DataFrame:
     """Evaluate every check in a single aggregate over ``df`` (one scan) and
     unpivot the counts into rows: dataset, check, n_affected, action,
-    run_timestamp, plus ``position`` giving the emission order."""
-    counts = df.agg(*[c.count.cast("long").alias(f"_c{i}") for i, c in enumerate(checks)])
+    run_timestamp, plus ``position`` giving the emission order.
+
+    ``totals`` are extra named aggregates over ``df``; ``base_counts`` is a
+    one-row frame of counts taken from another table (such as the raw row
+    count before deduplication). Derived checks are expressions over both.
+    """
+    direct = [(i, c) for i, c in enumerate(checks) if not c.derived]
+    named = [agg.alias(name) for name, agg in (totals or {}).items()]
+    counts = df.agg(F.lit(1).alias("_one"), *named, *[c.count.cast("long").alias(f"_c{i}") for i, c in direct])
+    if base_counts is not None:
+        counts = counts.join(base_counts.withColumn("_one", F.lit(1)), "_one")
+    counts = counts.select("*", *[c.count.cast("long").alias(f"_c{i}") for i, c in enumerate(checks) if c.derived])
     rows = []
     for i, c in enumerate(checks):
         n = F.col(f"_c{i}")

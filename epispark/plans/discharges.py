@@ -82,9 +82,9 @@ def valid_zip(padded: Column) -> Column:
     return F.coalesce((padded.rlike(r"^[0-9]{5}$") & (padded != "00000")).cast("int"), F.lit(0))
 
 
-def survivors(raw: DataFrame, group_rows_col: str | None = None) -> DataFrame:
+def survivors(raw: DataFrame) -> DataFrame:
     """The first submission of every (mrn, admit_date), raw columns only."""
-    return first_per_key(raw, DEDUP_KEYS, ORDER_COL, group_rows_col)
+    return first_per_key(raw, DEDUP_KEYS, ORDER_COL)
 
 
 def standardize(rows: DataFrame) -> DataFrame:
@@ -138,13 +138,19 @@ def clean_discharges(raw: DataFrame) -> DataFrame:
 
 
 def discharge_checks() -> list[Check]:
-    """Checks over standardised survivors carrying ``group_rows``."""
+    """Checks over standardised survivors; the duplicate count is raw rows
+    (taken separately) minus survivors."""
 
     def failed(name: str) -> Column:
         return F.sum(f"chk_{name}")
 
     return [
-        Check("Duplicate MRN + admit_date", "Removed; keep first occurrence", F.sum(F.col("group_rows") - 1)),
+        Check(
+            "Duplicate MRN + admit_date",
+            "Removed; keep first occurrence",
+            F.col("raw_rows") - F.col("survivor_rows"),
+            derived=True,
+        ),
         Check("Unparseable admit_date", "Set to NULL", failed("bad_admit_date"), only_if_found=True),
         Check("Unparseable discharge_date", "Set to NULL", failed("bad_discharge_date"), only_if_found=True),
         Check(
@@ -162,12 +168,21 @@ def discharge_checks() -> list[Check]:
 def discharge_dq_report(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Quality ledger of the discharge cleaning.
 
-    The duplicate count comes from the same keep-first aggregate that picks
-    the survivors, so the whole ledger is one scan and one shuffle. Checks
-    after the first count surviving rows only.
+    Checks after the first count surviving rows only; all of them are one
+    aggregate over the survivors, and the duplicate count subtracts the
+    survivors from a plain row count of the raw table.
     """
-    std = standardize(survivors(raw, group_rows_col="group_rows"))
-    return dq_ledger(std, discharge_checks(), DATASET, run_ts).drop("position")
+    std = standardize(survivors(raw))
+    raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+    ledger = dq_ledger(
+        std,
+        discharge_checks(),
+        DATASET,
+        run_ts,
+        totals={"survivor_rows": F.count(F.lit(1))},
+        base_counts=raw_rows,
+    )
+    return ledger.drop("position")
 
 
 def discharge_duplicate_flags(raw: DataFrame) -> DataFrame:

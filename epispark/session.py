@@ -58,3 +58,12 @@ def work_location(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """
     base = f"{checkpoint_root(spark)}/epispark/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def location_for(spark: SparkSession, job: str, source: str) -> str:
+    """A stable state folder for ``job`` reading ``source``: rerunning the
+    job on the same source resumes from the same state."""
+    import hashlib
+
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return work_location(spark, f"{job}/{digest}")
