@@ -16,7 +16,7 @@ from epispark.plans import discharges as dis
 from epispark.plans import eligibility as elig
 from epispark.plans import epidemiology as epi
 from epispark.plans import profiles as prof
-from epispark.plans import rates
+from epispark.plans import incremental, rates, run
 from epispark.plans import registry as reg
 from epispark.session import location_for
 from epispark.sources.tables import load_inputs, read_table, stream_table, table_path
@@ -333,3 +333,36 @@ def stream_discharge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean discharge table maintained from the submission stream."""
     state = location_for(spark, "stream_discharge_dedup", data_dir)
     return streams.stream_discharge_dedup(spark, _stream(spark, data_dir, "discharge_raw"), state)
+
+
+# ------------------------------------------------------- runs and loading
+
+
+def surveillance_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One full run into the shared work location; (output, n_rows)."""
+    out_dir = location_for(spark, "surveillance_run", data_dir)
+    return run.surveillance_run(spark, load_inputs(spark, data_dir), out_dir, DEFAULT_RUN_TS)
+
+
+def run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows of a run, stored once per run stamp."""
+    audit_dir = location_for(spark, "run_audit_log", data_dir)
+    return run.run_audit_log(spark, load_inputs(spark, data_dir), audit_dir, DEFAULT_RUN_TS)
+
+
+def clean_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean discharges exported as CSV and read back."""
+    export_dir = location_for(spark, "clean_csv_roundtrip", data_dir)
+    return run.clean_csv_roundtrip(spark, read_table(spark, data_dir, "discharge_raw"), export_dir)
+
+
+def incremental_discharge_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean discharge table loaded batch by batch of arrival day."""
+    table_dir = location_for(spark, "incremental_discharge_load", data_dir)
+    return incremental.incremental_discharge_load(spark, read_table(spark, data_dir, "discharge_raw"), table_dir)
+
+
+def incremental_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean registry appended batch by batch of arrival day."""
+    table_dir = location_for(spark, "incremental_registry_load", data_dir)
+    return incremental.incremental_registry_load(spark, read_table(spark, data_dir, "registry_raw"), table_dir)
