@@ -16,7 +16,7 @@ from epispark.plans import discharges as dis
 from epispark.plans import eligibility as elig
 from epispark.plans import epidemiology as epi
 from epispark.plans import profiles as prof
-from epispark.plans import incremental, rates, run
+from epispark.plans import incremental, linkage, rates, run
 from epispark.plans import registry as reg
 from epispark.session import location_for
 from epispark.sources.tables import load_inputs, read_table, stream_table, table_path
@@ -366,3 +366,10 @@ def incremental_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean registry appended batch by batch of arrival day."""
     table_dir = location_for(spark, "incremental_registry_load", data_dir)
     return incremental.incremental_registry_load(spark, read_table(spark, data_dir, "registry_raw"), table_dir)
+
+
+def case_discharge_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored registry-case to discharge candidate pairs."""
+    inputs = load_inputs(spark, data_dir)
+    std = dis.standardize(dis.survivors(inputs.discharge_raw))
+    return linkage.case_discharge_linkage(reg.clean_registry(inputs.registry_raw), std)

@@ -126,3 +126,77 @@ def duck_records(con, sql):
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return [dict(zip(cols, r)) for r in cur.fetchall()], cols
+
+
+DISCHARGE_DEFAULTS = {
+    "record_seq": 1,
+    "received_at": None,
+    "mrn": "MRN0000000001",
+    "admit_date": "2021-01-01",
+    "discharge_date": "2021-01-04",
+    "los_days": "3",
+    "primary_dx_icd10": "J18.9",
+    "secondary_dx_icd10": None,
+    "patient_age": "40",
+    "patient_sex": "Male",
+    "patient_zip": "02680",
+    "facility_id": "FAC0001",
+    "county_fips": "01003",
+}
+
+REGISTRY_DEFAULTS = {
+    "case_id": "CASE00000000001",
+    "received_at": None,
+    "report_date": "2021-01-05",
+    "condition_name": "Salmonella",
+    "icd10_code": "A02.0",
+    "patient_age": "30",
+    "patient_sex": "Female",
+    "county_fips": "01003",
+    "outbreak_id": None,
+    "hospitalized": "No",
+    "died": "No",
+    "source_lab": "State Lab",
+}
+
+POPULATION_DEFAULTS = {
+    "county_fips": "01003",
+    "year": 2021,
+    "population_total": 100000,
+    "population_male": 49000,
+    "population_female": 51000,
+    "population_under18": 20000,
+    "population_65plus": 15000,
+    "data_source": "estimates",
+}
+
+
+def make_rows(spark, schema, defaults, rows):
+    """A DataFrame of ``rows`` (dicts overriding ``defaults``)."""
+    import datetime as dt
+
+    full = []
+    for i, r in enumerate(rows):
+        row = {**defaults, **r}
+        if "received_at" in row and row["received_at"] is None:
+            row["received_at"] = dt.datetime(2021, 1, 10, 12, 0, 0) + dt.timedelta(hours=i)
+        full.append(tuple(row[f.name] for f in schema.fields))
+    return spark.createDataFrame(full, schema)
+
+
+def discharges(spark, rows):
+    from epispark.sources.schemas import DISCHARGE_RAW
+
+    return make_rows(spark, DISCHARGE_RAW, DISCHARGE_DEFAULTS, rows)
+
+
+def reports(spark, rows):
+    from epispark.sources.schemas import REGISTRY_RAW
+
+    return make_rows(spark, REGISTRY_RAW, REGISTRY_DEFAULTS, rows)
+
+
+def population(spark, rows):
+    from epispark.sources.schemas import POPULATION
+
+    return make_rows(spark, POPULATION, POPULATION_DEFAULTS, rows)
