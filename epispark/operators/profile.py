@@ -38,14 +38,20 @@ def missingness(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def approx_cardinality(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Per column: the table's exact row count and a HyperLogLog++ estimate
-    of its distinct non-NULL values (exact values, no folding).
+# Below this many distinct values one sketch-register collision can exceed
+# a 5% error; such columns are counted exactly from the same hashes.
+EXACT_BELOW = 1000
+
+
+def approx_cardinality(df: DataFrame, table_name: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per column: the table's exact row count and an estimate of its
+    distinct non-NULL values (exact values, no folding).
 
     Each row is unpivoted into one (column, 64-bit hash) entry per column,
-    and a single sketch per column is merged across partitions; the sketch
-    size does not grow with the data, and only one small buffer per column
-    crosses the shuffle.
+    and one HyperLogLog++ sketch per column is merged across partitions; the
+    sketch size does not grow with the data. Columns estimated below
+    ``exact_below`` distinct values are recounted exactly, which shuffles at
+    most that many hashes per column and map task.
     """
     entries = df.select(
         F.inline(
@@ -60,10 +66,25 @@ def approx_cardinality(df: DataFrame, table_name: str, rsd: float = 0.01) -> Dat
             )
         )
     )
-    return entries.groupBy("column_name").agg(
+    sketched = entries.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("h", rsd).cast("double").alias("est_distinct"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "n_rows", "est_distinct")
+        F.approx_count_distinct("h", rsd).alias("_est"),
+    )
+    small = sketched.where(F.col("_est") < exact_below).select("column_name")
+    exact = (
+        entries.where(F.col("h").isNotNull())
+        .join(F.broadcast(small), "column_name", "left_semi")
+        .groupBy("column_name", "h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return sketched.join(exact, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "n_rows",
+        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_distinct"),
+    )
 
 
 def frequencies(df: DataFrame, dataset: str, variables: Sequence[str]) -> DataFrame:
