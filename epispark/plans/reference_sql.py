@@ -317,6 +317,253 @@ UNION ALL
 SELECT 'population', count(*), count(DISTINCT {_pad5('county_fips')}), count(DISTINCT year) FROM population
 """
 
+
+_LINKABLE = f"""
+SELECT * FROM ({CLEAN_REGISTRY_SQL})
+WHERE county_fips IS NOT NULL AND report_year IS NOT NULL AND condition_name IS NOT NULL
+"""
+
+SEX_SPECIFIC_INCIDENCE_SQL = f"""
+WITH c AS (SELECT county_fips, report_year AS year, condition_name, sex, count(*) AS case_count
+           FROM ({_LINKABLE}) WHERE sex IN ('Male', 'Female') GROUP BY 1, 2, 3, 4)
+SELECT c.county_fips, c.year, c.condition_name, c.sex, c.case_count,
+       CASE WHEN c.sex = 'Male' THEN p.population_male ELSE p.population_female END AS population,
+       {_rate('c.case_count', "CASE WHEN c.sex = 'Male' THEN p.population_male ELSE p.population_female END", 100000, 2)}
+         AS incidence_rate_100k
+FROM c LEFT JOIN ({_POP}) p ON c.county_fips = p.county_fips AND c.year = p.year
+"""
+
+AGE_BAND_INCIDENCE_SQL = f"""
+WITH b AS (SELECT *, CASE WHEN patient_age >= 0 AND patient_age < 18 THEN 'under18'
+                          WHEN patient_age >= 65 AND patient_age <= 120 THEN '65plus' END AS age_band
+           FROM ({_LINKABLE})),
+c AS (SELECT county_fips, report_year AS year, condition_name, age_band, count(*) AS case_count
+      FROM b WHERE age_band IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT c.county_fips, c.year, c.condition_name, c.age_band, c.case_count,
+       CASE WHEN c.age_band = 'under18' THEN p.population_under18 ELSE p.population_65plus END AS population,
+       {_rate('c.case_count', "CASE WHEN c.age_band = 'under18' THEN p.population_under18 ELSE p.population_65plus END", 100000, 2)}
+         AS incidence_rate_100k
+FROM c LEFT JOIN ({_POP}) p ON c.county_fips = p.county_fips AND c.year = p.year
+"""
+
+_ADMITTED = f"""
+SELECT *, {_pad5('raw_county_fips')} AS county_fips FROM ({CLEAN_DISCHARGES_STD_SQL})
+WHERE admit_year IS NOT NULL AND raw_county_fips IS NOT NULL
+"""
+
+DISCHARGE_ADMISSION_RATES_SQL = f"""
+WITH c AS (SELECT county_fips, admit_year AS year, icd10_chapter, count(*) AS admissions FROM ({_ADMITTED}) GROUP BY 1, 2, 3)
+SELECT c.county_fips, c.year, c.icd10_chapter, c.admissions, p.population_total,
+       {_rate('c.admissions', 'p.population_total', 100000, 2)} AS admission_rate_100k
+FROM c LEFT JOIN ({_POP}) p ON c.county_fips = p.county_fips AND c.year = p.year
+"""
+
+_ENTERIC = (
+    "CASE upper({x}) WHEN 'A02.0' THEN 'Salmonella' WHEN 'A04.5' THEN 'Campylobacter' WHEN 'A03.9' THEN 'Shigella' "
+    "WHEN 'B15.9' THEN 'Hepatitis A' WHEN 'A32.9' THEN 'Listeria' WHEN 'A04.3' THEN 'E. Coli O157:H7' "
+    "WHEN 'A07.2' THEN 'Cryptosporidium' WHEN 'A05.4' THEN 'Vibrio' END"
+)
+
+DISCHARGE_REGISTRY_COMPARISON_SQL = f"""
+WITH d AS (SELECT county_fips, admit_year AS year, {_ENTERIC.format(x=_strip('primary_dx_icd10'))} AS condition_name,
+                  count(*) AS discharge_admissions
+           FROM ({_ADMITTED}) WHERE {_ENTERIC.format(x=_strip('primary_dx_icd10'))} IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT county_fips, report_year AS year, condition_name, count(*) AS registry_cases,
+             CAST(sum(hospitalized_bin) AS BIGINT) AS registry_hospitalized FROM ({_LINKABLE}) GROUP BY 1, 2, 3)
+SELECT coalesce(d.county_fips, r.county_fips) AS county_fips, coalesce(d.year, r.year) AS year,
+       coalesce(d.condition_name, r.condition_name) AS condition_name,
+       coalesce(d.discharge_admissions, 0) AS discharge_admissions, coalesce(r.registry_cases, 0) AS registry_cases,
+       coalesce(r.registry_hospitalized, 0) AS registry_hospitalized,
+       CASE WHEN coalesce(r.registry_hospitalized, 0) <> 0 THEN
+         {_round('CAST(coalesce(d.discharge_admissions, 0) AS DOUBLE) / r.registry_hospitalized', 2)} END
+         AS admissions_per_hospitalized_case
+FROM d FULL OUTER JOIN r ON d.county_fips = r.county_fips AND d.year = r.year AND d.condition_name = r.condition_name
+"""
+
+STAY_LENGTH_BY_CHAPTER_SQL = f"""
+SELECT icd10_chapter, admit_year, count(*) AS n_admissions,
+       count(*) FILTER (WHERE los_days_calculated >= 0) AS n_stays,
+       avg(los_days_calculated) FILTER (WHERE los_days_calculated >= 0) AS mean_los,
+       min(los_days_calculated) FILTER (WHERE los_days_calculated >= 0) AS min_los,
+       max(los_days_calculated) FILTER (WHERE los_days_calculated >= 0) AS max_los,
+       count(*) FILTER (WHERE los_days_calculated < 0) AS n_negative,
+       count(*) FILTER (WHERE CAST(los_days_calculated AS DOUBLE) <> los_days_recorded) AS n_mismatch
+FROM ({CLEAN_DISCHARGES_SQL}) WHERE admit_year IS NOT NULL GROUP BY 1, 2
+"""
+
+FACILITY_PATIENT_COUNTS_SQL = f"""
+SELECT upper({_strip('facility_id')}) AS facility, admit_year, count(*) AS admissions,
+       count(DISTINCT {_strip('mrn')}) AS patients
+FROM ({CLEAN_DISCHARGES_SQL}) WHERE admit_year IS NOT NULL GROUP BY 1, 2
+"""
+
+OUTBREAK_SUMMARY_SQL = f"""
+SELECT outbreak_id, count(*) AS n_reports, count(DISTINCT case_id) AS n_cases,
+       count(DISTINCT county_fips) AS n_counties, count(DISTINCT condition_name) AS n_conditions,
+       min(report_date) AS first_report_date, max(report_date) AS last_report_date,
+       count(DISTINCT case_id) FILTER (WHERE hospitalized_bin = 1) AS hospitalized_n,
+       count(DISTINCT case_id) FILTER (WHERE died_bin = 1) AS died_n
+FROM ({CLEAN_REGISTRY_SQL}) WHERE is_outbreak_case = 1 GROUP BY 1
+"""
+
+MONTHLY_EPI_CURVE_SQL = f"""
+SELECT condition_name, report_year AS year, CAST(month(report_date) AS INTEGER) AS month, count(*) AS case_count,
+       CAST(sum(is_outbreak_case) AS BIGINT) AS outbreak_cases
+FROM ({CLEAN_REGISTRY_SQL}) WHERE condition_name IS NOT NULL AND report_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+REPORTING_LAG_SUMMARY_SQL = f"""
+WITH l AS (SELECT {_title('condition_name')} AS condition_name, {_report_date('report_date')} AS report_date,
+                  CAST(date_diff('day', {_report_date('report_date')}, CAST(received_at AS DATE)) AS INTEGER) AS lag_days
+           FROM registry_raw)
+SELECT condition_name, CAST(year(report_date) AS INTEGER) AS year, count(*) AS n_reports, avg(lag_days) AS mean_lag_days,
+       max(lag_days) AS max_lag_days, count(*) FILTER (WHERE lag_days > 30) AS n_late,
+       count(*) FILTER (WHERE lag_days < 0) AS n_negative
+FROM l WHERE report_date IS NOT NULL AND condition_name IS NOT NULL GROUP BY 1, 2
+"""
+
+REGISTRY_REPEAT_REPORTS_SQL = """
+WITH v AS (SELECT case_id, received_at, count(*) AS n FROM (SELECT DISTINCT * FROM registry_raw) GROUP BY ALL),
+k AS (SELECT case_id, count(*) AS n_copies, min(received_at) AS first_received_at, max(received_at) AS last_received_at
+      FROM registry_raw GROUP BY 1),
+d AS (SELECT case_id, count(*) AS versions FROM (SELECT DISTINCT * FROM registry_raw) GROUP BY 1)
+SELECT k.case_id, k.n_copies, CAST(d.versions = 1 AS INTEGER) AS identical, k.first_received_at, k.last_received_at
+FROM k JOIN d ON k.case_id = d.case_id WHERE k.n_copies >= 2
+"""
+
+LAB_DQ_SCORECARD_SQL = f"""
+SELECT source_lab, count(*) AS reports,
+       count(*) FILTER (WHERE {_report_date('report_date')} IS NULL) AS unparseable_date,
+       count(*) FILTER (WHERE contains(report_date, '/')) AS non_iso_date,
+       count(*) FILTER (WHERE {_num('patient_age')} IS NULL) AS missing_age,
+       count(*) FILTER (WHERE NOT coalesce(patient_sex IN ('Male', 'Female', 'Unknown'), false)) AS invalid_sex,
+       count(*) FILTER (WHERE county_fips IS NULL OR {_strip('county_fips')} = '') AS missing_fips,
+       count(*) FILTER (WHERE county_fips IS NOT NULL AND county_fips <> {_pad5('county_fips')}) AS repaired_fips,
+       count(*) FILTER (WHERE {_yes_no('hospitalized')} IS NULL) AS unknown_outcome
+FROM registry_raw GROUP BY 1
+"""
+
+FACILITY_DQ_SCORECARD_SQL = f"""
+WITH r AS (SELECT upper({_strip('facility_id')}) AS facility, count(*) AS raw_rows FROM discharge_raw GROUP BY 1),
+s AS (SELECT upper({_strip('facility_id')}) AS facility, count(*) AS survivors,
+             count(*) FILTER (WHERE admit_date IS NULL) AS bad_admit_date,
+             count(*) FILTER (WHERE discharge_date IS NULL) AS bad_discharge_date,
+             count(*) FILTER (WHERE CAST(los_days_calculated AS DOUBLE) <> los_days_recorded) AS los_mismatch,
+             count(*) FILTER (WHERE age_num < 0 OR age_num > 120) AS invalid_age,
+             count(*) FILTER (WHERE sex IS DISTINCT FROM {_strip('raw_sex')}) AS nonstandard_sex,
+             count(*) FILTER (WHERE zip_valid = 0) AS invalid_zip
+      FROM ({CLEAN_DISCHARGES_STD_SQL}) GROUP BY 1)
+SELECT r.facility, r.raw_rows, r.raw_rows - coalesce(s.survivors, 0) AS duplicates, coalesce(s.survivors, 0) AS survivors,
+       coalesce(bad_admit_date, 0) AS bad_admit_date, coalesce(bad_discharge_date, 0) AS bad_discharge_date,
+       coalesce(los_mismatch, 0) AS los_mismatch, coalesce(invalid_age, 0) AS invalid_age,
+       coalesce(nonstandard_sex, 0) AS nonstandard_sex, coalesce(invalid_zip, 0) AS invalid_zip
+FROM r LEFT JOIN s ON r.facility = s.facility
+"""
+
+DISCHARGE_DUPLICATE_FLAGS_SQL = """
+SELECT record_seq, mrn, admit_date,
+       CASE WHEN row_number() OVER (PARTITION BY mrn, admit_date ORDER BY record_seq) = 1 THEN 0 ELSE 1 END AS is_duplicate,
+       count(*) OVER (PARTITION BY mrn, admit_date) AS group_size,
+       min(record_seq) OVER (PARTITION BY mrn, admit_date) AS first_record_seq
+FROM discharge_raw
+"""
+
+DISCHARGE_CHAPTER_MAP_SQL = f"""
+SELECT primary_dx_icd10, {_chapter('primary_dx_icd10')} AS icd10_chapter, count(*) AS n_rows FROM discharge_raw GROUP BY 1
+"""
+
+SEX_CODE_CROSSWALK_SQL = f"""
+SELECT patient_sex, count(*) AS n_rows, {_sex('patient_sex')} AS sex_default,
+       CASE WHEN upper({_strip('patient_sex')}) IN ('M', 'MALE', '1') THEN 'Male'
+            WHEN upper({_strip('patient_sex')}) IN ('F', 'FEMALE', '0', '2') THEN 'Female' ELSE 'Unknown' END AS sex_folded,
+       CAST({_sex('patient_sex')} IS DISTINCT FROM {_strip('patient_sex')} AS INTEGER) AS nonstandard
+FROM discharge_raw GROUP BY 1
+"""
+
+CONDITION_NAME_CROSSWALK_SQL = f"""
+SELECT condition_name, count(*) AS n_reports, {_title('condition_name')} AS condition_clean FROM registry_raw GROUP BY 1
+"""
+
+_RAW_VALID = "CAST(coalesce(regexp_full_match(regexp_replace(county_fips, '[ \\t]', '', 'g'), '[0-9]{5}'), false) AS INTEGER)"
+
+COUNTY_KEY_CROSSWALK_SQL = f"""
+WITH seen AS (
+  SELECT 'discharge_raw' AS table_name, county_fips, count(*) AS n_rows FROM discharge_raw GROUP BY 2
+  UNION ALL SELECT 'registry_raw', county_fips, count(*) FROM registry_raw GROUP BY 2
+  UNION ALL SELECT 'population', county_fips, count(*) FROM population GROUP BY 2),
+keys AS (SELECT DISTINCT {_pad5('county_fips')} AS k FROM population)
+SELECT table_name, county_fips, n_rows, {_pad5('county_fips')} AS county_fips_padded, {_RAW_VALID} AS raw_valid,
+       CAST(EXISTS (SELECT 1 FROM keys WHERE keys.k = {_pad5('seen.county_fips')}) AS INTEGER) AS has_denominator
+FROM seen
+"""
+
+LINKAGE_COVERAGE_SQL = f"""
+WITH c AS (SELECT county_fips, report_year AS year, count(*) AS n_cases FROM ({_LINKABLE}) GROUP BY 1, 2),
+d AS (SELECT DISTINCT county_fips, year FROM ({_POP}) WHERE population_total > 0),
+b AS (SELECT coalesce(c.year, d.year) AS year, c.n_cases, d.county_fips IS NOT NULL AS has_den, c.county_fips IS NOT NULL AS has_case
+      FROM c FULL OUTER JOIN d ON c.county_fips = d.county_fips AND c.year = d.year)
+SELECT year, count(*) FILTER (WHERE has_case) AS counties_with_cases, count(*) FILTER (WHERE has_den) AS counties_with_denominator,
+       count(*) FILTER (WHERE has_case AND has_den) AS counties_with_both,
+       CAST(coalesce(sum(n_cases) FILTER (WHERE NOT has_den), 0) AS BIGINT) AS cases_without_denominator,
+       count(*) FILTER (WHERE has_den AND NOT has_case) AS denominators_without_cases
+FROM b GROUP BY 1
+"""
+
+DENOMINATOR_VALIDATION_SQL = f"""
+WITH p AS (SELECT county_fips, {_pad5('county_fips')} AS county_fips_padded, year, population_total FROM population),
+k AS (SELECT county_fips_padded, year, count(*) AS n FROM p GROUP BY 1, 2),
+j AS (SELECT p.*, k.n FROM p JOIN k ON p.county_fips_padded IS NOT DISTINCT FROM k.county_fips_padded
+                                   AND p.year IS NOT DISTINCT FROM k.year)
+SELECT county_fips, county_fips_padded, year, 'duplicate_key' AS "check", population_total FROM j WHERE n > 1
+UNION ALL SELECT county_fips, county_fips_padded, year, 'bad_fips', population_total FROM j
+  WHERE NOT coalesce(regexp_full_match(county_fips_padded, '[0-9]{{5}}'), false)
+UNION ALL SELECT county_fips, county_fips_padded, year, 'null_total', population_total FROM j WHERE population_total IS NULL
+UNION ALL SELECT county_fips, county_fips_padded, year, 'nonpositive_total', population_total FROM j WHERE population_total <= 0
+UNION ALL SELECT county_fips, county_fips_padded, year, 'unpadded_fips', population_total FROM j WHERE county_fips <> county_fips_padded
+"""
+
+REGISTRY_DATE_QUARANTINE_SQL = f"""
+SELECT case_id, received_at, report_date, condition_name, county_fips, source_lab,
+       CASE WHEN report_date IS NULL OR {_strip('report_date')} = '' THEN 'missing' ELSE 'unparseable' END AS reason
+FROM registry_raw WHERE {_report_date('report_date')} IS NULL
+"""
+
+REGISTRY_DATE_RENDERINGS_SQL = f"""
+SELECT case_id, report_date AS report_date_raw, strftime({_report_date('report_date')}, '%Y-%m-%d') AS report_date_iso,
+       upper(strftime({_report_date('report_date')}, '%d%b%Y')) AS report_date_date9
+FROM registry_raw
+"""
+
+TOP_COUNTY_RATES_SQL = f"""
+SELECT year, condition_name, rank, county_fips, incidence_rate_100k, case_count, population_total FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year, condition_name ORDER BY incidence_rate_100k DESC, county_fips) AS INTEGER) AS rank
+  FROM ({INCIDENCE_MASTER_SQL}) WHERE incidence_rate_100k IS NOT NULL) WHERE rank <= 10
+"""
+
+RATE_YEAR_OVER_YEAR_SQL = f"""
+WITH m AS ({INCIDENCE_MASTER_SQL})
+SELECT m.county_fips, m.condition_name, m.year, m.incidence_rate_100k, p.incidence_rate_100k AS prev_rate_100k,
+       {_round('m.incidence_rate_100k - p.incidence_rate_100k', 2)} AS change_100k
+FROM m LEFT JOIN m p ON m.county_fips = p.county_fips AND m.condition_name = p.condition_name AND p.year = m.year - 1
+"""
+
+MASTER_DIMENSIONS_SQL = f"""
+WITH m AS ({INCIDENCE_MASTER_SQL})
+SELECT 'condition' AS dimension, condition_name AS value,
+       CAST(row_number() OVER (ORDER BY condition_name) AS INTEGER) AS position
+FROM (SELECT DISTINCT condition_name FROM m)
+UNION ALL
+SELECT 'year', CAST(year AS VARCHAR), CAST(row_number() OVER (ORDER BY year) AS INTEGER) FROM (SELECT DISTINCT year FROM m)
+"""
+
+ELIGIBLE_RATE_DESCRIBE_SQL = f"""
+WITH e AS ({ELIGIBLE_INCIDENCE_SQL}),
+l AS (SELECT condition, 'incidence_rate_per_100k' AS variable, incidence_rate_per_100k AS x FROM e WHERE condition IS NOT NULL
+      UNION ALL SELECT condition, 'case_count', CAST(case_count AS DOUBLE) FROM e WHERE condition IS NOT NULL)
+SELECT condition, variable, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, max(x) AS max
+FROM l GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "clean_registry": CLEAN_REGISTRY_SQL,
     "clean_registry_extended": CLEAN_REGISTRY_EXTENDED_SQL,
@@ -332,4 +579,29 @@ REFERENCE_SQL = {
     "eligible_rate_summary": ELIGIBLE_RATE_SUMMARY_SQL,
     "state_year_rates": STATE_YEAR_RATES_SQL,
     "table_profile": TABLE_PROFILE_SQL,
+    "sex_specific_incidence": SEX_SPECIFIC_INCIDENCE_SQL,
+    "age_band_incidence": AGE_BAND_INCIDENCE_SQL,
+    "discharge_admission_rates": DISCHARGE_ADMISSION_RATES_SQL,
+    "discharge_registry_comparison": DISCHARGE_REGISTRY_COMPARISON_SQL,
+    "stay_length_by_chapter": STAY_LENGTH_BY_CHAPTER_SQL,
+    "facility_patient_counts": FACILITY_PATIENT_COUNTS_SQL,
+    "outbreak_summary": OUTBREAK_SUMMARY_SQL,
+    "monthly_epi_curve": MONTHLY_EPI_CURVE_SQL,
+    "reporting_lag_summary": REPORTING_LAG_SUMMARY_SQL,
+    "registry_repeat_reports": REGISTRY_REPEAT_REPORTS_SQL,
+    "lab_dq_scorecard": LAB_DQ_SCORECARD_SQL,
+    "facility_dq_scorecard": FACILITY_DQ_SCORECARD_SQL,
+    "discharge_duplicate_flags": DISCHARGE_DUPLICATE_FLAGS_SQL,
+    "discharge_chapter_map": DISCHARGE_CHAPTER_MAP_SQL,
+    "sex_code_crosswalk": SEX_CODE_CROSSWALK_SQL,
+    "condition_name_crosswalk": CONDITION_NAME_CROSSWALK_SQL,
+    "county_key_crosswalk": COUNTY_KEY_CROSSWALK_SQL,
+    "linkage_coverage": LINKAGE_COVERAGE_SQL,
+    "denominator_validation": DENOMINATOR_VALIDATION_SQL,
+    "registry_date_quarantine": REGISTRY_DATE_QUARANTINE_SQL,
+    "registry_date_renderings": REGISTRY_DATE_RENDERINGS_SQL,
+    "top_county_rates": TOP_COUNTY_RATES_SQL,
+    "rate_year_over_year": RATE_YEAR_OVER_YEAR_SQL,
+    "master_dimensions": MASTER_DIMENSIONS_SQL,
+    "eligible_rate_describe": ELIGIBLE_RATE_DESCRIBE_SQL,
 }
