@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epispark.operators.grouping import group_present_keys
+
 LATE_DAYS = 30
 
 
@@ -36,13 +38,11 @@ def outbreak_summary(clean_registry: DataFrame) -> DataFrame:
 def monthly_epi_curve(extended: DataFrame) -> DataFrame:
     """Cases and outbreak-associated cases per condition and calendar month
     of report; months without a case are absent."""
-    return (
-        extended.where(F.col("condition_name").isNotNull() & F.col("report_date").isNotNull())
-        .groupBy("condition_name", F.col("report_year").alias("year"), F.col("report_month").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("case_count"),
-            F.sum("is_outbreak_case").cast("long").alias("outbreak_cases"),
-        )
+    return group_present_keys(
+        extended,
+        ["condition_name", F.col("report_year").alias("year"), F.col("report_month").alias("month")],
+        F.count(F.lit(1)).alias("case_count"),
+        F.sum("is_outbreak_case").cast("long").alias("outbreak_cases"),
     )
 
 
@@ -52,36 +52,32 @@ def lag_days(received_at: Column, report_date: Column) -> Column:
 
 
 def timed_reports(clean_with_arrival: DataFrame) -> DataFrame:
-    """Reports with a readable date and a condition, with their lag."""
-    return clean_with_arrival.where(
-        F.col("report_date").isNotNull() & F.col("condition_name").isNotNull()
-    ).withColumn("lag_days", lag_days(F.col("raw_received_at"), F.col("report_date")))
+    """Reports with their lag (NULL without a readable report date)."""
+    return clean_with_arrival.withColumn("lag_days", lag_days(F.col("raw_received_at"), F.col("report_date")))
 
 
 def reporting_lag_summary(clean_with_arrival: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Lag from report date to arrival by condition and report year, with
     the number of late (> late_days) and negative lags."""
     lag = F.col("lag_days")
-    return (
-        timed_reports(clean_with_arrival)
-        .groupBy("condition_name", F.col("report_year").alias("year"))
-        .agg(
-            F.count(F.lit(1)).alias("n_reports"),
-            F.avg(lag).alias("mean_lag_days"),
-            F.max(lag).alias("max_lag_days"),
-            F.count_if(lag > late_days).alias("n_late"),
-            F.count_if(lag < 0).alias("n_negative"),
-        )
+    return group_present_keys(
+        timed_reports(clean_with_arrival),
+        ["condition_name", F.col("report_year").alias("year")],
+        F.count(F.lit(1)).alias("n_reports"),
+        F.avg(lag).alias("mean_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag > late_days).alias("n_late"),
+        F.count_if(lag < 0).alias("n_negative"),
     )
 
 
 def approx_report_lag_quantiles(clean_with_arrival: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile reporting lag per condition."""
-    q = F.percentile_approx(F.col("lag_days").cast("double"), [0.5, 0.9], accuracy)
+    lag = F.col("lag_days").cast("double")
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
     return (
-        timed_reports(clean_with_arrival)
-        .groupBy("condition_name")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        group_present_keys(timed_reports(clean_with_arrival), ["condition_name"], F.count(lag).alias("n"), q.alias("q"))
+        .where(F.col("n") > 0)
         .select("condition_name", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
 
@@ -91,9 +87,8 @@ def approx_registry_age_quantiles(clean_registry: DataFrame, accuracy: int = 100
     (ages are not range-checked in the registry)."""
     q = F.percentile_approx("patient_age", [0.25, 0.5, 0.75, 0.9], accuracy)
     return (
-        clean_registry.where(F.col("condition_name").isNotNull() & F.col("patient_age").isNotNull())
-        .groupBy("condition_name")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        group_present_keys(clean_registry, ["condition_name"], F.count("patient_age").alias("n"), q.alias("q"))
+        .where(F.col("n") > 0)
         .select(
             "condition_name",
             "n",

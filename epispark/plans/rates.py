@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from epispark.functions import pad_key, per, round_half_even
 from epispark.functions.codes import enteric_condition
 from epispark.operators.dedup import null_safe_join
+from epispark.operators.grouping import group_present_keys
 from epispark.operators.joins import (
     attach_denominator,
     padded_denominators,
@@ -51,20 +52,24 @@ def linkable_cases(clean_registry: DataFrame) -> DataFrame:
     ).withColumnRenamed("report_year", "year")
 
 
+def _reports(clean_registry: DataFrame) -> DataFrame:
+    """Clean reports with ``year`` named for grouping; cells with a NULL key
+    are removed by ``group_present_keys`` after aggregation."""
+    return clean_registry.withColumnRenamed("report_year", "year")
+
+
 def case_cells(clean_registry: DataFrame) -> DataFrame:
     """Case and outcome counts per county x year x condition with a case."""
     zero = F.lit(0).cast("long")
-    return (
-        linkable_cases(clean_registry)
-        .groupBy(*CELL_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("case_count"),
-            F.coalesce(F.sum("hospitalized_bin").cast("long"), zero).alias("hospitalized_n"),
-            F.count_if(F.col("hospitalized_bin").isNull()).alias("hospitalized_unk"),
-            F.coalesce(F.sum("died_bin").cast("long"), zero).alias("died_n"),
-            F.count_if(F.col("died_bin").isNull()).alias("died_unk"),
-            F.coalesce(F.sum("is_outbreak_case").cast("long"), zero).alias("outbreak_cases"),
-        )
+    return group_present_keys(
+        _reports(clean_registry),
+        CELL_KEYS,
+        F.count(F.lit(1)).alias("case_count"),
+        F.coalesce(F.sum("hospitalized_bin").cast("long"), zero).alias("hospitalized_n"),
+        F.count_if(F.col("hospitalized_bin").isNull()).alias("hospitalized_unk"),
+        F.coalesce(F.sum("died_bin").cast("long"), zero).alias("died_n"),
+        F.count_if(F.col("died_bin").isNull()).alias("died_unk"),
+        F.coalesce(F.sum("is_outbreak_case").cast("long"), zero).alias("outbreak_cases"),
     )
 
 
@@ -242,10 +247,8 @@ def state_year_rates(clean_registry: DataFrame, population: DataFrame) -> DataFr
     """Incidence by state (first two FIPS digits), year and condition, with
     every county of the state in the denominator, cases or not."""
     state = F.substring("county_fips", 1, 2)
-    cases = (
-        linkable_cases(clean_registry)
-        .groupBy(state.alias("state_fips"), "year", "condition_name")
-        .agg(F.count(F.lit(1)).alias("case_count"))
+    cases = group_present_keys(
+        _reports(clean_registry), [state.alias("state_fips"), "year", "condition_name"], F.count(F.lit(1)).alias("case_count")
     )
     states = (
         padded_denominators(population)
@@ -267,12 +270,10 @@ def age_band_incidence(clean_registry: DataFrame, population: DataFrame) -> Data
     """Incidence among children under 18 and adults 65 and older."""
     age = F.col("patient_age")
     band = F.when((age >= 0) & (age < 18), F.lit("under18")).when((age >= 65) & (age <= 120), F.lit("65plus"))
-    cells = (
-        linkable_cases(clean_registry)
-        .select(*CELL_KEYS, band.alias("age_band"))
-        .where(F.col("age_band").isNotNull())
-        .groupBy(*CELL_KEYS, "age_band")
-        .agg(F.count(F.lit(1)).alias("case_count"))
+    cells = group_present_keys(
+        _reports(clean_registry).select(*CELL_KEYS, band.alias("age_band")),
+        [*CELL_KEYS, "age_band"],
+        F.count(F.lit(1)).alias("case_count"),
     )
     joined = attach_denominator(
         cells, padded_denominators(population), columns=("population_under18", "population_65plus")
@@ -291,11 +292,10 @@ def age_band_incidence(clean_registry: DataFrame, population: DataFrame) -> Data
 
 def sex_specific_incidence(clean_registry: DataFrame, population: DataFrame) -> DataFrame:
     """Incidence among male and female residents (Unknown sex excluded)."""
-    cells = (
-        linkable_cases(clean_registry)
-        .where(F.col("sex").isin("Male", "Female"))
-        .groupBy(*CELL_KEYS, "sex")
-        .agg(F.count(F.lit(1)).alias("case_count"))
+    cells = group_present_keys(
+        _reports(clean_registry).where(F.col("sex").isin("Male", "Female")),
+        [*CELL_KEYS, "sex"],
+        F.count(F.lit(1)).alias("case_count"),
     )
     joined = attach_denominator(
         cells, padded_denominators(population), columns=("population_male", "population_female")
@@ -335,7 +335,11 @@ def denominator_validation(population: DataFrame) -> DataFrame:
 def linkage_coverage(clean_registry: DataFrame, population: DataFrame) -> DataFrame:
     """Per year: counties with cases, with a usable denominator, with both,
     cases lacking a denominator and denominators lacking cases."""
-    cases = linkable_cases(clean_registry).groupBy("county_fips", "year").agg(F.count(F.lit(1)).alias("n_cases"))
+    cases = group_present_keys(
+        _reports(clean_registry),
+        ["county_fips", "year"],
+        F.count(F.col("condition_name")).alias("n_cases"),
+    ).where(F.col("n_cases") > 0)
     dens = (
         padded_denominators(population)
         .where(F.col("population_total") > 0)
@@ -392,13 +396,11 @@ def discharge_registry_comparison(std_discharges: DataFrame, clean_registry: Dat
         .groupBy(*CELL_KEYS)
         .agg(F.count(F.lit(1)).alias("discharge_admissions"))
     )
-    registry = (
-        linkable_cases(clean_registry)
-        .groupBy(*CELL_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("registry_cases"),
-            F.sum("hospitalized_bin").cast("long").alias("registry_hospitalized"),
-        )
+    registry = group_present_keys(
+        _reports(clean_registry),
+        CELL_KEYS,
+        F.count(F.lit(1)).alias("registry_cases"),
+        F.sum("hospitalized_bin").cast("long").alias("registry_hospitalized"),
     )
     both = admissions.join(registry, CELL_KEYS, "full")
     zero = F.lit(0).cast("long")
