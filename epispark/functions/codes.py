@@ -105,9 +105,10 @@ def lookup(c: Column, mapping: Mapping[str, str], default: str | None) -> Column
     return expr.otherwise(F.lit(default)) if default is not None else expr
 
 
-def standard_sex(raw: Column, fold_case: bool = False) -> Column:
-    """Discharge sex code to Male / Female / Unknown."""
-    t = strip_ws(raw)
+def standard_sex(raw: Column, fold_case: bool = False, stripped: bool = False) -> Column:
+    """Discharge sex code to Male / Female / Unknown (``stripped`` when the
+    code has already had its white space removed)."""
+    t = raw if stripped else strip_ws(raw)
     if fold_case:
         return lookup(F.upper(t), SEX_CODES_FOLDED, UNKNOWN)
     return lookup(t, SEX_CODES, UNKNOWN)

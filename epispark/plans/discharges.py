@@ -90,32 +90,47 @@ def survivors(raw: DataFrame) -> DataFrame:
 def standardize(rows: DataFrame) -> DataFrame:
     """Clean columns next to the raw ones (``raw_<name>``), plus the number
     behind the age (before its range check) and one 0/1 column per check
-    (``chk_<name>``)."""
-    admit = parse_date(F.col("admit_date"), DISCHARGE_DATE_FORMATS)
-    discharge = parse_date(F.col("discharge_date"), DISCHARGE_DATE_FORMATS)
-    age_number = numeric_text("patient_age")
-    age = F.when(age_number.between(AGE_MIN, AGE_MAX), age_number)
-    zip_code = pad_key("patient_zip")
+    (``chk_<name>``).
+
+    Parsing happens in a first projection and everything derived from the
+    parsed values in a second one. Catalyst keeps the two apart because the
+    parsed values are used several times, so each date, number and code is
+    parsed once per row and the generated code stays small.
+    """
     extra = [c for c in rows.columns if c not in RAW_FACTS and c != ORDER_COL]
-    typed = rows.select(
+    parsed = rows.select(
         F.col(ORDER_COL),
-        F.col("mrn"),
-        admit.alias("admit_date"),
-        discharge.alias("discharge_date"),
-        numeric_text("los_days").alias("los_days_recorded"),
-        F.datediff(discharge, admit).alias("los_days_calculated"),
-        F.col("primary_dx_icd10"),
-        F.col("secondary_dx_icd10"),
+        parse_date(F.col("admit_date"), DISCHARGE_DATE_FORMATS).alias("_admit"),
+        parse_date(F.col("discharge_date"), DISCHARGE_DATE_FORMATS).alias("_discharge"),
+        numeric_text("los_days").alias("_los"),
+        numeric_text("patient_age").alias("age_number"),
+        pad_key("patient_zip").alias("_zip"),
+        strip_ws("patient_sex").alias("_sex_code"),
+        *[F.col(c).alias(f"raw_{c}") for c in RAW_FACTS],
+        *[F.col(c) for c in extra],
+    )
+    age_number = F.col("age_number")
+    age = F.when(age_number.between(AGE_MIN, AGE_MAX), age_number)
+    typed = parsed.select(
+        F.col(ORDER_COL),
+        F.col("raw_mrn").alias("mrn"),
+        F.col("_admit").alias("admit_date"),
+        F.col("_discharge").alias("discharge_date"),
+        F.col("_los").alias("los_days_recorded"),
+        F.datediff("_discharge", "_admit").alias("los_days_calculated"),
+        F.col("raw_primary_dx_icd10").alias("primary_dx_icd10"),
+        F.col("raw_secondary_dx_icd10").alias("secondary_dx_icd10"),
         age.alias("patient_age"),
-        standard_sex(F.col("patient_sex")).alias("sex"),
-        zip_code.alias("patient_zip"),
-        F.col("facility_id"),
-        F.year(admit).alias("admit_year"),
+        standard_sex(F.col("_sex_code"), stripped=True).alias("sex"),
+        F.col("_zip").alias("patient_zip"),
+        F.col("raw_facility_id").alias("facility_id"),
+        F.year("_admit").alias("admit_year"),
         age.isNotNull().cast("int").alias("age_valid"),
-        valid_zip(zip_code).alias("zip_valid"),
-        icd10_chapter(F.col("primary_dx_icd10")).alias("icd10_chapter"),
-        age_number.alias("age_number"),
-        *[F.col(c).alias(f"raw_{c}") for c in RAW_FACTS],
+        valid_zip(F.col("_zip")).alias("zip_valid"),
+        icd10_chapter(F.col("raw_primary_dx_icd10")).alias("icd10_chapter"),
+        age_number,
+        F.col("_sex_code"),
+        *[F.col(f"raw_{c}") for c in RAW_FACTS],
         *[F.col(c) for c in extra],
     )
     calc, recorded = F.col("los_days_calculated"), F.col("los_days_recorded")
@@ -123,12 +138,14 @@ def standardize(rows: DataFrame) -> DataFrame:
         "bad_admit_date": F.col("admit_date").isNull(),
         "bad_discharge_date": F.col("discharge_date").isNull(),
         "los_mismatch": F.coalesce(calc.cast("double") != recorded, F.lit(False)),
-        "invalid_age": F.coalesce((F.col("age_number") < AGE_MIN) | (F.col("age_number") > AGE_MAX), F.lit(False)),
-        "nonstandard_sex": ~F.col("sex").eqNullSafe(strip_ws("raw_patient_sex")),
+        "invalid_age": F.coalesce((age_number < AGE_MIN) | (age_number > AGE_MAX), F.lit(False)),
+        "nonstandard_sex": ~F.col("sex").eqNullSafe(F.col("_sex_code")),
         "invalid_zip": F.col("zip_valid") == 0,
         "negative_stay": F.coalesce(calc < 0, F.lit(False)),
     }
-    return typed.select("*", *[cond.cast("int").alias(f"chk_{name}") for name, cond in checks.items()])
+    return typed.select(
+        "*", *[cond.cast("int").alias(f"chk_{name}") for name, cond in checks.items()]
+    ).drop("_sex_code")
 
 
 def clean_discharges(raw: DataFrame) -> DataFrame:

@@ -83,9 +83,14 @@ def is_outbreak_case(outbreak_id: Column) -> Column:
     return (outbreak_id.isNotNull() & (outbreak_id != "")).cast("int")
 
 
+def _parsed(raw: DataFrame) -> DataFrame:
+    """Raw report columns plus the parsed date and age, computed once."""
+    return raw.select("*", report_date().alias("_date"), numeric_text("patient_age").alias("_age"))
+
+
 def _clean_exprs(extended: bool) -> dict[str, Column]:
-    date = report_date()
-    age = numeric_text("patient_age")
+    date = F.col("_date")
+    age = F.col("_age")
     exprs = {
         "case_id": F.col("case_id"),
         "report_date": date,
@@ -117,11 +122,13 @@ def clean_registry(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed, standardised row per case report, repeats kept.
 
     ``keep`` names raw columns to carry along (prefixed ``raw_``), for jobs
-    that need both the clean and the received value.
+    that need both the clean and the received value. The report date and age
+    are parsed in a first projection and reused by the columns derived from
+    them.
     """
     exprs = _clean_exprs(extended=False)
     extra = [F.col(c).alias(f"raw_{c}") for c in keep]
-    return raw.select(*[exprs[c].alias(c) for c in CLEAN_COLUMNS], *extra)
+    return _parsed(raw).select(*[exprs[c].alias(c) for c in CLEAN_COLUMNS], *extra)
 
 
 def clean_registry_extended(raw: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def clean_registry_extended(raw: DataFrame) -> DataFrame:
     validity and the seven condition keyword flags used by the strict
     eligibility rules."""
     exprs = _clean_exprs(extended=True)
-    return raw.select(*[exprs[c].alias(c) for c in EXTENDED_COLUMNS])
+    return _parsed(raw).select(*[exprs[c].alias(c) for c in EXTENDED_COLUMNS])
 
 
 def registry_checks() -> list[Check]:
