@@ -112,3 +112,21 @@ def frequencies(df: DataFrame, dataset: str, variables: Sequence[str]) -> DataFr
         cum.alias("cum_frequency"),
         (F.lit(100.0) * cum / total).alias("cum_percent"),
     )
+
+
+def describe_by(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Per class and variable: n, mean, sample standard deviation (NULL
+    below two values), minimum and maximum over non-NULL values. Rows with a
+    NULL class are excluded."""
+    present = df.dropna(subset=list(by))
+    long = present.select(
+        *by,
+        F.inline(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("x")) for c in cols])),
+    )
+    return long.groupBy(*by, "variable").agg(
+        F.count("x").alias("n"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epispark.functions import per
 from epispark.operators.joins import attach_denominator, padded_denominators
+from epispark.operators.profile import describe_by
 
 YEAR_FROM, YEAR_TO = 2020, 2023
 
@@ -72,17 +73,4 @@ def eligible_rate_summary(eligible: DataFrame) -> DataFrame:
 def eligible_rate_describe(eligible: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of the
     eligible rates and case counts per condition."""
-    variables = ["incidence_rate_per_100k", "case_count"]
-    long = eligible.where(F.col("condition").isNotNull()).select(
-        "condition",
-        F.inline(
-            F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("x")) for v in variables])
-        ),
-    )
-    return long.groupBy("condition", "variable").agg(
-        F.count("x").alias("n"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    )
+    return describe_by(eligible, ["condition"], ["incidence_rate_per_100k", "case_count"])

@@ -564,6 +564,57 @@ SELECT condition, variable, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std
 FROM l GROUP BY 1, 2
 """
 
+
+_TABLE_COLUMNS = {
+    "discharge_raw": [
+        ("record_seq", False), ("received_at", False), ("mrn", True), ("admit_date", True), ("discharge_date", True),
+        ("los_days", True), ("primary_dx_icd10", True), ("secondary_dx_icd10", True), ("patient_age", True),
+        ("patient_sex", True), ("patient_zip", True), ("facility_id", True), ("county_fips", True),
+    ],
+    "registry_raw": [
+        ("case_id", True), ("received_at", False), ("report_date", True), ("condition_name", True),
+        ("icd10_code", True), ("patient_age", True), ("patient_sex", True), ("county_fips", True),
+        ("outbreak_id", True), ("hospitalized", True), ("died", True), ("source_lab", True),
+    ],
+    "population": [
+        ("county_fips", True), ("year", False), ("population_total", False), ("population_male", False),
+        ("population_female", False), ("population_under18", False), ("population_65plus", False),
+        ("data_source", True),
+    ],
+}
+
+
+def _missing(col: str, text: bool) -> str:
+    return f"({col} IS NULL OR {_strip(col)} = '')" if text else f"({col} IS NULL)"
+
+
+MISSINGNESS_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE NOT {_missing(c, text)}) AS n_present, "
+    f"count(*) FILTER (WHERE {_missing(c, text)}) AS n_missing FROM {t}"
+    for t, cols in _TABLE_COLUMNS.items()
+    for c, text in cols
+)
+
+_FREQ_INPUT = f"""
+SELECT 'hospital_discharge' AS dataset, 'sex' AS variable, sex AS value FROM ({CLEAN_DISCHARGES_SQL})
+UNION ALL SELECT 'hospital_discharge', 'zip_valid', CAST(zip_valid AS VARCHAR) FROM ({CLEAN_DISCHARGES_SQL})
+UNION ALL SELECT 'hospital_discharge', 'icd10_chapter', icd10_chapter FROM ({CLEAN_DISCHARGES_SQL})
+UNION ALL SELECT 'reportable_disease_registry', 'date_parse_error', CAST(date_parse_error AS VARCHAR) FROM ({CLEAN_REGISTRY_EXTENDED_SQL})
+UNION ALL SELECT 'reportable_disease_registry', 'fips_valid', CAST(fips_valid AS VARCHAR) FROM ({CLEAN_REGISTRY_EXTENDED_SQL})
+UNION ALL SELECT 'reportable_disease_registry', 'condition_name', condition_name FROM ({CLEAN_REGISTRY_EXTENDED_SQL})
+"""
+
+VALUE_FREQUENCIES_SQL = f"""
+WITH c AS (SELECT dataset, variable, value, count(*) AS frequency FROM ({_FREQ_INPUT}) GROUP BY 1, 2, 3),
+w AS (SELECT *, sum(frequency) OVER (PARTITION BY dataset, variable) AS total,
+             sum(frequency) OVER (PARTITION BY dataset, variable ORDER BY value ASC NULLS FIRST
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM c)
+SELECT dataset, variable, value, frequency, 100.0 * frequency / total AS percent,
+       CAST(cum AS BIGINT) AS cum_frequency, 100.0 * cum / total AS cum_percent
+FROM w
+"""
+
 REFERENCE_SQL = {
     "clean_registry": CLEAN_REGISTRY_SQL,
     "clean_registry_extended": CLEAN_REGISTRY_EXTENDED_SQL,
@@ -604,4 +655,6 @@ REFERENCE_SQL = {
     "rate_year_over_year": RATE_YEAR_OVER_YEAR_SQL,
     "master_dimensions": MASTER_DIMENSIONS_SQL,
     "eligible_rate_describe": ELIGIBLE_RATE_DESCRIBE_SQL,
+    "missingness_profile": MISSINGNESS_PROFILE_SQL,
+    "value_frequencies": VALUE_FREQUENCIES_SQL,
 }

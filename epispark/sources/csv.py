@@ -59,3 +59,19 @@ def read_raw_csv(spark: SparkSession, path: str, missing: Sequence[str] = MISSIN
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     df = read_csv(spark, path, schema)
     return df.select(*[F.when(~F.col(c).isin(*missing), F.col(c)).alias(c) for c in header])
+
+
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, string_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Read header CSV with a declared schema, or, without one, with
+    inferred types where ``string_cols`` are pinned to text (so that a code
+    such as 01001 is never read as a number). Inference costs a pass over
+    the files, so jobs at scale should pass ``schema``; the data itself is
+    read with the settled schema."""
+    if schema is None:
+        inferred = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true").csv(path).schema
+        schema = T.StructType(
+            [T.StructField(f.name, T.StringType() if f.name in string_cols else f.dataType) for f in inferred.fields]
+        )
+    return read_csv(spark, path, schema)
