@@ -2,7 +2,6 @@
 
 from epispark.functions.text import (
     WHITESPACE,
-    blank_to_null,
     five_digit_code,
     is_blank,
     numeric_text,
@@ -21,7 +20,6 @@ from epispark.functions.rates import per, round_half_even
 
 __all__ = [
     "WHITESPACE",
-    "blank_to_null",
     "five_digit_code",
     "is_blank",
     "numeric_text",

@@ -44,12 +44,6 @@ def is_blank(c: Column | str) -> Column:
     return t.isNull() | (t == "")
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Stripped text, with an empty result turned into NULL."""
-    t = strip_ws(c)
-    return F.when(t != "", t)
-
-
 def pad_key(c: Column | str, width: int = 5) -> Column:
     """Strip, then left-pad with zeros to ``width`` when shorter.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epispark.functions import pad_key, per, round_half_even
+from epispark.functions import five_digit_code, pad_key, per, round_half_even
 from epispark.functions.codes import enteric_condition
 from epispark.operators.dedup import null_safe_join
 from epispark.operators.grouping import group_present_keys
@@ -44,14 +44,6 @@ MASTER_COLUMNS = [
 PER_100K = 100_000
 
 
-def linkable_cases(clean_registry: DataFrame) -> DataFrame:
-    """Clean case reports that can enter a cell: county, year and condition
-    all present. Repeated reports stay and count each time."""
-    return clean_registry.where(
-        F.col("county_fips").isNotNull() & F.col("report_year").isNotNull() & F.col("condition_name").isNotNull()
-    ).withColumnRenamed("report_year", "year")
-
-
 def _reports(clean_registry: DataFrame) -> DataFrame:
     """Clean reports with ``year`` named for grouping; cells with a NULL key
     are removed by ``group_present_keys`` after aggregation."""
@@ -321,7 +313,7 @@ def denominator_validation(population: DataFrame) -> DataFrame:
     with_counts = null_safe_join(rows, key_counts, ["county_fips_padded", "year"])
     checks = {
         "duplicate_key": F.col("_key_rows") > 1,
-        "bad_fips": ~F.coalesce(F.col("county_fips_padded").rlike(r"^[0-9]{5}$"), F.lit(False)),
+        "bad_fips": five_digit_code(F.col("county_fips_padded")) == 0,
         "null_total": F.col("population_total").isNull(),
         "nonpositive_total": F.coalesce(F.col("population_total") <= 0, F.lit(False)),
         "unpadded_fips": F.coalesce(F.col("county_fips") != F.col("county_fips_padded"), F.lit(False)),

@@ -207,21 +207,22 @@ def registry_repeat_reports(raw: DataFrame) -> DataFrame:
     """Case ids received more than once, with copy count, whether all copies
     agree in every column, and the first and last arrival.
 
-    Distinct row versions are counted first (grouping on every column treats
-    NULL as equal to NULL), then rolled up per case id; both steps combine
-    partially before shuffling.
+    The copies of a case agree exactly when the smallest and the largest of
+    their whole rows (compared as structs, NULL equal to NULL) are the same,
+    so one partially aggregated pass per case id answers it.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_case = versions.groupBy("case_id").agg(
-        F.sum("_n").alias("n_copies"),
-        F.count(F.lit(1)).alias("_versions"),
+    row = F.struct(*[F.col(c) for c in raw.columns if c != "case_id"])
+    per_case = raw.groupBy("case_id").agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.min(row).alias("_lo"),
+        F.max(row).alias("_hi"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
     return per_case.where(F.col("n_copies") >= 2).select(
         "case_id",
-        F.col("n_copies").cast("long").alias("n_copies"),
-        (F.col("_versions") == 1).cast("int").alias("identical"),
+        "n_copies",
+        F.col("_lo").eqNullSafe(F.col("_hi")).cast("int").alias("identical"),
         "first_received_at",
         "last_received_at",
     )

@@ -12,6 +12,7 @@ are validated before anything is written.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,8 @@ from epispark.sources.csv import read_csv, write_csv
 from epispark.sources.schemas import CLEAN_DISCHARGES
 from epispark.sources.tables import SurveillanceInputs
 
+LOG = logging.getLogger("epispark.run")
+
 OUTPUTS = [
     "clean_discharges",
     "clean_registry",
@@ -160,6 +163,9 @@ def surveillance_run(
     clean_r = write(reg.clean_registry(inputs.registry_raw), "clean_registry")
     cells = rates.case_cells(clean_r)
     master = write(rates.incidence_master(cells, inputs.population, n_denominators), "incidence_master")
+    unmatched = master.where(F.col("population_total").isNull()).count()
+    if unmatched:
+        LOG.warning("%d county-year-condition cells have no usable population denominator", unmatched)
     write(rates.county_year_rates(master), "county_year_rates")
     write(rates.condition_summary(master), "condition_summary", single_file=True)
     write(rates.annual_trend(master), "annual_trend")

@@ -187,3 +187,17 @@ def test_clean_registry_is_a_single_narrow_stage(spark, sf001):
 
     plan = catalog.clean_registry(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_repeat_reports_compare_null_fields_as_equal(spark):
+    raw = reports(
+        spark,
+        [
+            {"case_id": "A", "outbreak_id": None, "patient_age": None, "received_at": dt.datetime(2021, 1, 1)},
+            {"case_id": "A", "outbreak_id": None, "patient_age": None, "received_at": dt.datetime(2021, 1, 1)},
+            {"case_id": "B", "outbreak_id": None, "received_at": dt.datetime(2021, 1, 1)},
+            {"case_id": "B", "outbreak_id": "OB1", "received_at": dt.datetime(2021, 1, 1)},
+        ],
+    )
+    got = sorted((r.case_id, r.identical) for r in reg.registry_repeat_reports(raw).collect())
+    assert got == [("A", 1), ("B", 0)]
