@@ -11,6 +11,15 @@ padded county and the three-character ICD-10 category of the case's code
 lie within ``window_days`` of the report date. The date window is turned
 into an equi-join on week buckets (each case joins the buckets its window
 touches), followed by an exact day filter.
+
+Discharges that every case scores alike (same county, category, admission
+day, age, sex and diagnosis position) are first collapsed into one
+comparison profile with its discharge count and lowest ``record_seq``. A
+case then meets at most one row per admission day, age, sex and position in
+its window, a number set by those fields' domains and not by data volume,
+so a county holding a third of all discharges does not multiply the pairs.
+The best candidate of a case is unchanged by the collapse: records of one
+profile tie on weight and days apart, and the lowest ``record_seq`` wins.
 """
 
 from __future__ import annotations
@@ -75,7 +84,15 @@ def linkable_reports(clean_registry: DataFrame) -> DataFrame:
 
 def discharge_diagnoses(std_discharges: DataFrame) -> DataFrame:
     """One row per surviving discharge and diagnosis category it carries,
-    with the best position (primary over secondary)."""
+    with its position: 1 when it is the primary category, else 2.
+
+    Categories are deduplicated within the row with array functions, so no
+    shuffle is needed here."""
+    primary = icd10_category(F.col("primary_dx_icd10"))
+    secondary = F.transform(
+        F.coalesce(F.split("secondary_dx_icd10", ";"), F.array().cast("array<string>")), icd10_category
+    )
+    categories = F.array_compact(F.array_distinct(F.concat(F.array(primary), secondary)))
     base = std_discharges.where(
         F.col("admit_date").isNotNull() & F.col("raw_county_fips").isNotNull()
     ).select(
@@ -84,36 +101,52 @@ def discharge_diagnoses(std_discharges: DataFrame) -> DataFrame:
         "admit_date",
         F.col("patient_age").alias("discharge_age"),
         F.col("sex").alias("discharge_sex"),
-        "primary_dx_icd10",
-        "secondary_dx_icd10",
+        primary.alias("primary_category"),
+        categories.alias("categories"),
     )
-    codes = F.concat(
-        F.array(F.struct(F.col("primary_dx_icd10").alias("code"), F.lit(1).alias("position"))),
-        F.transform(
-            F.coalesce(F.split("secondary_dx_icd10", ";"), F.array().cast("array<string>")),
-            lambda c: F.struct(c.alias("code"), F.lit(2).alias("position")),
-        ),
+    return base.select(
+        "record_seq",
+        "county_fips",
+        "admit_date",
+        "discharge_age",
+        "discharge_sex",
+        F.explode("categories").alias("category"),
+        "primary_category",
+    ).select(
+        "record_seq",
+        "county_fips",
+        "admit_date",
+        "discharge_age",
+        "discharge_sex",
+        "category",
+        F.when(F.col("category") == F.col("primary_category"), 1).otherwise(2).alias("dx_position"),
     )
-    exploded = base.select(
-        "record_seq", "county_fips", "admit_date", "discharge_age", "discharge_sex", F.inline(codes)
-    ).withColumn("category", icd10_category(F.col("code")))
+
+
+def discharge_profiles(std_discharges: DataFrame) -> DataFrame:
+    """Discharges grouped by every field the comparison reads, with their
+    count and lowest ``record_seq``; partial aggregation combines repeats
+    before the shuffle."""
     return (
-        exploded.where(F.col("category").isNotNull())
-        .groupBy("record_seq", "county_fips", "admit_date", "discharge_age", "discharge_sex", "category")
-        .agg(F.min("position").alias("dx_position"))
+        discharge_diagnoses(std_discharges)
+        .groupBy("county_fips", "category", "admit_date", "discharge_age", "discharge_sex", "dx_position")
+        .agg(F.min("record_seq").alias("record_seq"), F.count("*").alias("n_discharges"))
     )
 
 
 def case_discharge_linkage(
     clean_registry: DataFrame, std_discharges: DataFrame, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
-    """Scored candidate pairs, ranked per case; ``is_link`` marks the best
-    candidate of a case when its weight reaches the link threshold."""
+    """Scored candidates per case, one row per discharge profile in the
+    case's block and window: ``record_seq`` is the profile's lowest record
+    and ``n_discharges`` the records it stands for. Candidates are ranked per
+    case; ``is_link`` marks the best one when its weight reaches the link
+    threshold."""
     reach = math.ceil(window_days / BUCKET_DAYS)
     cases = linkable_reports(clean_registry).select(
         "*", F.explode(F.sequence(_bucket(F.col("report_date")) - reach, _bucket(F.col("report_date")) + reach)).alias("bucket")
     )
-    dx = discharge_diagnoses(std_discharges).withColumn("bucket", _bucket(F.col("admit_date")))
+    dx = discharge_profiles(std_discharges).withColumn("bucket", _bucket(F.col("admit_date")))
     pairs = cases.join(dx, ["county_fips", "category", "bucket"]).withColumn(
         "days_apart", F.datediff("admit_date", "report_date")
     )
@@ -137,6 +170,7 @@ def case_discharge_linkage(
     scored = pairs.select(
         "case_id",
         "record_seq",
+        "n_discharges",
         "county_fips",
         "condition_name",
         "report_date",

@@ -4,6 +4,7 @@ an unblocked pair search on the same small inputs."""
 from __future__ import annotations
 
 import math
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -69,18 +70,71 @@ def test_lag_quantiles_and_summary_agree_on_counts(spark, sf001):
     assert q == {r.condition_name: r.n for r in s.collect()}
 
 
-def test_blocked_linkage_finds_every_pair_in_the_window(spark, sf0001):
+def _category(code):
+    if code is None:
+        return None
+    cleaned = re.sub(r"[.\s]", "", code.strip().upper())
+    return cleaned[:3] if len(cleaned) >= 3 else None
+
+
+def _pair_weight(row):
+    w = lambda o: math.log2(linkage.M_U[o][0] / linkage.M_U[o][1])
+    total = 0.0
+    if not (pd.isna(row.case_age) or pd.isna(row.discharge_age)):
+        total += w("age_agree") if abs(row.case_age - row.discharge_age) <= 1 else w("age_disagree")
+    if row.case_sex in ("Male", "Female") and row.discharge_sex in ("Male", "Female"):
+        total += w("sex_agree") if row.case_sex == row.discharge_sex else w("sex_disagree")
+    total += w("date_close") if abs(row.days) <= linkage.CLOSE_DAYS else w("date_near")
+    total += w("dx_primary") if row.dx_position == 1 else w("dx_secondary")
+    return total
+
+
+def test_blocked_linkage_counts_every_pair_and_keeps_the_best(spark, sf0001):
     inputs = load_inputs(spark, sf0001)
     clean = reg.clean_registry(inputs.registry_raw)
     std = dis.standardize(dis.survivors(inputs.discharge_raw))
-    got = {(r.case_id, r.record_seq) for r in linkage.case_discharge_linkage(clean, std).collect()}
+    out = linkage.case_discharge_linkage(clean, std).toPandas()
 
+    # Unblocked search: every case against every discharge category row.
     cases = linkage.linkable_reports(clean).toPandas()
-    dx = linkage.discharge_diagnoses(std).toPandas()
+    records = std.where(F.col("admit_date").isNotNull() & F.col("raw_county_fips").isNotNull()).toPandas()
+    rows = []
+    for r in records.itertuples():
+        primary = _category(r.primary_dx_icd10)
+        secondary = [_category(c) for c in (r.secondary_dx_icd10.split(";") if r.secondary_dx_icd10 is not None else [])]
+        for cat in {c for c in [primary, *secondary] if c is not None}:
+            county = r.raw_county_fips.strip()
+            rows.append(
+                {
+                    "record_seq": r.record_seq,
+                    "county_fips": county.zfill(5) if len(county) < 5 else county,
+                    "category": cat,
+                    "admit_date": r.admit_date,
+                    "discharge_age": r.patient_age,
+                    "discharge_sex": r.sex,
+                    "dx_position": 1 if cat == primary else 2,
+                }
+            )
+    dx = pd.DataFrame(rows)
     merged = cases.merge(dx, on=["county_fips", "category"])
-    days = (pd.to_datetime(merged["admit_date"]) - pd.to_datetime(merged["report_date"])).dt.days
-    expected = set(zip(merged.loc[days.abs() <= linkage.WINDOW_DAYS, "case_id"], merged.loc[days.abs() <= linkage.WINDOW_DAYS, "record_seq"]))
-    assert got == expected
+    merged["days"] = (pd.to_datetime(merged["admit_date"]) - pd.to_datetime(merged["report_date"])).dt.days
+    merged = merged[merged["days"].abs() <= linkage.WINDOW_DAYS].copy()
+    assert len(merged) > 0
+
+    expected_counts = merged.groupby("case_id").size().to_dict()
+    got_counts = out.groupby("case_id")["n_discharges"].sum().to_dict()
+    assert got_counts == expected_counts
+
+    merged["weight"] = [_pair_weight(r) for r in merged.itertuples()]
+    merged["abs_days"] = merged["days"].abs()
+    best = merged.sort_values(["case_id", "weight", "abs_days", "record_seq"], ascending=[True, False, True, True])
+    best = best.groupby("case_id").head(1).set_index("case_id")
+    top = out[out["candidate_rank"] == 1].set_index("case_id")
+    assert sorted(top.index) == sorted(best.index)
+    for case_id, r in best.iterrows():
+        assert top.loc[case_id, "record_seq"] == r.record_seq
+        assert math.isclose(top.loc[case_id, "match_weight"], r.weight)
+        assert top.loc[case_id, "is_link"] == int(r.weight >= linkage.LINK_THRESHOLD)
 
 
 def test_linkage_scores_an_agreeing_pair_as_a_link(spark):
