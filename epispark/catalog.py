@@ -373,3 +373,11 @@ def case_discharge_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = load_inputs(spark, data_dir)
     std = dis.standardize(dis.survivors(inputs.discharge_raw))
     return linkage.case_discharge_linkage(reg.clean_registry(inputs.registry_raw), std)
+
+
+def case_linkage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of hospitalised cases with a linked admission, per cell."""
+    inputs = load_inputs(spark, data_dir)
+    clean = reg.clean_registry(inputs.registry_raw)
+    std = dis.standardize(dis.survivors(inputs.discharge_raw))
+    return linkage.case_linkage_rates(clean, linkage.case_discharge_linkage(clean, std))

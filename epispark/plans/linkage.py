@@ -29,7 +29,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epispark.functions import pad_key, strip_ws
+from epispark.functions import pad_key, per, strip_ws
+from epispark.operators.grouping import group_present_keys
 
 WINDOW_DAYS = 14
 BUCKET_DAYS = 7
@@ -188,3 +189,36 @@ def case_discharge_linkage(
     return ranked.withColumn(
         "is_link", ((F.col("candidate_rank") == 1) & (F.col("match_weight") >= LINK_THRESHOLD)).cast("int")
     )
+
+
+def case_linkage_rates(clean_registry: DataFrame, links: DataFrame) -> DataFrame:
+    """Per county x report year x condition: distinct cases, hospitalised
+    cases, how many of each have a linked admission, and the share of
+    hospitalised cases that were found in the discharge data.
+
+    ``links`` is the output of :func:`case_discharge_linkage`. Repeated
+    reports are copies, so each case id counts once. Cases that cannot be
+    linked at all (no county, date or diagnosis) stay in the counts: the
+    share measures how much of the registry the discharge data confirms.
+    A linked case that the registry does not mark as hospitalised is an
+    outcome the report may have missed.
+    """
+    cases = clean_registry.select(
+        "case_id", "county_fips", F.col("report_year").alias("year"), "condition_name", "hospitalized_bin"
+    ).dropDuplicates(["case_id"])
+    linked = links.where(F.col("is_link") == 1).select("case_id", F.lit(True).alias("_linked"))
+    joined = cases.join(linked, "case_id", "left")
+    is_linked = F.coalesce(F.col("_linked"), F.lit(False))
+    hospitalized = F.coalesce(F.col("hospitalized_bin") == 1, F.lit(False))
+    counts = group_present_keys(
+        joined,
+        ["county_fips", "year", "condition_name"],
+        F.count(F.lit(1)).alias("n_cases"),
+        F.count_if(is_linked).alias("linked_cases"),
+        F.count_if(hospitalized).alias("hospitalized_cases"),
+        F.count_if(hospitalized & is_linked).alias("linked_hospitalized"),
+        F.count_if(~hospitalized & is_linked).alias("linked_not_hospitalized"),
+    )
+    return counts.withColumn(
+        "linked_hospitalized_pct", per(F.col("linked_hospitalized"), F.col("hospitalized_cases"), 100, 1)
+    )

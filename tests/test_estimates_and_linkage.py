@@ -156,3 +156,67 @@ def test_linkage_scores_an_agreeing_pair_as_a_link(spark):
     assert by_seq[1].is_link == 1 and by_seq[1].candidate_rank == 1
     assert by_seq[2].is_link == 0 and by_seq[2].dx_position == "secondary"
     assert math.isclose(by_seq[1].match_weight, sum(math.log2(m / u) for m, u in [(0.9, 0.05), (0.95, 0.5), (0.7, 0.2), (0.8, 0.5)]))
+
+
+def test_case_linkage_rates_recount_links_per_cell(spark, sf001):
+    inputs = load_inputs(spark, sf001)
+    clean = reg.clean_registry(inputs.registry_raw)
+    std = dis.standardize(dis.survivors(inputs.discharge_raw))
+    links = linkage.case_discharge_linkage(clean, std)
+    got = linkage.case_linkage_rates(clean, links).toPandas()
+
+    linked_ids = set(links.where("is_link = 1").toPandas()["case_id"])
+    cases = clean.select("case_id", "county_fips", "report_year", "condition_name", "hospitalized_bin").toPandas()
+    cases = cases.drop_duplicates("case_id").dropna(subset=["county_fips", "report_year", "condition_name"])
+    cases["linked"] = cases["case_id"].isin(linked_ids)
+    cases["hosp"] = cases["hospitalized_bin"] == 1
+    expected = {}
+    for key, g in cases.groupby(["county_fips", "report_year", "condition_name"]):
+        expected[(key[0], int(key[1]), key[2])] = (
+            len(g),
+            int(g["linked"].sum()),
+            int(g["hosp"].sum()),
+            int((g["hosp"] & g["linked"]).sum()),
+            int((~g["hosp"] & g["linked"]).sum()),
+        )
+    actual = {
+        (r.county_fips, int(r.year), r.condition_name): (
+            r.n_cases, r.linked_cases, r.hospitalized_cases, r.linked_hospitalized, r.linked_not_hospitalized
+        )
+        for r in got.itertuples()
+    }
+    assert actual == expected
+    assert sum(v[1] for v in actual.values()) > 0
+    for r in got.itertuples():
+        if r.hospitalized_cases:
+            assert math.isclose(r.linked_hospitalized_pct, round(100 * r.linked_hospitalized / r.hospitalized_cases, 1))
+        else:
+            assert pd.isna(r.linked_hospitalized_pct)
+
+
+def test_case_linkage_rates_on_hand_built_cases(spark):
+    from conftest import discharges
+
+    # Made-up cases: C1 hospitalised and admitted, C2 hospitalised with no
+    # admission, C3 reported as not hospitalised but admitted, C1 reported twice.
+    base = {"report_date": "2021-03-10", "patient_age": "34", "patient_sex": "Male", "icd10_code": "A02.0"}
+    case_rows = [
+        {**base, "case_id": "C1", "hospitalized": "Yes"},
+        {**base, "case_id": "C1", "hospitalized": "Yes"},
+        {**base, "case_id": "C2", "hospitalized": "Yes", "icd10_code": "A05.0"},
+        {**base, "case_id": "C3", "hospitalized": "No", "icd10_code": "A04.0", "patient_age": "70"},
+    ]
+    adm = discharges(
+        spark,
+        [
+            {"record_seq": 1, "admit_date": "2021-03-09", "patient_age": "34", "patient_sex": "M", "primary_dx_icd10": "A02.0"},
+            {"record_seq": 2, "mrn": "Z", "admit_date": "2021-03-11", "patient_age": "70", "patient_sex": "M", "primary_dx_icd10": "A04.0"},
+        ],
+    )
+    clean = reg.clean_registry(reports(spark, case_rows))
+    links = linkage.case_discharge_linkage(clean, dis.standardize(dis.survivors(adm)))
+    (row,) = linkage.case_linkage_rates(clean, links).collect()
+    assert (row.n_cases, row.linked_cases, row.hospitalized_cases, row.linked_hospitalized, row.linked_not_hospitalized) == (
+        3, 2, 2, 1, 1
+    )
+    assert row.linked_hospitalized_pct == 50.0
