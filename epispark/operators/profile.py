@@ -90,7 +90,11 @@ def approx_cardinality(df: DataFrame, table_name: str, rsd: float = 0.01, exact_
 def frequencies(df: DataFrame, dataset: str, variables: Sequence[str]) -> DataFrame:
     """One-way frequency tables with NULL as a level: frequency, percent of
     the dataset's rows and running totals, levels ordered NULL first, then by
-    value text in binary order."""
+    value text in binary order.
+
+    Rows are counted by a partial aggregate; the running totals are windows
+    over the level counts of each variable, so what one task sorts is the
+    levels of a categorical column, never its rows."""
     long = df.select(
         F.inline(
             F.array(
