@@ -381,3 +381,8 @@ def case_linkage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = reg.clean_registry(inputs.registry_raw)
     std = dis.standardize(dis.survivors(inputs.discharge_raw))
     return linkage.case_linkage_rates(clean, linkage.case_discharge_linkage(clean, std))
+
+
+def weekly_case_aberrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County-condition weeks whose cases exceed their recent baseline."""
+    return epi.weekly_case_aberrations(reg.clean_registry(read_table(spark, data_dir, "registry_raw")))

@@ -1,15 +1,24 @@
 """Epidemiological summaries of the clean registry: outbreaks, epidemic
-curves, reporting timeliness and case demographics."""
+curves, weekly aberrations, reporting timeliness and case demographics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.operators.grouping import group_present_keys
 
 LATE_DAYS = 30
 
+# Weekly aberration test: the count of a week is compared with the weeks
+# GUARD_WEEKS + 1 to GUARD_WEEKS + BASELINE_WEEKS before it; the guard gap
+# keeps the start of an outbreak out of its own baseline.
+BASELINE_WEEKS = 7
+GUARD_WEEKS = 2
+ABERRATION_THRESHOLD = 3.0
+SD_FLOOR = 1.0
+MONDAY_EPOCH = "1970-01-05"
+
 
 def outbreak_summary(clean_registry: DataFrame) -> DataFrame:
     """Per outbreak id (raw text): reports, distinct cases, counties and
@@ -46,6 +55,80 @@ def monthly_epi_curve(extended: DataFrame) -> DataFrame:
     )
 
 
+def weekly_case_counts(clean_registry: DataFrame) -> DataFrame:
+    """Distinct cases per county, condition and report week (weeks start on
+    Monday; ``week_no`` counts weeks from 1970-01-05). Repeated reports are
+    copies, so each case id counts once; weeks without a case are absent."""
+    week_start = F.to_date(F.date_trunc("week", F.col("report_date")))
+    cases = clean_registry.where(F.col("report_date").isNotNull()).select(
+        "case_id", "county_fips", "condition_name", "report_date"
+    ).dropDuplicates(["case_id"])
+    return group_present_keys(
+        cases.select(
+            "county_fips",
+            "condition_name",
+            week_start.alias("week_start"),
+            (F.datediff(week_start, F.lit(MONDAY_EPOCH).cast("date")) / 7).cast("long").alias("week_no"),
+        ),
+        ["county_fips", "condition_name", "week_start", "week_no"],
+        F.count(F.lit(1)).alias("case_count"),
+    )
+
+
+def weekly_aberrations(
+    weekly: DataFrame,
+    series_start_week: int,
+    baseline_weeks: int = BASELINE_WEEKS,
+    guard_weeks: int = GUARD_WEEKS,
+    threshold: float = ABERRATION_THRESHOLD,
+    sd_floor: float = SD_FLOOR,
+) -> DataFrame:
+    """Each county-condition week with a case, against its baseline.
+
+    The baseline is the ``baseline_weeks`` weeks ending ``guard_weeks + 1``
+    weeks before, weeks without a case counting as zero: a range window over
+    the week number sums counts and squared counts, and absent weeks add
+    nothing, so no dense week grid is built. The statistic is
+    ``(count - mean) / max(sd, sd_floor)`` with the sample standard
+    deviation; a week is an aberration when it exceeds ``threshold``. Weeks
+    whose baseline reaches before ``series_start_week`` (the first week the
+    registry covers) get no statistic. One window partition holds the weeks
+    of one county and condition, a calendar-bounded series.
+    """
+    far, near = guard_weeks + baseline_weeks, guard_weeks + 1
+    w = Window.partitionBy("county_fips", "condition_name").orderBy("week_no").rangeBetween(-far, -near)
+    n = float(baseline_weeks)
+    s1 = F.coalesce(F.sum("case_count").over(w), F.lit(0)).cast("double")
+    s2 = F.coalesce(F.sum(F.col("case_count") * F.col("case_count")).over(w), F.lit(0)).cast("double")
+    complete = F.col("week_no") - far >= F.lit(series_start_week)
+    with_sums = weekly.select("*", s1.alias("_s1"), s2.alias("_s2"), complete.alias("_complete"))
+    mean = F.col("_s1") / n
+    sd = F.sqrt(F.greatest((F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1), F.lit(0.0)))
+    stat = (F.col("case_count") - mean) / F.greatest(sd, F.lit(float(sd_floor)))
+    scored = with_sums.select(
+        "county_fips",
+        "condition_name",
+        "week_start",
+        "case_count",
+        F.when(F.col("_complete"), mean).alias("baseline_mean"),
+        F.when(F.col("_complete"), sd).alias("baseline_sd"),
+        F.when(F.col("_complete"), stat).alias("c2_statistic"),
+    )
+    return scored.withColumn("is_aberration", F.coalesce(F.col("c2_statistic") > threshold, F.lit(False)).cast("int"))
+
+
+def weekly_case_aberrations(clean_registry: DataFrame, **params) -> DataFrame:
+    """Weekly counts, checkpointed to the shared checkpoint folder so that
+    the registry is read once for both the first covered week and the
+    baseline windows, then scored by :func:`weekly_aberrations`."""
+    from epispark.session import checkpoint_root
+
+    checkpoint_root(clean_registry.sparkSession)
+    weekly = weekly_case_counts(clean_registry).checkpoint()
+    start = weekly.agg(F.min("week_no")).first()[0]
+    return weekly_aberrations(weekly, int(start) if start is not None else 0, **params)
+
+
 def lag_days(received_at: Column, report_date: Column) -> Column:
     """Whole days from the report date to the calendar day of arrival."""
     return F.datediff(F.to_date(received_at), report_date)
