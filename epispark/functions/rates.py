@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def round_half_even(x: Column, digits: int) -> Column:
     """Scale by 10^digits, round half to even to an integer, scale back.
 
-    This is how the published tables were rounded; ``F.round`` rounds half
+    The rate tables are rounded this way; ``F.round`` rounds half
     up and ``F.bround`` rounds the decimal expansion, and both disagree with
     it on values such as 1 of 16 at one decimal (6.25 -> 6.2).
     """
