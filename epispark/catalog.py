@@ -4,6 +4,12 @@
 discharge_raw, registry_raw and population. Each function returns a lazy
 DataFrame; nothing runs until the caller writes or collects it, except the
 small denominator-key validation that rate jobs perform first.
+
+The jobs that produce a stored table (clean tables with their quality
+ledgers, quarantines, the master and rate tables, eligible incidence) write
+it first and return the stored table. They take an optional ``out_dir``;
+by default tables go to ``publish.output_folder`` for that input. Jobs
+derived from those tables use the lazy plans and write nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from epispark.plans import discharges as dis
 from epispark.plans import eligibility as elig
 from epispark.plans import epidemiology as epi
 from epispark.plans import profiles as prof
-from epispark.plans import incremental, linkage, rates, run
+from epispark.plans import incremental, linkage, publish, rates, run
 from epispark.plans import registry as reg
 from epispark.session import location_for
 from epispark.sources.tables import load_inputs, read_table, stream_table, table_path
@@ -25,11 +31,21 @@ from epispark.streaming import jobs as streams
 # ---------------------------------------------------------------- registry
 
 
-def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, standardised case reports, one row per report."""
+def _clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.clean_registry(read_table(spark, data_dir, "registry_raw"))
 
 
+def _out(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else publish.output_folder(spark, data_dir)
+
+
+def clean_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, standardised case reports, one row per report; stored with the
+    registry quality ledger of the same run."""
+    raw = read_table(spark, data_dir, "registry_raw")
+    return publish.write_clean_registry(raw, _out(spark, data_dir, out_dir))
+
+
 def clean_registry_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean case reports with the eligibility indicators."""
     return reg.clean_registry_extended(read_table(spark, data_dir, "registry_raw"))
@@ -40,9 +56,10 @@ def registry_dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.registry_dq_report(read_table(spark, data_dir, "registry_raw"), DEFAULT_RUN_TS)
 
 
-def registry_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports whose report date cannot be read."""
-    return reg.registry_date_quarantine(read_table(spark, data_dir, "registry_raw"))
+def registry_date_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reports whose report date cannot be read, stored as their own table."""
+    raw = read_table(spark, data_dir, "registry_raw")
+    return publish.write_registry_date_quarantine(raw, _out(spark, data_dir, out_dir))
 
 
 def registry_date_renderings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +84,7 @@ def lab_dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outbreak_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-outbreak reports, cases, counties, conditions and outcomes."""
-    return epi.outbreak_summary(clean_registry(spark, data_dir))
+    return epi.outbreak_summary(_clean_registry(spark, data_dir))
 
 
 def monthly_epi_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,17 +108,23 @@ def approx_report_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_registry_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate case-age quantiles per condition."""
-    return epi.approx_registry_age_quantiles(clean_registry(spark, data_dir))
+    return epi.approx_registry_age_quantiles(_clean_registry(spark, data_dir))
 
 
 # -------------------------------------------------------------- discharges
 
 
-def clean_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First submission of each record number and admission date, typed."""
+def _clean_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
     return dis.clean_discharges(read_table(spark, data_dir, "discharge_raw"))
 
 
+def clean_discharges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """First submission of each record number and admission date, typed;
+    stored with the discharge quality ledger of the same run."""
+    raw = read_table(spark, data_dir, "discharge_raw")
+    return publish.write_clean_discharges(raw, _out(spark, data_dir, out_dir))
+
+
 def discharge_dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality ledger of discharge cleaning."""
     return dis.discharge_dq_report(read_table(spark, data_dir, "discharge_raw"), DEFAULT_RUN_TS)
@@ -112,9 +135,11 @@ def discharge_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return dis.discharge_duplicate_flags(read_table(spark, data_dir, "discharge_raw"))
 
 
-def discharge_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surviving submissions failing a check, with the failed checks."""
-    return dis.discharge_quarantine(read_table(spark, data_dir, "discharge_raw"))
+def discharge_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Surviving submissions failing a check, with the failed checks, stored
+    next to the clean discharges."""
+    raw = read_table(spark, data_dir, "discharge_raw")
+    return publish.write_discharge_quarantine(raw, _out(spark, data_dir, out_dir))
 
 
 def discharge_chapter_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,22 +154,22 @@ def sex_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_length_by_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length-of-stay statistics per chapter and admission year."""
-    return dis.stay_length_by_chapter(clean_discharges(spark, data_dir))
+    return dis.stay_length_by_chapter(_clean_discharges(spark, data_dir))
 
 
 def facility_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct patients and admissions per facility and year."""
-    return dis.facility_patient_counts(clean_discharges(spark, data_dir))
+    return dis.facility_patient_counts(_clean_discharges(spark, data_dir))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per facility and year."""
-    return dis.approx_distinct_patients(clean_discharges(spark, data_dir))
+    return dis.approx_distinct_patients(_clean_discharges(spark, data_dir))
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate stay-length quantiles per chapter."""
-    return dis.approx_stay_quantiles(clean_discharges(spark, data_dir))
+    return dis.approx_stay_quantiles(_clean_discharges(spark, data_dir))
 
 
 def facility_dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,24 +185,25 @@ def _master(spark: SparkSession, data_dir: str, keep_match_flag: bool = False) -
     return rates.build_master(reg.clean_registry(inputs.registry_raw), inputs.population, keep_match_flag)
 
 
-def incidence_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County x year x condition counts, denominators and rates."""
-    return _master(spark, data_dir)
+def incidence_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """County x year x condition counts, denominators and rates, stored; the
+    number of cells without a denominator is logged."""
+    return publish.write_incidence_master(load_inputs(spark, data_dir), _out(spark, data_dir, out_dir))
 
 
-def county_year_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-condition totals and incidence per county and year."""
-    return rates.county_year_rates(_master(spark, data_dir))
+def county_year_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All-condition totals and incidence per county and year, stored."""
+    return publish.write_county_year_rates(load_inputs(spark, data_dir), _out(spark, data_dir, out_dir))
 
 
-def condition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-condition totals, mean incidence and pooled percentages."""
-    return rates.condition_summary(_master(spark, data_dir))
+def condition_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-condition totals, mean incidence and pooled percentages, stored."""
+    return publish.write_condition_summary(load_inputs(spark, data_dir), _out(spark, data_dir, out_dir))
 
 
 def annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per year and condition."""
-    return rates.annual_trend(rates.case_cells(clean_registry(spark, data_dir)))
+    return rates.annual_trend(rates.case_cells(_clean_registry(spark, data_dir)))
 
 
 def unmatched_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +213,7 @@ def unmatched_denominators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditions ranked by mean incidence, hospitalisation and fatality."""
-    return rates.condition_rate_ranking(condition_summary(spark, data_dir))
+    return rates.condition_rate_ranking(rates.condition_summary(_master(spark, data_dir)))
 
 
 def master_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +274,7 @@ def discharge_registry_comparison(spark: SparkSession, data_dir: str) -> DataFra
     return rates.discharge_registry_comparison(std, reg.clean_registry(inputs.registry_raw))
 
 
-def eligible_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict incidence over eligible cases and matched cells."""
+def _eligible_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = load_inputs(spark, data_dir)
     n = validate_denominator_keys(inputs.population)
     return elig.eligible_incidence(
@@ -257,14 +282,19 @@ def eligible_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def eligible_incidence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Strict incidence over eligible cases and matched cells, stored."""
+    return publish.write_eligible_incidence(load_inputs(spark, data_dir), _out(spark, data_dir, out_dir))
+
+
 def eligible_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-condition summary of eligible rates."""
-    return elig.eligible_rate_summary(eligible_incidence(spark, data_dir))
+    return elig.eligible_rate_summary(_eligible_incidence(spark, data_dir))
 
 
 def eligible_rate_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of eligible rates and counts."""
-    return elig.eligible_rate_describe(eligible_incidence(spark, data_dir))
+    return elig.eligible_rate_describe(_eligible_incidence(spark, data_dir))
 
 
 # ----------------------------------------------------------------- profiles

@@ -182,14 +182,17 @@ def discharge_checks() -> list[Check]:
     ]
 
 
-def discharge_dq_report(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+def discharge_dq_report(
+    raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, std: DataFrame | None = None
+) -> DataFrame:
     """Quality ledger of the discharge cleaning.
 
     Checks after the first count surviving rows only; all of them are one
     aggregate over the survivors, and the duplicate count subtracts the
-    survivors from a plain row count of the raw table.
+    survivors from a plain row count of the raw table. ``std`` passes
+    standardised survivors already computed (or stored) from ``raw``.
     """
-    std = standardize(survivors(raw))
+    std = standardize(survivors(raw)) if std is None else std
     raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
     ledger = dq_ledger(
         std,

@@ -183,9 +183,9 @@ def test_repeat_reports_identical_flag(spark):
 
 
 def test_clean_registry_is_a_single_narrow_stage(spark, sf001):
-    from epispark import catalog
+    from epispark.sources.tables import read_table
 
-    plan = catalog.clean_registry(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = reg.clean_registry(read_table(spark, sf001, "registry_raw"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
 
 
