@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,13 +30,29 @@ class Check:
     derived: bool = False
 
 
+def ledger_aggregates(checks: Sequence[Check], totals: Mapping[str, Column] | None = None) -> list[Column]:
+    """The named aggregates a ledger needs from its checked table: the
+    ``totals`` and the count of every direct check."""
+    named = [agg.alias(name) for name, agg in (totals or {}).items()]
+    return [*named, *[c.count.cast("long").alias(f"_c{i}") for i, c in enumerate(checks) if not c.derived]]
+
+
+def observed_counts(spark: SparkSession, observation: Observation) -> DataFrame:
+    """The one-row frame of counts gathered by ``observation`` during an
+    action over a frame observed with ``ledger_aggregates``; pass it to
+    ``dq_ledger`` as ``counts`` to build the ledger without another scan."""
+    values = observation.get
+    return spark.createDataFrame([tuple(values.values())], ", ".join(f"`{k}` bigint" for k in values))
+
+
 def dq_ledger(
-    df: DataFrame,
+    df: DataFrame | None,
     checks: Sequence[Check],
     dataset: str,
     run_ts: dt.datetime,
     totals: Mapping[str, Column] | None = None,
     base_counts: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Evaluate every check in a single aggregate over ``df`` (one scan) and
     unpivot the counts into rows: dataset, check, n_affected, action,
@@ -45,10 +61,12 @@ def dq_ledger(
     ``totals`` are extra named aggregates over ``df``; ``base_counts`` is a
     one-row frame of counts taken from another table (such as the raw row
     count before deduplication). Derived checks are expressions over both.
+    ``counts`` replaces the aggregate over ``df`` with counts already taken
+    (see ``observed_counts``).
     """
-    direct = [(i, c) for i, c in enumerate(checks) if not c.derived]
-    named = [agg.alias(name) for name, agg in (totals or {}).items()]
-    counts = df.agg(F.lit(1).alias("_one"), *named, *[c.count.cast("long").alias(f"_c{i}") for i, c in direct])
+    if counts is None:
+        counts = df.agg(*ledger_aggregates(checks, totals))
+    counts = counts.withColumn("_one", F.lit(1))
     if base_counts is not None:
         counts = counts.join(base_counts.withColumn("_one", F.lit(1)), "_one")
     counts = counts.select("*", *[c.count.cast("long").alias(f"_c{i}") for i, c in enumerate(checks) if c.derived])

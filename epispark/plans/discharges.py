@@ -193,16 +193,19 @@ def discharge_dq_report(
     standardised survivors already computed (or stored) from ``raw``.
     """
     std = standardize(survivors(raw)) if std is None else std
-    raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    ledger = dq_ledger(
-        std,
-        discharge_checks(),
-        DATASET,
-        run_ts,
-        totals={"survivor_rows": F.count(F.lit(1))},
-        base_counts=raw_rows,
+    return dq_ledger(std, discharge_checks(), DATASET, run_ts, totals=dq_totals(), base_counts=raw_rows(raw)).drop(
+        "position"
     )
-    return ledger.drop("position")
+
+
+def dq_totals() -> dict[str, Column]:
+    """Aggregates over the survivors that the derived checks use."""
+    return {"survivor_rows": F.count(F.lit(1))}
+
+
+def raw_rows(raw: DataFrame) -> DataFrame:
+    """One-row frame with the raw submission count."""
+    return raw.agg(F.count(F.lit(1)).alias("raw_rows"))
 
 
 def discharge_duplicate_flags(raw: DataFrame) -> DataFrame:

@@ -13,16 +13,17 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.operators.joins import validate_denominator_keys
+from epispark.operators.quality import dq_ledger, ledger_aggregates, observed_counts
 from epispark.plans import DEFAULT_RUN_TS
 from epispark.plans import discharges as dis
 from epispark.plans import eligibility as elig
 from epispark.plans import rates
 from epispark.plans import registry as reg
-from epispark.session import location_for, work_location
+from epispark.session import location_for
 from epispark.sources.tables import SurveillanceInputs
 
 LOG = logging.getLogger("epispark.publish")
@@ -45,17 +46,30 @@ def save(df: DataFrame, path: str, order: list[Column] | None = None) -> DataFra
     return stored.orderBy(*order) if order else stored
 
 
-def write_clean_discharges(raw: DataFrame, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Store clean_discharges and discharge_dq_report of the same run.
+def clean_discharges_with_ledger(
+    raw: DataFrame, path: str, run_ts: dt.datetime = DEFAULT_RUN_TS
+) -> tuple[DataFrame, DataFrame]:
+    """Write the clean discharges at ``path``; return the stored table and
+    the discharge quality ledger of the same pass (with ``position``).
 
-    The standardised survivors are written once to a fresh work folder and
-    feed both tables, so the keep-first shuffle over the raw submissions runs
-    once.
+    The ledger's counts over the standardised survivors are observed while
+    the clean table is written (in the result stage of that write, so each
+    task's counts are taken once even when tasks are retried); the
+    keep-first shuffle and the standardisation run once, and only the raw
+    row count is a separate, column-free scan.
     """
-    spark = raw.sparkSession
-    std = save(dis.standardize(dis.survivors(raw)), work_location(spark, "discharge_standardized", fresh=True))
-    clean = save(std.select(*dis.CLEAN_COLUMNS), f"{out_dir}/clean_discharges")
-    save(dis.discharge_dq_report(raw, run_ts, std=std), f"{out_dir}/discharge_dq_report")
+    checks = dis.discharge_checks()
+    observation = Observation("discharge_dq")
+    std = dis.standardize(dis.survivors(raw)).observe(observation, *ledger_aggregates(checks, dis.dq_totals()))
+    clean = save(std.select(*dis.CLEAN_COLUMNS), path)
+    counts = observed_counts(raw.sparkSession, observation)
+    return clean, dq_ledger(None, checks, dis.DATASET, run_ts, base_counts=dis.raw_rows(raw), counts=counts)
+
+
+def write_clean_discharges(raw: DataFrame, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Store clean_discharges and discharge_dq_report of the same run."""
+    clean, ledger = clean_discharges_with_ledger(raw, f"{out_dir}/clean_discharges", run_ts)
+    save(ledger.drop("position"), f"{out_dir}/discharge_dq_report")
     return clean
 
 
@@ -64,11 +78,24 @@ def write_discharge_quarantine(raw: DataFrame, out_dir: str) -> DataFrame:
     return save(dis.discharge_quarantine(raw), f"{out_dir}/discharge_quarantine")
 
 
+def clean_registry_with_ledger(
+    raw: DataFrame, path: str, run_ts: dt.datetime = DEFAULT_RUN_TS
+) -> tuple[DataFrame, DataFrame]:
+    """Write the clean registry at ``path``; return the stored table and the
+    registry quality ledger (with ``position``). Cleaning keeps every report,
+    so the ledger's counts over the raw reports are observed in the one
+    narrow pass that writes the clean table."""
+    checks = reg.registry_checks()
+    observation = Observation("registry_dq")
+    clean = save(reg.clean_registry(raw.observe(observation, *ledger_aggregates(checks))), path)
+    counts = observed_counts(raw.sparkSession, observation)
+    return clean, dq_ledger(None, checks, reg.DATASET, run_ts, counts=counts)
+
+
 def write_clean_registry(raw: DataFrame, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Store clean_registry and registry_dq_report of the same run; both are
-    narrow passes over the raw reports."""
-    clean = save(reg.clean_registry(raw), f"{out_dir}/clean_registry")
-    save(reg.registry_dq_report(raw, run_ts), f"{out_dir}/registry_dq_report")
+    """Store clean_registry and registry_dq_report of the same run."""
+    clean, ledger = clean_registry_with_ledger(raw, f"{out_dir}/clean_registry", run_ts)
+    save(ledger.drop("position"), f"{out_dir}/registry_dq_report")
     return clean
 
 
@@ -80,7 +107,8 @@ def write_registry_date_quarantine(raw: DataFrame, out_dir: str) -> DataFrame:
 def write_incidence_master(inputs: SurveillanceInputs, out_dir: str) -> DataFrame:
     """Store the incidence master after validating the denominator keys, and
     log how many cells have no usable denominator."""
-    master = save(rates.build_master(reg.clean_registry(inputs.registry_raw), inputs.population), f"{out_dir}/incidence_master")
+    master = rates.build_master(reg.clean_registry(inputs.registry_raw), inputs.population)
+    master = save(master, f"{out_dir}/incidence_master")
     unmatched = master.where(F.col("population_total").isNull()).count()
     LOG.warning("%d county-year-condition cells have no usable population denominator", unmatched)
     return master

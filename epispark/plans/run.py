@@ -23,7 +23,7 @@ from epispark.operators.joins import validate_denominator_keys
 from epispark.operators.quality import dq_ledger
 from epispark.plans import DEFAULT_RUN_TS
 from epispark.plans import discharges as dis
-from epispark.plans import rates
+from epispark.plans import publish, rates
 from epispark.plans import registry as reg
 from epispark.sources.audit import append_audit, read_audit, run_key
 from epispark.sources.csv import read_csv, write_csv
@@ -147,9 +147,9 @@ def surveillance_run(
     """One full run; returns (output, n_rows) for every published output.
 
     Each stage reads the previous stage's written table, so work is never
-    repeated across outputs: the standardised survivors feed both the clean
-    discharges and their quality ledger, and the written master feeds the
-    county-year and condition tables.
+    repeated across outputs: the quality ledgers are counted while the clean
+    tables are written, and the written master feeds the county-year and
+    condition tables.
     """
     n_denominators = validate_denominator_keys(inputs.population)
     attempt = f"{out_dir}/_attempts/{run_key(run_ts)}-{uuid.uuid4().hex}"
@@ -158,9 +158,10 @@ def surveillance_run(
         (df.coalesce(1) if single_file else df).write.mode("overwrite").parquet(f"{attempt}/{name}")
         return spark.read.parquet(f"{attempt}/{name}")
 
-    std = write(dis.standardize(dis.survivors(inputs.discharge_raw)), "_work/discharge_standardized")
-    clean_d = write(std.select(*dis.CLEAN_COLUMNS), "clean_discharges")
-    clean_r = write(reg.clean_registry(inputs.registry_raw), "clean_registry")
+    clean_d, discharge_ledger = publish.clean_discharges_with_ledger(
+        inputs.discharge_raw, f"{attempt}/clean_discharges", run_ts
+    )
+    clean_r, registry_ledger = publish.clean_registry_with_ledger(inputs.registry_raw, f"{attempt}/clean_registry", run_ts)
     cells = rates.case_cells(clean_r)
     master = write(rates.incidence_master(cells, inputs.population, n_denominators), "incidence_master")
     unmatched = master.where(F.col("population_total").isNull()).count()
@@ -169,7 +170,9 @@ def surveillance_run(
     write(rates.county_year_rates(master), "county_year_rates")
     write(rates.condition_summary(master), "condition_summary", single_file=True)
     write(rates.annual_trend(master), "annual_trend")
-    dq_all = quality_report(std, inputs.discharge_raw, inputs.registry_raw, run_ts)
+    dq_all = discharge_ledger.withColumn("_order", F.col("position")).unionByName(
+        registry_ledger.withColumn("_order", F.col("position") + F.lit(100))
+    ).drop("position")
     dq = write(dq_all.orderBy("_order").drop("_order"), "dq_report", single_file=True)
 
     counts = {name: spark.read.parquet(f"{attempt}/{name}").count() for name in OUTPUTS}

@@ -73,3 +73,14 @@ def test_rate_and_eligibility_tables_are_stored(spark, sf0001):
 def test_default_folder_is_stable_per_input(spark, sf0001, sf001):
     assert publish.output_folder(spark, sf0001) == publish.output_folder(spark, sf0001)
     assert publish.output_folder(spark, sf0001) != publish.output_folder(spark, sf001)
+
+
+def test_observed_ledgers_match_aggregated_ledgers_on_odd_rows(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="epispark-out-")
+    catalog.clean_discharges(spark, odd_dir, out_dir=out)
+    catalog.clean_registry(spark, odd_dir, out_dir=out)
+    raw_d = read_table(spark, odd_dir, "discharge_raw")
+    raw_r = read_table(spark, odd_dir, "registry_raw")
+    assert rows(spark.read.parquet(f"{out}/discharge_dq_report")) == rows(dis.discharge_dq_report(raw_d))
+    assert rows(spark.read.parquet(f"{out}/registry_dq_report")) == rows(reg.registry_dq_report(raw_r))
+    assert spark.read.parquet(f"{out}/clean_registry").count() == raw_r.count()
