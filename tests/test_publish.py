@@ -84,3 +84,16 @@ def test_observed_ledgers_match_aggregated_ledgers_on_odd_rows(spark, odd_dir):
     assert rows(spark.read.parquet(f"{out}/discharge_dq_report")) == rows(dis.discharge_dq_report(raw_d))
     assert rows(spark.read.parquet(f"{out}/registry_dq_report")) == rows(reg.registry_dq_report(raw_r))
     assert spark.read.parquet(f"{out}/clean_registry").count() == raw_r.count()
+
+
+def test_writers_on_input_folders_without_files(spark):
+    data = tempfile.mkdtemp(prefix="epispark-empty-")
+    for name in ("discharge_raw", "registry_raw"):
+        os.makedirs(f"{data}/{name}.parquet")
+    out = tempfile.mkdtemp(prefix="epispark-out-")
+    assert catalog.clean_discharges(spark, data, out_dir=out).count() == 0
+    assert catalog.clean_registry(spark, data, out_dir=out).count() == 0
+    raw_d = read_table(spark, data, "discharge_raw")
+    raw_r = read_table(spark, data, "registry_raw")
+    assert rows(spark.read.parquet(f"{out}/discharge_dq_report")) == rows(dis.discharge_dq_report(raw_d))
+    assert rows(spark.read.parquet(f"{out}/registry_dq_report")) == rows(reg.registry_dq_report(raw_r))
