@@ -53,22 +53,27 @@ def _summary_rows(dq: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(std_discharges: DataFrame, discharge_raw: DataFrame, registry_raw: DataFrame, run_ts) -> DataFrame:
+def combined_ledger(discharge_ledger: DataFrame, registry_ledger: DataFrame) -> DataFrame:
     """Discharge ledger rows followed by registry ledger rows, with their
     emission order in ``_order``."""
-    raw_rows = discharge_raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+    return discharge_ledger.withColumn("_order", F.col("position")).unionByName(
+        registry_ledger.withColumn("_order", F.col("position") + F.lit(100))
+    ).drop("position")
+
+
+def quality_report(std_discharges: DataFrame, discharge_raw: DataFrame, registry_raw: DataFrame, run_ts) -> DataFrame:
+    """Both quality ledgers computed from their tables, combined in emission
+    order (see ``combined_ledger``)."""
     d = dq_ledger(
         std_discharges,
         dis.discharge_checks(),
         dis.DATASET,
         run_ts,
-        totals={"survivor_rows": F.count(F.lit(1))},
-        base_counts=raw_rows,
+        totals=dis.dq_totals(),
+        base_counts=dis.raw_rows(discharge_raw),
     )
     r = dq_ledger(registry_raw, reg.registry_checks(), reg.DATASET, run_ts)
-    return d.withColumn("_order", F.col("position")).unionByName(
-        r.withColumn("_order", F.col("position") + F.lit(100))
-    ).drop("position")
+    return combined_ledger(d, r)
 
 
 def audit_rows(
@@ -170,9 +175,7 @@ def surveillance_run(
     write(rates.county_year_rates(master), "county_year_rates")
     write(rates.condition_summary(master), "condition_summary", single_file=True)
     write(rates.annual_trend(master), "annual_trend")
-    dq_all = discharge_ledger.withColumn("_order", F.col("position")).unionByName(
-        registry_ledger.withColumn("_order", F.col("position") + F.lit(100))
-    ).drop("position")
+    dq_all = combined_ledger(discharge_ledger, registry_ledger)
     dq = write(dq_all.orderBy("_order").drop("_order"), "dq_report", single_file=True)
 
     counts = {name: spark.read.parquet(f"{attempt}/{name}").count() for name in OUTPUTS}
