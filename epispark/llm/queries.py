@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.llm import quality, token_files
+from epispark.llm.decontamination import benchmark_leaks
 from epispark.llm.labelled import held_out
+from epispark.llm.mixing import mix_sources
+from epispark.llm.near_duplicates import near_duplicates
 from epispark.llm.storage import read
 
 END_OF_DOCUMENT = 2
@@ -37,3 +40,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents", "doc_id", "text")
     labels = read(spark, data_dir, "labels", "doc_id", "quality")
     return _scored(quality.score_quality(docs, labels, ["doc_id"]), 0.5)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by 85 % overlap of their four-word shingles."""
+    return near_duplicates(read(spark, data_dir, "documents", "doc_id", "text"), size=4, percent=85)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    return benchmark_leaks(docs, read(spark, data_dir, "benchmark", "item_id", "text"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents mixed towards equal sources, none read more than one and
+    a half times as often as another."""
+    return mix_sources(read(spark, data_dir, "documents", "doc_id", "source", "text"))
