@@ -66,13 +66,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     in ordinary prose to count and are never found. Repeated rows report
     once.
     """
-    items = stored(_with_shingles(benchmark.select("item_id", "text"), "item_id").where(F.size("shingles") > 0).distinct(), "benchmark-items")
+    items = stored(_with_shingles(benchmark.select("item_id", "text"), "item_id").distinct(), "benchmark-items").where(F.size("shingles") > 0)
     places = items.select("shingles", F.posexplode("shingles").alias("offset", "shingle")).select(
         "shingle", "offset", F.size("shingles").alias("length"), F.get("shingles", F.col("offset") - 1).alias("previous")
     ).distinct()
     groups = 1 + places.count() // BROADCAST_SHINGLES
     texts = _with_shingles(docs, "doc_id")
-    exploded = texts.select("doc_id", "shingles", F.posexplode("shingles").alias("at", "shingle"))
+    # The outer form keeps Spark from adding a filter on the array's size, which
+    # would split every text again for each of its words.
+    exploded = texts.select("doc_id", "shingles", F.posexplode_outer("shingles").alias("at", "shingle"))
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     starts_run = ~F.get("shingles", F.col("at") - 1).eqNullSafe(F.col("previous")) | (F.col("offset") == 0)
     found = [

@@ -5,8 +5,8 @@ their union. The result is exact and never lists all pairs of a group:
 
 1. texts with equal sets become one class;
 2. a class can only link to one that shares a shingle among its rarest few
-   (the rest of the set is too small for the needed overlap), so sharing one
-   of those splits the classes into clusters without links between them;
+   (the rest of the set is too small for the needed overlap), so classes that
+   share one form clusters, and no link leaves a cluster;
 3. each cluster is searched for T-occurrences: short inverted lists are
    merged, long ones only probed for what the short ones leave (DivideSkip).
 """
@@ -18,70 +18,68 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.llm.components import components
 from epispark.llm.shingles import mix, shingle_sets
 from epispark.llm.storage import stored
 
-COUNTERS = 1 << 21  # of the frequency sketch, whatever the corpus size
-CHUNK = 1 << 13
+COUNTED = 4  # one shingle in so many is counted over the corpus
 CELL = 2_000_000  # shingles searched together in one group
 PROBE_COST = 1.0  # of one step of a binary search, against one merge step
 
 
-def common_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How common each shingle is, over all documents, as a small number per
-    hashed counter: 0 for ordinary ones, then the power of two by which the
-    count exceeds what chance puts into one counter. It only sets the order
-    in which shingles are compared, so collisions cost time, not results."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                sets = list(shingle_sets(batch.column(0).slice(at, 500).to_pylist(), size))
-                np.add.at(total, (np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), 1)
-        parts = total.reshape(-1, CHUNK)
-        kept = np.flatnonzero(parts.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array([parts[k].tobytes() for k in kept], pa.binary())], names=["k", "counts"])
-
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(x, np.uint32) for x in part.counts], axis=0, dtype=np.uint64)
-        return pd.DataFrame({"k": part.k[:1], "counts": [total.tobytes()]})
-
-    shape = "k long, counts binary"
-    total = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint64)
-    for k, counts in docs.select("text").mapInArrow(count, shape).groupBy("k").applyInPandas(add, shape).collect():
-        total[k] = np.frombuffer(counts, np.uint64)
-    chance = total.mean() + 6 * np.sqrt(total.mean()) + 8
-    return np.log2(np.maximum(total.ravel() / chance, 1)).astype(np.uint8)
-
-
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, and the
-    rarest shingles, of which any linked document holds at least one."""
-    levels = docs.sparkSession.sparkContext.broadcast(common_levels(docs, size))
+    """Per document: set size, a 128-bit fingerprint of the set, the shingles
+    that may be among its rarest (``head``) and how many of these to take.
+
+    A linked text holds at least one of the ``n - ceil(percent * n) + 1`` first
+    shingles of a set, in any order that is the same for all sets. Here every
+    ``COUNTED``-th shingle comes first, the rarest of them ahead, and then the
+    others by hash. So only the counted ones, and as many others as a short
+    text lacks, ever leave their document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = levels.value
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part, sizes, first, second, rare = batch.slice(at, 500), [], [], [], []
+                part, sizes, first, second, take, head = batch.slice(at, 500), [], [], [], [], []
                 for s in shingle_sets(part.column(1).to_pylist(), size):
-                    level = rank[(s % np.uint64(COUNTERS)).astype(np.int64)]
-                    ordered = s[np.argsort(level, kind="stable")] if level.any() else s
+                    counted = s % np.uint64(COUNTED) == 0
+                    needed = len(s) + 1 + (-percent * len(s) // 100) if len(s) else 0
+                    lacking = max(0, needed - int(counted.sum()))
                     sizes.append(len(s))
                     first.append(np.sum(mix(s), dtype=np.uint64))
                     second.append(np.bitwise_xor.reduce(mix(s + np.uint64(1))) if len(s) else 0)
-                    rare.append(ordered[: len(s) + 1 + (-percent * len(s) // 100)] if len(s) else s)
-                ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
-                rare_lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rare).view(np.int64)))
+                    take.append(needed)
+                    head.append(np.concatenate((s[counted], s[~counted][:lacking])))
+                ends = pa.array(np.cumsum([0, *map(len, head)]), pa.int32())
+                heads = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(head).view(np.int64)))
                 prints = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), *prints, rare_lists], names=["doc_id", "n", "p1", "p2", "rare"])
-
-    return docs.mapInArrow(run, "doc_id long, n long, p1 long, p2 long, rare array<long>")
+                counts = [pa.array(x, pa.int64()) for x in (sizes, take)]
+                yield pa.RecordBatch.from_arrays([part.column(0), counts[0], *prints, counts[1], heads], names=["doc_id", "n", "p1", "p2", "take", "head"])
+
+    return docs.mapInArrow(run, "doc_id long, n long, p1 long, p2 long, take long, head array<long>")
+
+
+def _candidates(classes: DataFrame) -> DataFrame:
+    """Edges (a, b) that keep every two linkable classes connected."""
+    postings = classes.select("class_id", (F.size("head") - F.col("take")).alias("spare"), F.explode("head").alias("shingle"))
+    common = stored(postings.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1"), "common-shingles")
+    # Shingles that no other class holds come first; a class with enough of
+    # them to fill its share has no partner and takes no further part.
+    mine = Window.partitionBy("class_id")
+    rarest = mine.orderBy("held", "shingle")
+    kept = (
+        postings.join(common, "shingle")
+        .withColumn("place", F.row_number().over(rarest))
+        .withColumn("common", F.count("*").over(mine))
+        .where("place <= common - spare")
+    )
+    kept = stored(kept.select("class_id", "shingle"), "rarest")
+    leaders = stored(kept.groupBy("shingle").agg(F.min("class_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("shingle", "a"), "leaders")
+    return kept.join(leaders, "shingle").select("a", F.col("class_id").alias("b"))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -150,12 +148,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     profiles = stored(_profiles(docs, size, percent), "profiles")
     same_set = ["n", "p1", "p2"]
     classes = stored(
-        profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(F.min_by("rare", "doc_id").alias("rare"), F.min("doc_id").alias("class_id")),
+        profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(F.min_by(F.struct("take", "head"), "doc_id").alias("rarest"), F.min("doc_id").alias("class_id")).select(*same_set, "class_id", "rarest.*"),
         "classes",
     )
-    postings = classes.select("class_id", F.explode("rare").alias("shingle"))
-    shared = stored(postings.groupBy("shingle").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b").select("shingle", "a"), "shared")
-    clusters = components(postings.join(shared, "shingle").select("a", F.col("class_id").alias("b")))
+    clusters = components(_candidates(classes))
     sizes = classes.groupBy(F.col("class_id").alias("node")).agg(F.max("n").alias("n"))
     cells = _cells(stored(clusters.join(sizes, "node").select(F.col("node").alias("doc_id"), "component", "n"), "members"))
 

@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epispark.llm import quality, token_files
+from epispark.llm import quality, token_files, toxicity
 from epispark.llm.decontamination import benchmark_leaks
 from epispark.llm.labelled import held_out
 from epispark.llm.mixing import mix_sources
 from epispark.llm.near_duplicates import near_duplicates
+from epispark.llm.secrets import secret_report
 from epispark.llm.storage import read
 
 END_OF_DOCUMENT = 2
@@ -57,3 +58,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents mixed towards equal sources, none read more than one and
     a half times as often as another."""
     return mix_sources(read(spark, data_dir, "documents", "doc_id", "source", "text"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document."""
+    return secret_report(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    return _scored(toxicity.score_toxicity(docs, read(spark, data_dir, "labels", "doc_id", "toxic")), 0.7)
