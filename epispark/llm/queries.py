@@ -16,8 +16,11 @@ from epispark.llm.decontamination import benchmark_leaks
 from epispark.llm.labelled import held_out
 from epispark.llm.mixing import mix_sources
 from epispark.llm.near_duplicates import near_duplicates
+from epispark.llm.personal_data import personal_report
 from epispark.llm.secrets import secret_report
 from epispark.llm.storage import read
+from epispark.llm.url_filter import Rule, judge_urls
+from epispark.llm.vector_search import top_inner_products
 
 END_OF_DOCUMENT = 2
 
@@ -69,3 +72,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     docs = read(spark, data_dir, "documents", "doc_id", "text")
     return _scored(toxicity.score_toxicity(docs, read(spark, data_dir, "labels", "doc_id", "toxic")), 0.7)
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_report(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+URL_RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's url allowed or blocked."""
+    return judge_urls(read(spark, data_dir, "pages", "page_id", "url", "html"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector."""
+    vectors = read(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return top_inner_products(vectors, F.col("vec_id") % 100 == 0)
