@@ -38,52 +38,20 @@ def missingness(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-# Below this many distinct values one sketch-register collision can exceed
-# a 5% error; such columns are counted exactly from the same hashes.
-EXACT_BELOW = 1000
-
-
-def approx_cardinality(df: DataFrame, table_name: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_cardinality(df: DataFrame, table_name: str, log_registers: int = 14) -> DataFrame:
     """Per column: the table's exact row count and an estimate of its
     distinct non-NULL values (exact values, no folding).
 
-    Each row is unpivoted into one (column, 64-bit hash) entry per column,
-    and one HyperLogLog++ sketch per column is merged across partitions; the
-    sketch size does not grow with the data. Columns estimated below
-    ``exact_below`` distinct values are recounted exactly, which shuffles at
-    most that many hashes per column and map task.
+    One pass keeps one HyperLogLog sketch per column; its size does not grow
+    with the data.
     """
-    entries = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"),
-                    )
-                    for c in df.columns
-                ]
-            )
-        )
-    )
-    sketched = entries.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("h", rsd).alias("_est"),
-    )
-    small = sketched.where(F.col("_est") < exact_below).select("column_name")
-    exact = (
-        entries.where(F.col("h").isNotNull())
-        .join(F.broadcast(small), "column_name", "left_semi")
-        .groupBy("column_name", "h")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketched.join(exact, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        "n_rows",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_distinct"),
+    aggs = []
+    for i, name in enumerate(df.columns):
+        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(F.col(name)))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(log_registers)))
+        aggs += [F.count(F.lit(1)).alias(f"n_rows__{i}"), F.coalesce(estimate, F.lit(0)).cast("double").alias(f"est_distinct__{i}")]
+    return _unpivot_row(df.agg(*aggs), df.columns, ["n_rows", "est_distinct"]).select(
+        F.lit(table_name).alias("table_name"), "column_name", "n_rows", "est_distinct"
     )
 
 

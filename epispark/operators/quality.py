@@ -72,7 +72,7 @@ def dq_ledger(
     counts = counts.select("*", *[c.count.cast("long").alias(f"_c{i}") for i, c in enumerate(checks) if c.derived])
     rows = []
     for i, c in enumerate(checks):
-        n = F.col(f"_c{i}")
+        n = F.coalesce(F.col(f"_c{i}"), F.lit(0))
         check = F.lit(c.check)
         action = F.lit(c.action)
         if c.clean_check is not None:
@@ -88,7 +88,7 @@ def dq_ledger(
                 F.lit(i).alias("position"),
             )
         )
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")  # text, so no time zone applies
     return (
         counts.select(F.inline(F.array(*rows)))
         .where("_keep")

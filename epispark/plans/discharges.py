@@ -317,32 +317,17 @@ def facility_patient_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-# Below this many distinct values a single sketch-register collision can
-# exceed a 5% error, so such groups are counted exactly (cheaply: they are
-# small by definition).
-EXACT_BELOW = 1000
-
-
-def approx_distinct_patients(clean: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_patients(clean: DataFrame, log_registers: int = 14) -> DataFrame:
     """Estimated distinct patients per facility and admission year.
 
-    Large groups get a HyperLogLog++ estimate merged across partitions (no
-    shuffle of patient ids). Groups whose admissions or estimate fall below
-    ``exact_below`` are recounted exactly: only their rows are shuffled, a
-    volume bounded by ``exact_below`` per small group.
-    """
-    keys = ["facility", "admit_year"]
-    rows = _admissions_by_facility(clean)
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("admissions"),
-        F.approx_count_distinct("patient", rsd).alias("_est"),
-    )
-    small = stats.where((F.col("admissions") < exact_below) | (F.col("_est") < exact_below)).select(*keys)
-    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("patient").alias("_exact"))
-    return stats.join(exact, keys, "left").select(
-        *keys,
-        "admissions",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_patients"),
+    One HyperLogLog sketch per group, merged across partitions, so no patient
+    ids are shuffled. With 2^14 registers the error stays below 5% for small
+    and large groups alike."""
+    patients = F.hll_sketch_estimate(F.hll_sketch_agg("patient", F.lit(log_registers)))
+    return (
+        _admissions_by_facility(clean)
+        .groupBy("facility", "admit_year")
+        .agg(F.count(F.lit(1)).alias("admissions"), F.coalesce(patients, F.lit(0)).cast("double").alias("est_patients"))
     )
 
 

@@ -93,11 +93,27 @@ def _span_batch(raw: DataFrame, start, after_day, span: str) -> DataFrame:
     return raw.where(cond)
 
 
+def _take_in_late_rows(spark: SparkSession, raw: DataFrame, table_dir: str, apply_batch) -> None:
+    """Apply the last commit again if more rows have arrived on its days, as
+    happens when a load runs before a day is over. Both tables take a batch
+    again without repeating its rows."""
+    last = read_progress(spark, table_dir).orderBy(F.desc("commit_seq")).first()
+    if last is None:
+        return
+    since, until = F.lit(last["first_day"]).cast("timestamp_ntz"), F.date_add(F.lit(last["last_day"]), 1).cast("timestamp_ntz")
+    batch = raw.where((F.col("received_at") >= since) & (F.col("received_at") < until))
+    n_rows = batch.count()
+    if n_rows != last["rows_in"]:
+        apply_batch(batch, last["commit_seq"])
+        _record(spark, table_dir, last["commit_seq"], last["first_day"], last["last_day"], n_rows)
+
+
 def _commit_loop(
     spark: SparkSession, raw: DataFrame, table_dir: str, apply_batch, max_commits: int | None, span: str
 ) -> None:
     if span not in SPANS:
         raise ValueError(f"span must be one of {SPANS}")
+    _take_in_late_rows(spark, raw, table_dir, apply_batch)
     seq, last_day = _last_commit(spark, table_dir)
     done = 0
     for start in _pending_spans(raw, last_day, span):

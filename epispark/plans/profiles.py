@@ -28,9 +28,9 @@ def missingness_profile(inputs: SurveillanceInputs) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def approx_column_cardinality(inputs: SurveillanceInputs, rsd: float = 0.01) -> DataFrame:
+def approx_column_cardinality(inputs: SurveillanceInputs) -> DataFrame:
     """Estimated distinct values per column of the three raw inputs."""
-    parts = [approx_cardinality(df, name, rsd) for name, df in _named_inputs(inputs)]
+    parts = [approx_cardinality(df, name) for name, df in _named_inputs(inputs)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -268,7 +268,10 @@ def age_band_incidence(clean_registry: DataFrame, population: DataFrame) -> Data
         F.count(F.lit(1)).alias("case_count"),
     )
     joined = attach_denominator(
-        cells, padded_denominators(population), columns=("population_under18", "population_65plus")
+        cells,
+        padded_denominators(population),
+        columns=("population_under18", "population_65plus"),
+        n_denominator_rows=validate_denominator_keys(population),
     )
     population_col = F.when(F.col("age_band") == "under18", F.col("population_under18")).otherwise(
         F.col("population_65plus")
@@ -290,7 +293,10 @@ def sex_specific_incidence(clean_registry: DataFrame, population: DataFrame) ->
         F.count(F.lit(1)).alias("case_count"),
     )
     joined = attach_denominator(
-        cells, padded_denominators(population), columns=("population_male", "population_female")
+        cells,
+        padded_denominators(population),
+        columns=("population_male", "population_female"),
+        n_denominator_rows=validate_denominator_keys(population),
     )
     population_col = F.when(F.col("sex") == "Male", F.col("population_male")).otherwise(F.col("population_female"))
     return joined.select(
@@ -367,7 +373,9 @@ def discharge_admission_rates(std_discharges: DataFrame, population: DataFrame)
         .groupBy("county_fips", F.col("admit_year").alias("year"), "icd10_chapter")
         .agg(F.count(F.lit(1)).alias("admissions"))
     )
-    joined = attach_denominator(cells, padded_denominators(population))
+    joined = attach_denominator(
+        cells, padded_denominators(population), n_denominator_rows=validate_denominator_keys(population)
+    )
     return joined.select(
         "county_fips",
         "year",

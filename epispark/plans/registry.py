@@ -75,7 +75,7 @@ def blank_free_five_digits(raw: Column) -> Column:
     The code is judged as received, before any padding, so a four-digit key
     fails while '00000' passes; NULL gives 0.
     """
-    return F.coalesce(F.regexp_replace(raw, r"[ \t]", "").rlike(r"^[0-9]{5}$").cast("int"), F.lit(0))
+    return F.coalesce(F.regexp_replace(raw, r"[ \t]", "").rlike(r"^[0-9]{5}\z").cast("int"), F.lit(0))
 
 
 def is_outbreak_case(outbreak_id: Column) -> Column:

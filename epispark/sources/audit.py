@@ -33,7 +33,7 @@ def run_key(run_ts: dt.datetime) -> str:
 def append_audit(rows: DataFrame, audit_dir: str, run_ts: dt.datetime) -> None:
     """Store ``rows`` (step, metric, value) as the audit set of ``run_ts``."""
     stamped = rows.select(
-        F.lit(run_ts).cast("timestamp_ntz").alias("run_timestamp"),
+        F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz").alias("run_timestamp"),
         "step",
         "metric",
         F.col("value").cast("long").alias("value"),
