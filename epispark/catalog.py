@@ -22,7 +22,7 @@ from epispark.plans import discharges as dis
 from epispark.plans import eligibility as elig
 from epispark.plans import epidemiology as epi
 from epispark.plans import profiles as prof
-from epispark.plans import incremental, linkage, publish, rates, run
+from epispark.plans import incremental, linkage, linkage_study, publish, rates, release, run
 from epispark.plans import registry as reg
 from epispark.session import location_for
 from epispark.sources.tables import load_inputs, read_table, stream_table, table_path
@@ -416,3 +416,40 @@ def case_linkage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_case_aberrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """County-condition weeks whose cases exceed their recent baseline."""
     return epi.weekly_case_aberrations(reg.clean_registry(read_table(spark, data_dir, "registry_raw")))
+
+
+def age_standardized_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State incidence made comparable between older and younger states."""
+    inputs = load_inputs(spark, data_dir)
+    return release.age_standardized_rates(reg.clean_registry(inputs.registry_raw), inputs.population)
+
+
+def public_rate_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County incidence with identifying counts hidden."""
+    inputs = load_inputs(spark, data_dir)
+    return release.public_rate_release(rates.build_master(reg.clean_registry(inputs.registry_raw), inputs.population))
+
+
+def facility_readmissions(spark: SparkSession, data_dir: str, readmit_days: int = 30) -> DataFrame:
+    """Share of each facility's stays followed by a readmission."""
+    clean = dis.clean_discharges(read_table(spark, data_dir, "discharge_raw"))
+    return dis.facility_readmissions(clean, readmit_days)
+
+
+def reporting_delay_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent months' cases corrected for reports still to come."""
+    return epi.reporting_delay_nowcast(read_table(spark, data_dir, "registry_raw"))
+
+
+def linkage_truth_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between cases and stays that the linkage study established."""
+    clean = reg.clean_registry(read_table(spark, data_dir, "study_registry"))
+    return linkage_study.known_links(clean, read_table(spark, data_dir, "study_discharge"), read_table(spark, data_dir, "study_episodes"))
+
+
+def linkage_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the linkage on the study's records."""
+    clean = reg.clean_registry(read_table(spark, data_dir, "study_registry"))
+    std = dis.standardize(dis.survivors(read_table(spark, data_dir, "study_discharge")))
+    links = linkage.case_discharge_linkage(clean, std)
+    return linkage_study.linkage_accuracy(clean, links, linkage_truth_set(spark, data_dir))

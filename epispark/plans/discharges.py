@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.functions import (
@@ -18,6 +18,7 @@ from epispark.functions import (
     numeric_text,
     pad_key,
     parse_date,
+    per,
     strip_ws,
 )
 from epispark.functions.codes import icd10_chapter, standard_sex
@@ -366,3 +367,35 @@ def facility_dq_scorecard(raw: DataFrame) -> DataFrame:
         F.coalesce("survivors", zero).alias("survivors"),
         *[F.coalesce(n, zero).alias(n) for n in checks],
     )
+
+
+def facility_readmissions(clean: DataFrame, readmit_days: int = 30) -> DataFrame:
+    """Per facility and year of discharge, the share of stays whose patient is
+    admitted anywhere within ``readmit_days`` days, the day of discharge
+    (a transfer) excluded.
+
+    Admissions and discharges are counted per patient, facility and day first;
+    range windows over those days then see whether an admission follows, so
+    stays are never paired.
+    """
+    stays = clean.select(
+        strip_ws("mrn").alias("patient"),
+        F.upper(strip_ws("facility_id")).alias("facility"),
+        F.unix_date("admit_date").alias("admitted"),
+        F.unix_date("discharge_date").alias("left"),
+    ).where("patient != '' AND left >= admitted")
+    admissions = stays.select("patient", "facility", F.col("admitted").alias("day"), F.lit(0).alias("stay"), F.lit(1).alias("admission"))
+    ends = stays.select("patient", "facility", F.col("left").alias("day"), F.lit(1).alias("stay"), F.lit(0).alias("admission"))
+    days = admissions.union(ends).groupBy("patient", "facility", "day").agg(F.sum("stay").alias("stays"), F.max("admission").alias("admission"))
+
+    def followed(*keys: str) -> Column:
+        after = Window.partitionBy(*keys).orderBy("day").rangeBetween(1, readmit_days)
+        return F.coalesce(F.max("admission").over(after), F.lit(0))
+
+    judged = days.select("*", followed("patient").alias("anywhere"), followed("patient", "facility").alias("same")).where("stays > 0")
+    counts = judged.groupBy("facility", F.year(F.date_from_unix_date("day")).alias("year")).agg(
+        F.sum("stays").alias("stays"),
+        F.sum(F.col("stays") * F.col("anywhere")).alias("readmitted_stays"),
+        F.sum(F.col("stays") * F.col("same")).alias("readmitted_same_facility"),
+    )
+    return counts.withColumn("readmission_pct", per(F.col("readmitted_stays"), F.col("stays"), 100, 1))

@@ -3,13 +3,19 @@ curves, weekly aberrations, reporting timeliness and case demographics."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.operators.grouping import group_present_keys
+from epispark.plans import registry as reg
 
 LATE_DAYS = 30
 
+# Months after which a month's reports count as complete.
+MAX_DELAY = 24
+
 # Weekly aberration test: the count of a week is compared with the weeks
 # GUARD_WEEKS + 1 to GUARD_WEEKS + BASELINE_WEEKS before it; the guard gap
 # keeps the start of an outbreak out of its own baseline.
@@ -181,3 +187,61 @@ def approx_registry_age_quantiles(clean_registry: DataFrame, accuracy: int = 100
             F.col("q")[3].alias("p90"),
         )
     )
+
+
+def reporting_delay_nowcast(registry_raw: DataFrame, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Expected final case counts of the months before ``as_of``, the first
+    day of a month, from the reports received by then.
+
+    Delays are calendar months from report to receipt, 0 to 24. Per condition,
+    development factor d is the growth of all months old enough to show it
+    when reports of delay d are added; a month is scaled by the factors it has
+    yet to live through. Cases are counted to month and delay first, so all
+    further steps work on a bounded number of rows per condition.
+    """
+    month_number = lambda c: F.year(c) * 12 + F.month(c)
+    last = as_of.year * 12 + as_of.month - 1
+    cases = (
+        reg.clean_registry(registry_raw, keep=("received_at",))
+        .groupBy("case_id")
+        .agg(F.min(F.struct("raw_received_at", "condition_name", "report_date")).alias("first"))
+        .select("first.*")
+        .where("condition_name IS NOT NULL AND report_date IS NOT NULL")
+    )
+    delay = month_number(F.col("raw_received_at")) - month_number(F.col("report_date"))
+    counts = (
+        cases.groupBy(
+            "condition_name",
+            F.trunc("report_date", "month").alias("report_month"),
+            F.greatest(F.lit(0), F.least(F.lit(MAX_DELAY), delay)).alias("delay"),
+            (F.col("raw_received_at") < F.lit(as_of).cast("timestamp_ntz")).alias("known"),
+        )
+        .agg(F.count("*").alias("n"))
+        .withColumn("age", F.lit(last) - month_number(F.col("report_month")))
+        .where("age >= 0")
+    )
+    d = F.col("d")
+    factors = (
+        counts.where("known")
+        .select("*", F.explode(F.sequence(F.lit(1), F.lit(MAX_DELAY))).alias("d"))
+        .where("d >= delay AND d <= age")
+        .groupBy("condition_name", "d")
+        .agg(F.sum("n").alias("with"), F.sum(F.when(F.col("delay") < d, F.col("n")).otherwise(0)).alias("without"))
+        .groupBy("condition_name")
+        .agg(F.sort_array(F.collect_list(F.struct("d", F.coalesce(F.try_divide("with", "without"), F.lit(1.0)).alias("f")))).alias("factors"))
+    )
+    months = (
+        counts.groupBy("condition_name", "report_month", "age")
+        .agg(F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("cases_as_of"), F.sum("n").alias("cases_to_date"))
+        .where("cases_as_of > 0")
+    )
+    to_come = F.filter("factors", lambda x: x["d"] > F.col("age"))
+    factor = F.coalesce(F.aggregate(to_come, F.lit(1.0), lambda product, x: product * x["f"]), F.lit(1.0))
+    return months.join(factors, "condition_name", "left").select(
+        "condition_name",
+        "report_month",
+        "cases_as_of",
+        factor.alias("completion_factor"),
+        (F.col("cases_as_of") * factor).alias("expected_cases"),
+        "cases_to_date",
+    )

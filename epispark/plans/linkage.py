@@ -1,59 +1,37 @@
 """Probabilistic linkage of registry cases to hospital discharges.
 
-Case reports carry no record number, so a case is linked to a discharge of
-the same person and illness by agreement on what both sides record: county,
-diagnosis, timing, age and sex, scored with Fellegi-Sunter log-likelihood
-weights.
-
-Candidates are blocked, never formed as all pairs: a pair must share the
-padded county and the three-character ICD-10 category of the case's code
-(the discharge's primary or any secondary diagnosis), and its admission must
-lie within ``window_days`` of the report date. The date window is turned
-into an equi-join on week buckets (each case joins the buckets its window
-touches), followed by an exact day filter.
-
-Discharges that every case scores alike (same county, category, admission
-day, age, sex and diagnosis position) are first collapsed into one
-comparison profile with its discharge count and lowest ``record_seq``. A
-case then meets at most one row per admission day, age, sex and position in
-its window, a number set by those fields' domains and not by data volume,
-so a county holding a third of all discharges does not multiply the pairs.
-The best candidate of a case is unchanged by the collapse: records of one
-profile tie on weight and days apart, and the lowest ``record_seq`` wins.
+Case reports carry no record number, so a case is linked to a stay that
+agrees on county, ICD-10 category, age and sex and begins around the report.
+Such agreement also arises by chance, more often the more stays there are.
+Two rules keep chance out:
+
+* only a pair without competition can be a link: the case has one agreeing
+  stay, and the stay one agreeing case;
+* the same search is repeated with the report dates moved by 52 weeks either
+  way, where every match is chance. Per pattern of agreement, the share of
+  matches beyond that number is the confidence of a link.
+
+Cases and stays are counted per day and agreeing fields before they meet, so
+a day's thousand like admissions are one row, and a row meets at most the days
+of its window.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.functions import pad_key, per, strip_ws
 from epispark.operators.grouping import group_present_keys
 
-WINDOW_DAYS = 14
-BUCKET_DAYS = 7
-
-# Agreement probabilities among true links (m) and among unrelated pairs
-# (u) for each compared field; the weight of an outcome is log2(m / u).
-M_U = {
-    "age_agree": (0.90, 0.05),
-    "age_disagree": (0.10, 0.95),
-    "sex_agree": (0.95, 0.50),
-    "sex_disagree": (0.05, 0.50),
-    "date_close": (0.70, 0.20),
-    "date_near": (0.30, 0.80),
-    "dx_primary": (0.80, 0.50),
-    "dx_secondary": (0.20, 0.50),
-}
+DAYS_BEFORE = 10
+DAYS_AFTER = 1
 CLOSE_DAYS = 3
-LINK_THRESHOLD = 3.0
-
+BUCKET_DAYS = 14
+CHANCE_SHIFTS = (-364, 364)
+MIN_CONFIDENCE = 0.5
 
-def _w(outcome: str) -> Column:
-    m, u = M_U[outcome]
-    return F.lit(math.log2(m / u))
+AGREE = ["county_fips", "category", "age", "sex"]
 
 
 def icd10_category(code: Column) -> Column:
@@ -62,25 +40,19 @@ def icd10_category(code: Column) -> Column:
     return F.when(F.length(cleaned) >= 3, F.substring(cleaned, 1, 3))
 
 
-def _bucket(d: Column) -> Column:
-    return F.floor(F.datediff(d, F.lit("1970-01-01").cast("date")) / BUCKET_DAYS).cast("long")
-
-
 def linkable_reports(clean_registry: DataFrame) -> DataFrame:
-    """One row per case id (repeated reports are copies), with a county,
-    a report date and a diagnosis category."""
-    cases = clean_registry.where(
-        F.col("county_fips").isNotNull() & F.col("report_date").isNotNull()
-    ).select(
+    """One row per case id (repeated reports are copies) that has all fields
+    the comparison needs."""
+    cases = clean_registry.select(
         "case_id",
         "county_fips",
+        icd10_category(F.col("icd10_code")).alias("category"),
+        F.col("patient_age").alias("age"),
+        "sex",
         "condition_name",
         "report_date",
-        F.col("patient_age").alias("case_age"),
-        F.col("sex").alias("case_sex"),
-        icd10_category(F.col("icd10_code")).alias("category"),
     )
-    return cases.where(F.col("category").isNotNull()).dropDuplicates(["case_id"])
+    return cases.where(F.col("sex").isin("Male", "Female")).dropna(subset=[*AGREE, "report_date"]).dropDuplicates(["case_id"])
 
 
 def discharge_diagnoses(std_discharges: DataFrame) -> DataFrame:
@@ -124,70 +96,79 @@ def discharge_diagnoses(std_discharges: DataFrame) -> DataFrame:
     )
 
 
-def discharge_profiles(std_discharges: DataFrame) -> DataFrame:
-    """Discharges grouped by every field the comparison reads, with their
-    count and lowest ``record_seq``; partial aggregation combines repeats
-    before the shuffle."""
+def _stay_days(std_discharges: DataFrame) -> DataFrame:
+    """Stays counted per agreeing fields and admission day."""
     return (
         discharge_diagnoses(std_discharges)
-        .groupBy("county_fips", "category", "admit_date", "discharge_age", "discharge_sex", "dx_position")
-        .agg(F.min("record_seq").alias("record_seq"), F.count("*").alias("n_discharges"))
+        .withColumnsRenamed({"discharge_age": "age", "discharge_sex": "sex"})
+        .where(F.col("sex").isin("Male", "Female"))
+        .groupBy(*AGREE, "admit_date")
+        .agg(F.count("*").alias("n_stays"), F.min("record_seq").alias("record_seq"), F.min("dx_position").alias("dx_position"))
     )
 
 
-def case_discharge_linkage(
-    clean_registry: DataFrame, std_discharges: DataFrame, window_days: int = WINDOW_DAYS
-) -> DataFrame:
-    """Scored candidates per case, one row per discharge profile in the
-    case's block and window: ``record_seq`` is the profile's lowest record
-    and ``n_discharges`` the records it stands for. Candidates are ranked per
-    case; ``is_link`` marks the best one when its weight reaches the link
-    threshold."""
-    reach = math.ceil(window_days / BUCKET_DAYS)
-    cases = linkable_reports(clean_registry).select(
-        "*", F.explode(F.sequence(_bucket(F.col("report_date")) - reach, _bucket(F.col("report_date")) + reach)).alias("bucket")
+def _best_stays(cases: DataFrame, std_discharges: DataFrame, before: int, after: int) -> DataFrame:
+    """Per agreeing fields, report date and shift: the nearest stay, how many
+    stays and cases compete, and whether the pair stands alone."""
+    bucket = lambda day: F.floor(day / BUCKET_DAYS)
+    day = F.unix_date("report_date") + F.col("shift")
+    case_days = (
+        cases.groupBy(*AGREE, "report_date")
+        .agg(F.count("*").alias("n_cases"))
+        .select("*", F.explode(F.array(*[F.lit(s) for s in (0, *CHANCE_SHIFTS)])).alias("shift"))
+        .select("*", F.explode(F.sequence(bucket(day - before), bucket(day + after))).alias("bucket"))
     )
-    dx = discharge_profiles(std_discharges).withColumn("bucket", _bucket(F.col("admit_date")))
-    pairs = cases.join(dx, ["county_fips", "category", "bucket"]).withColumn(
-        "days_apart", F.datediff("admit_date", "report_date")
+    stays = _stay_days(std_discharges).withColumn("bucket", bucket(F.unix_date("admit_date")))
+    pairs = case_days.join(stays, [*AGREE, "bucket"]).withColumn("days_apart", F.unix_date("admit_date") - day)
+    pairs = pairs.where(F.col("days_apart").between(-before, after)).withColumn(
+        "n_rivals", F.sum("n_cases").over(Window.partitionBy(*AGREE, "admit_date", "shift"))
     )
-    pairs = pairs.where(F.abs("days_apart") <= window_days)
-
-    both_age = F.col("case_age").isNotNull() & F.col("discharge_age").isNotNull()
-    age_agree = F.abs(F.col("case_age") - F.col("discharge_age")) <= 1
-    known_sex = F.col("case_sex").isin("Male", "Female") & F.col("discharge_sex").isin("Male", "Female")
-    age_outcome = F.when(~both_age, F.lit("missing")).when(age_agree, F.lit("agree")).otherwise(F.lit("disagree"))
-    sex_outcome = (
-        F.when(~known_sex, F.lit("missing"))
-        .when(F.col("case_sex") == F.col("discharge_sex"), F.lit("agree"))
-        .otherwise(F.lit("disagree"))
+    nearest = F.struct(F.abs("days_apart").alias("gap"), "record_seq", "admit_date", "days_apart", "dx_position", "n_rivals")
+    best = pairs.groupBy(*AGREE, "report_date", "shift").agg(F.sum("n_stays").alias("n_candidates"), F.min(nearest).alias("best"))
+    # A stay with several diagnoses can stand alone under each of them; it
+    # goes to the case that fits best.
+    alone = (F.col("n_candidates") == 1) & (F.col("n_rivals") == 1)
+    first = Window.partitionBy("record_seq", "shift").orderBy(F.desc("alone"), "dx_position", "gap", "category", "report_date")
+    return (
+        best.select(*AGREE, "report_date", "shift", "n_candidates", "best.*")
+        .withColumn("alone", alone)
+        .withColumn("alone", F.col("alone") & (F.row_number().over(first) == 1))
+        .withColumn("close", F.col("gap") <= CLOSE_DAYS)
     )
-    weight = (
-        F.when(age_outcome == "agree", _w("age_agree")).when(age_outcome == "disagree", _w("age_disagree")).otherwise(0.0)
-        + F.when(sex_outcome == "agree", _w("sex_agree")).when(sex_outcome == "disagree", _w("sex_disagree")).otherwise(0.0)
-        + F.when(F.abs("days_apart") <= CLOSE_DAYS, _w("date_close")).otherwise(_w("date_near"))
-        + F.when(F.col("dx_position") == 1, _w("dx_primary")).otherwise(_w("dx_secondary"))
+
+
+def case_discharge_linkage(
+    clean_registry: DataFrame, std_discharges: DataFrame, before: int = DAYS_BEFORE, after: int = DAYS_AFTER
+) -> DataFrame:
+    """One row per case with an agreeing stay admitted from ``before`` days
+    before to ``after`` days after its report: the nearest stay, the number
+    of stays and cases that compete for the pair, and the confidence that a
+    pair without competition is no chance match. ``is_link`` marks the links;
+    no stay is linked to two cases."""
+    cases = linkable_reports(clean_registry)
+    best = _best_stays(cases, std_discharges, before, after)
+    real = F.col("shift") == 0
+    patterns = (
+        best.where("alone")
+        .groupBy("dx_position", "close")
+        .agg(F.count_if(real).alias("found"), (F.count_if(~real) / len(CHANCE_SHIFTS)).alias("chance"))
+        .select("dx_position", "close", F.greatest(F.lit(0.0), 1 - F.try_divide("chance", "found")).alias("confidence"))
     )
-    scored = pairs.select(
+    scored = best.where(real).join(F.broadcast(patterns), ["dx_position", "close"], "left")
+    confidence = F.when(F.col("alone"), F.col("confidence")).otherwise(0.0)
+    return cases.join(scored, [*AGREE, "report_date"]).select(
         "case_id",
         "record_seq",
-        "n_discharges",
         "county_fips",
         "condition_name",
         "report_date",
         "admit_date",
         "days_apart",
-        age_outcome.alias("age_agreement"),
-        sex_outcome.alias("sex_agreement"),
-        F.when(F.col("dx_position") == 1, F.lit("primary")).otherwise(F.lit("secondary")).alias("dx_position"),
-        weight.alias("match_weight"),
-    )
-    order = Window.partitionBy("case_id").orderBy(
-        F.desc("match_weight"), F.abs("days_apart"), F.asc("record_seq")
-    )
-    ranked = scored.withColumn("candidate_rank", F.row_number().over(order))
-    return ranked.withColumn(
-        "is_link", ((F.col("candidate_rank") == 1) & (F.col("match_weight") >= LINK_THRESHOLD)).cast("int")
+        F.when(F.col("dx_position") == 1, "primary").otherwise("secondary").alias("dx_position"),
+        "n_candidates",
+        F.col("n_rivals").alias("n_rival_cases"),
+        confidence.alias("confidence"),
+        (confidence >= MIN_CONFIDENCE).cast("int").alias("is_link"),
     )
 
 

@@ -119,6 +119,9 @@ def audit_rows(
     return out.select("step", "metric", F.col("value").cast("long").alias("value"))
 
 
+POINTER_SCHEMA = "location string, run_timestamp timestamp_ntz, published_at timestamp_ntz"
+
+
 def _pointer_path(out_dir: str) -> str:
     return f"{out_dir}/_current"
 
@@ -126,12 +129,13 @@ def _pointer_path(out_dir: str) -> str:
 def published_location(spark: SparkSession, out_dir: str) -> str | None:
     """The attempt folder of the last published run, if any."""
     try:
-        rows = spark.read.parquet(_pointer_path(out_dir)).collect()
+        runs = spark.read.schema(POINTER_SCHEMA).parquet(_pointer_path(out_dir))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
-    return rows[0]["location"] if rows else None
+    last = runs.orderBy(F.desc("published_at")).first()
+    return last["location"] if last else None
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -182,10 +186,10 @@ def surveillance_run(
     audit = audit_rows(inputs.discharge_raw, clean_d, inputs.registry_raw, clean_r, dq, master)
     append_audit(audit, audit_dir or f"{out_dir}/_audit", run_ts)
 
-    pointer = spark.createDataFrame(
-        [(attempt, run_ts, dt.datetime.now())], "location string, run_timestamp timestamp_ntz, published_at timestamp_ntz"
-    )
-    pointer.coalesce(1).write.mode("overwrite").parquet(_pointer_path(out_dir))
+    # Entries are only added, so a stop here leaves the run before published.
+    published_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    pointer = spark.createDataFrame([(attempt, run_ts, published_at)], POINTER_SCHEMA)
+    pointer.coalesce(1).write.mode("append").parquet(_pointer_path(out_dir))
     return spark.createDataFrame([(name, counts[name]) for name in OUTPUTS], "output string, n_rows bigint")
 
 

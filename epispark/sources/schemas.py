@@ -48,6 +48,8 @@ POPULATION = _schema(
     "data_source STRING"
 )
 
+STUDY_EPISODES = _schema("entry_id BIGINT, episode_id BIGINT, case_id STRING, record_seq BIGINT")
+
 CLEAN_DISCHARGES = _schema(
     "record_seq BIGINT, mrn STRING, admit_date DATE, discharge_date DATE, "
     "los_days_recorded DOUBLE, los_days_calculated INT, primary_dx_icd10 STRING, "
@@ -73,4 +75,7 @@ RAW_SCHEMAS = {
     "discharge_raw": DISCHARGE_RAW,
     "registry_raw": REGISTRY_RAW,
     "population": POPULATION,
+    "study_discharge": DISCHARGE_RAW,
+    "study_registry": REGISTRY_RAW,
+    "study_episodes": STUDY_EPISODES,
 }

@@ -1,5 +1,5 @@
-"""Approximate jobs against exact brute force, and blocked linkage against
-an unblocked pair search on the same small inputs."""
+"""Approximate jobs against exact brute force, and the linkage against an
+unblocked pair search and a study with known links."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from epispark import catalog
 from epispark.plans import discharges as dis
 from epispark.plans import linkage
 from epispark.plans import registry as reg
-from epispark.sources.tables import load_inputs
+from epispark.sources.tables import load_inputs, read_table
 
 
 def _rank_ok(values, v, q):
@@ -77,91 +77,50 @@ def _category(code):
     return cleaned[:3] if len(cleaned) >= 3 else None
 
 
-def _pair_weight(row):
-    w = lambda o: math.log2(linkage.M_U[o][0] / linkage.M_U[o][1])
-    total = 0.0
-    if not (pd.isna(row.case_age) or pd.isna(row.discharge_age)):
-        total += w("age_agree") if abs(row.case_age - row.discharge_age) <= 1 else w("age_disagree")
-    if row.case_sex in ("Male", "Female") and row.discharge_sex in ("Male", "Female"):
-        total += w("sex_agree") if row.case_sex == row.discharge_sex else w("sex_disagree")
-    total += w("date_close") if abs(row.days) <= linkage.CLOSE_DAYS else w("date_near")
-    total += w("dx_primary") if row.dx_position == 1 else w("dx_secondary")
-    return total
-
-
-def test_blocked_linkage_counts_every_pair_and_keeps_the_best(spark, sf0001):
-    inputs = load_inputs(spark, sf0001)
-    clean = reg.clean_registry(inputs.registry_raw)
-    std = dis.standardize(dis.survivors(inputs.discharge_raw))
+def test_linkage_finds_the_lone_agreeing_pairs(spark, sf01):
+    """Against a search of every study case over every stay, in pandas."""
+    clean = reg.clean_registry(read_table(spark, sf01, "study_registry"))
+    std = dis.standardize(dis.survivors(read_table(spark, sf01, "study_discharge")))
     out = linkage.case_discharge_linkage(clean, std).toPandas()
 
-    # Unblocked search: every case against every discharge category row.
-    cases = linkage.linkable_reports(clean).toPandas()
-    records = std.where(F.col("admit_date").isNotNull() & F.col("raw_county_fips").isNotNull()).toPandas()
+    cases = clean.toPandas().drop_duplicates("case_id")
+    cases["category"] = cases["icd10_code"].map(_category)
+    cases = cases[cases["sex"].isin(["Male", "Female"])]
+    cases = cases[["case_id", "county_fips", "category", "patient_age", "sex", "report_date"]].dropna()
     rows = []
-    for r in records.itertuples():
-        primary = _category(r.primary_dx_icd10)
-        secondary = [_category(c) for c in (r.secondary_dx_icd10.split(";") if r.secondary_dx_icd10 is not None else [])]
-        for cat in {c for c in [primary, *secondary] if c is not None}:
-            county = r.raw_county_fips.strip()
-            rows.append(
-                {
-                    "record_seq": r.record_seq,
-                    "county_fips": county.zfill(5) if len(county) < 5 else county,
-                    "category": cat,
-                    "admit_date": r.admit_date,
-                    "discharge_age": r.patient_age,
-                    "discharge_sex": r.sex,
-                    "dx_position": 1 if cat == primary else 2,
-                }
-            )
-    dx = pd.DataFrame(rows)
-    merged = cases.merge(dx, on=["county_fips", "category"])
-    merged["days"] = (pd.to_datetime(merged["admit_date"]) - pd.to_datetime(merged["report_date"])).dt.days
-    merged = merged[merged["days"].abs() <= linkage.WINDOW_DAYS].copy()
-    assert len(merged) > 0
-
-    expected_counts = merged.groupby("case_id").size().to_dict()
-    got_counts = out.groupby("case_id")["n_discharges"].sum().to_dict()
-    assert got_counts == expected_counts
-
-    merged["weight"] = [_pair_weight(r) for r in merged.itertuples()]
-    merged["abs_days"] = merged["days"].abs()
-    best = merged.sort_values(["case_id", "weight", "abs_days", "record_seq"], ascending=[True, False, True, True])
-    best = best.groupby("case_id").head(1).set_index("case_id")
-    top = out[out["candidate_rank"] == 1].set_index("case_id")
-    assert sorted(top.index) == sorted(best.index)
-    for case_id, r in best.iterrows():
-        assert top.loc[case_id, "record_seq"] == r.record_seq
-        assert math.isclose(top.loc[case_id, "match_weight"], r.weight)
-        assert top.loc[case_id, "is_link"] == int(r.weight >= linkage.LINK_THRESHOLD)
-
-
-def test_linkage_scores_an_agreeing_pair_as_a_link(spark):
-    from conftest import discharges
-
-    # Made-up case and admission of the same person and illness.
-    case = reports(spark, [{"case_id": "C1", "report_date": "2021-03-10", "patient_age": "34", "patient_sex": "Male", "icd10_code": "A02.0"}])
-    adm = discharges(
-        spark,
-        [
-            {"record_seq": 1, "admit_date": "2021-03-09", "patient_age": "34", "patient_sex": "M", "primary_dx_icd10": "A02.0"},
-            {"record_seq": 2, "mrn": "X", "admit_date": "2021-03-20", "patient_age": "70", "patient_sex": "F", "secondary_dx_icd10": "I10;a020"},
-            {"record_seq": 3, "mrn": "Y", "admit_date": "2021-05-20", "primary_dx_icd10": "A02.0"},
-        ],
-    )
-    out = linkage.case_discharge_linkage(reg.clean_registry(case), dis.standardize(dis.survivors(adm))).collect()
-    by_seq = {r.record_seq: r for r in out}
-    assert set(by_seq) == {1, 2}
-    assert by_seq[1].is_link == 1 and by_seq[1].candidate_rank == 1
-    assert by_seq[2].is_link == 0 and by_seq[2].dx_position == "secondary"
-    assert math.isclose(by_seq[1].match_weight, sum(math.log2(m / u) for m, u in [(0.9, 0.05), (0.95, 0.5), (0.7, 0.2), (0.8, 0.5)]))
-
-
-def test_case_linkage_rates_recount_links_per_cell(spark, sf001):
-    inputs = load_inputs(spark, sf001)
-    clean = reg.clean_registry(inputs.registry_raw)
-    std = dis.standardize(dis.survivors(inputs.discharge_raw))
+    for r in std.where("admit_date IS NOT NULL AND raw_county_fips IS NOT NULL").toPandas().itertuples():
+        codes = [r.primary_dx_icd10, *(r.secondary_dx_icd10 or "").split(";")]
+        county = r.raw_county_fips.strip().zfill(5)
+        rows += [(r.record_seq, county, c, r.patient_age, r.sex, r.admit_date) for c in {_category(x) for x in codes} if c]
+    stays = pd.DataFrame(rows, columns=["record_seq", "county_fips", "category", "patient_age", "sex", "admit_date"]).dropna()
+    pairs = cases.merge(stays, on=["county_fips", "category", "patient_age", "sex"])
+    days = (pd.to_datetime(pairs["admit_date"]) - pd.to_datetime(pairs["report_date"])).dt.days
+    pairs = pairs[days.between(-linkage.DAYS_BEFORE, linkage.DAYS_AFTER)]
+    assert sorted(out["case_id"]) == sorted(pairs["case_id"].unique())
+
+    lone = pairs[~pairs.duplicated("case_id", keep=False) & ~pairs.duplicated("record_seq", keep=False)]
+    links = out[out["is_link"] == 1]
+    assert set(zip(lone["case_id"], lone["record_seq"])) <= set(zip(links["case_id"], links["record_seq"]))
+    assert links["record_seq"].is_unique and links["case_id"].is_unique
+
+
+def test_linkage_accuracy_on_the_study(spark, sf01):
+    rows = catalog.linkage_accuracy(spark, sf01).collect()
+    (total,) = [r for r in rows if r.scope == "all"]
+    assert total.true_links >= 500 and total.precision >= 0.7 and total.recall >= 0.5
+    for count in ("true_links", "declared_links", "correct_links"):
+        assert total[count] == sum(r[count] for r in rows if r.scope == "condition")
+
+
+def test_linkage_leaves_out_chance_matches(spark, sf01):
+    """The two large tables hold no stays of reported cases."""
+    out = catalog.case_discharge_linkage(spark, sf01)
+    assert out.count() > 50 and out.where("is_link = 1").count() <= 5
+
+
+def test_case_linkage_rates_recount_links_per_cell(spark, sf01):
+    clean = reg.clean_registry(read_table(spark, sf01, "study_registry"))
+    std = dis.standardize(dis.survivors(read_table(spark, sf01, "study_discharge")))
     links = linkage.case_discharge_linkage(clean, std)
     got = linkage.case_linkage_rates(clean, links).toPandas()
 

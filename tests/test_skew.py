@@ -99,9 +99,10 @@ def test_repeat_reports_under_a_hot_case_id(spark):
     assert _before_exchange(_plan(reg.registry_repeat_reports(raw)), "partial_count")
 
 
-def test_linkage_candidates_do_not_grow_with_a_hot_county(spark):
+def test_linkage_leaves_like_cases_and_stays_unlinked(spark):
     # Made-up data: a third of all discharges are alike admissions in one
-    # county; they collapse into one profile per case.
+    # county, and 50 cases fit all of them equally well. One more case has a
+    # stay of its own.
     adm = [
         {"record_seq": i + 1, "mrn": f"H{i}", "admit_date": "2021-03-09", "patient_age": "34", "patient_sex": "M", "primary_dx_icd10": "A02.0"}
         for i in range(HOT)
@@ -114,8 +115,11 @@ def test_linkage_candidates_do_not_grow_with_a_hot_county(spark):
         {"case_id": f"K{i}", "report_date": "2021-03-10", "patient_age": "34", "patient_sex": "Male", "icd10_code": "A02.0"}
         for i in range(50)
     ]
+    cases.append({"case_id": "OWN", "report_date": "2021-06-10", "patient_age": "8", "patient_sex": "Female", "icd10_code": "A02.0"})
+    adm.append({"record_seq": N_ROWS + 1, "mrn": "OWN", "admit_date": "2021-06-08", "patient_age": "8", "patient_sex": "F", "primary_dx_icd10": "A02.0"})
     clean = reg.clean_registry(reports(spark, cases))
     std = dis.standardize(dis.survivors(discharges(spark, adm).repartition(8)))
     out = linkage.case_discharge_linkage(clean, std).collect()
-    assert len(out) == 50
-    assert all(r.n_discharges == HOT and r.record_seq == 1 and r.is_link == 1 for r in out)
+    assert len(out) == 51
+    assert {r.case_id: r.record_seq for r in out if r.is_link} == {"OWN": N_ROWS + 1}
+    assert all(r.n_candidates == HOT and r.n_rival_cases == 50 for r in out if r.case_id != "OWN")

@@ -117,6 +117,22 @@ def test_incremental_loads_restart_and_equal_batch(spark, sf0001):
     assert again.count() == raw_r.count()
 
 
+def test_a_stop_before_the_progress_entry_loses_nothing(spark, sf0001, monkeypatch):
+    raw = read_table(spark, sf0001, "discharge_raw")
+    folder = fresh("inc-stop")
+    before = incremental.incremental_discharge_load(spark, raw, folder, max_commits=2).count()
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_record", stop)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.incremental_discharge_load(spark, raw, folder)
+    assert incremental.read_discharge_table(spark, folder).count() == before
+    same(incremental.incremental_discharge_load(spark, raw, folder), dis.clean_discharges(raw), dis.CLEAN_COLUMNS)
+
+
 def test_redone_registry_commit_lands_once(spark, sf0001):
     raw_r = read_table(spark, sf0001, "registry_raw")
     r_dir = fresh("inc-redo")
