@@ -14,6 +14,8 @@ derived from those tables use the lazy plans and write nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epispark.operators.joins import validate_denominator_keys
@@ -51,9 +53,9 @@ def clean_registry_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.clean_registry_extended(read_table(spark, data_dir, "registry_raw"))
 
 
-def registry_dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_dq_report(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Quality ledger of registry cleaning."""
-    return reg.registry_dq_report(read_table(spark, data_dir, "registry_raw"), DEFAULT_RUN_TS)
+    return reg.registry_dq_report(read_table(spark, data_dir, "registry_raw"), run_ts)
 
 
 def registry_date_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,9 +98,10 @@ def _clean_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.clean_registry(read_table(spark, data_dir, "registry_raw"), keep=("received_at",))
 
 
-def reporting_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reporting lag by condition and year."""
-    return epi.reporting_lag_summary(_clean_with_arrival(spark, data_dir))
+def reporting_lag_summary(spark: SparkSession, data_dir: str, late_days: int = epi.LATE_DAYS) -> DataFrame:
+    """Reporting lag by condition and year; a report is late after
+    ``late_days``."""
+    return epi.reporting_lag_summary(_clean_with_arrival(spark, data_dir), late_days)
 
 
 def approx_report_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +128,9 @@ def clean_discharges(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish.write_clean_discharges(raw, _out(spark, data_dir, out_dir))
 
 
-def discharge_dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def discharge_dq_report(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Quality ledger of discharge cleaning."""
-    return dis.discharge_dq_report(read_table(spark, data_dir, "discharge_raw"), DEFAULT_RUN_TS)
+    return dis.discharge_dq_report(read_table(spark, data_dir, "discharge_raw"), run_ts)
 
 
 def discharge_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,9 +229,9 @@ def rate_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_year_over_year(_master(spark, data_dir))
 
 
-def top_county_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten highest-rate counties per year and condition."""
-    return rates.top_county_rates(_master(spark, data_dir), k=10)
+def top_county_rates(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest-rate counties per year and condition."""
+    return rates.top_county_rates(_master(spark, data_dir), k=k)
 
 
 def state_year_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,16 +371,21 @@ def stream_discharge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- runs and loading
 
 
-def surveillance_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One full run into the shared work location; (output, n_rows)."""
-    out_dir = location_for(spark, "surveillance_run", data_dir)
-    return run.surveillance_run(spark, load_inputs(spark, data_dir), out_dir, DEFAULT_RUN_TS)
+def surveillance_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """One full run into ``out_dir``, by default a folder per input under the
+    shared work location; (output, n_rows)."""
+    out_dir = out_dir or location_for(spark, "surveillance_run", data_dir)
+    return run.surveillance_run(spark, load_inputs(spark, data_dir), out_dir.rstrip("/"), run_ts)
 
 
-def run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_audit_log(
+    spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, audit_dir: str | None = None
+) -> DataFrame:
     """Audit rows of a run, stored once per run stamp."""
-    audit_dir = location_for(spark, "run_audit_log", data_dir)
-    return run.run_audit_log(spark, load_inputs(spark, data_dir), audit_dir, DEFAULT_RUN_TS)
+    audit_dir = audit_dir or location_for(spark, "run_audit_log", data_dir)
+    return run.run_audit_log(spark, load_inputs(spark, data_dir), audit_dir, run_ts)
 
 
 def clean_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

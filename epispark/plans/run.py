@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.operators.joins import validate_denominator_keys
-from epispark.operators.quality import dq_ledger
 from epispark.plans import DEFAULT_RUN_TS
 from epispark.plans import discharges as dis
 from epispark.plans import publish, rates
 from epispark.plans import registry as reg
+from epispark.session import work_location
 from epispark.sources.audit import append_audit, read_audit, run_key
 from epispark.sources.csv import read_csv, write_csv
 from epispark.sources.schemas import CLEAN_DISCHARGES
-from epispark.sources.tables import SurveillanceInputs
+from epispark.sources.tables import SurveillanceInputs, load_csv_inputs
 
 LOG = logging.getLogger("epispark.run")
 
@@ -61,19 +61,12 @@ def combined_ledger(discharge_ledger: DataFrame, registry_ledger: DataFrame) ->
     ).drop("position")
 
 
-def quality_report(std_discharges: DataFrame, discharge_raw: DataFrame, registry_raw: DataFrame, run_ts) -> DataFrame:
-    """Both quality ledgers computed from their tables, combined in emission
-    order (see ``combined_ledger``)."""
-    d = dq_ledger(
-        std_discharges,
-        dis.discharge_checks(),
-        dis.DATASET,
-        run_ts,
-        totals=dis.dq_totals(),
-        base_counts=dis.raw_rows(discharge_raw),
-    )
-    r = dq_ledger(registry_raw, reg.registry_checks(), reg.DATASET, run_ts)
-    return combined_ledger(d, r)
+def clean_tables(inputs: SurveillanceInputs, folder: str, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write both clean tables into ``folder``; return them with the combined
+    quality ledger, which is counted while they are written."""
+    discharges, ours = publish.clean_discharges_with_ledger(inputs.discharge_raw, f"{folder}/clean_discharges", run_ts)
+    reports, theirs = publish.clean_registry_with_ledger(inputs.registry_raw, f"{folder}/clean_registry", run_ts)
+    return discharges, reports, combined_ledger(ours, theirs)
 
 
 def audit_rows(
@@ -167,10 +160,7 @@ def surveillance_run(
         (df.coalesce(1) if single_file else df).write.mode("overwrite").parquet(f"{attempt}/{name}")
         return spark.read.parquet(f"{attempt}/{name}")
 
-    clean_d, discharge_ledger = publish.clean_discharges_with_ledger(
-        inputs.discharge_raw, f"{attempt}/clean_discharges", run_ts
-    )
-    clean_r, registry_ledger = publish.clean_registry_with_ledger(inputs.registry_raw, f"{attempt}/clean_registry", run_ts)
+    clean_d, clean_r, dq_all = clean_tables(inputs, attempt, run_ts)
     cells = rates.case_cells(clean_r)
     master = write(rates.incidence_master(cells, inputs.population, n_denominators), "incidence_master")
     unmatched = master.where(F.col("population_total").isNull()).count()
@@ -179,7 +169,6 @@ def surveillance_run(
     write(rates.county_year_rates(master), "county_year_rates")
     write(rates.condition_summary(master), "condition_summary", single_file=True)
     write(rates.annual_trend(master), "annual_trend")
-    dq_all = combined_ledger(discharge_ledger, registry_ledger)
     dq = write(dq_all.orderBy("_order").drop("_order"), "dq_report", single_file=True)
 
     counts = {name: spark.read.parquet(f"{attempt}/{name}").count() for name in OUTPUTS}
@@ -199,15 +188,21 @@ def run_audit_log(
     """Compute a run's audit metrics, store them as that run's set in the
     append-only history and return the stored rows of ``run_ts``."""
     n_denominators = validate_denominator_keys(inputs.population)
-    clean_d = dis.clean_discharges(inputs.discharge_raw)
-    clean_r = reg.clean_registry(inputs.registry_raw)
-    std = dis.standardize(dis.survivors(inputs.discharge_raw))
-    dq = quality_report(std, inputs.discharge_raw, inputs.registry_raw, run_ts)
+    clean_d, clean_r, dq = clean_tables(inputs, work_location(spark, "run_audit_log/clean", fresh=True), run_ts)
     master = rates.incidence_master(rates.case_cells(clean_r), inputs.population, n_denominators)
     append_audit(audit_rows(inputs.discharge_raw, clean_d, inputs.registry_raw, clean_r, dq, master), audit_dir, run_ts)
     return read_audit(spark, audit_dir, run_ts)
 
 
+def raw_csv_run(spark: SparkSession, csv_dir: str, out_dir: str, run_ts: dt.datetime) -> DataFrame:
+    """A full surveillance run from raw CSV files (see ``load_csv_inputs``)
+    into ``out_dir``; returns the run's audit rows. The audit rows of runs
+    with another stamp stay."""
+    inputs = load_csv_inputs(spark, csv_dir, work_location(spark, "raw_csv_run", fresh=True))
+    surveillance_run(spark, inputs, out_dir, run_ts)
+    return read_audit(spark, f"{out_dir}/_audit", run_ts)
+
+
 def clean_csv_roundtrip(spark: SparkSession, discharge_raw: DataFrame, export_dir: str) -> DataFrame:
     """Export clean discharges as header CSV (replacing any earlier export)
     and read them back with the declared schema."""

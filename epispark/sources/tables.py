@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epispark.sources.csv import read_input_csv
 from epispark.sources.schemas import RAW_SCHEMAS
 
 
@@ -52,3 +53,13 @@ def load_inputs(spark: SparkSession, data_dir: str) -> SurveillanceInputs:
         registry_raw=read_table(spark, data_dir, "registry_raw"),
         population=read_table(spark, data_dir, "population"),
     )
+
+
+def load_csv_inputs(spark: SparkSession, csv_dir: str, stored_dir: str) -> SurveillanceInputs:
+    """The three inputs from raw CSV files in the folders discharge_raw,
+    registry_raw and population of ``csv_dir``. The files are parsed once,
+    into Parquet tables in ``stored_dir``, which the result reads."""
+    for name in ("discharge_raw", "registry_raw", "population"):
+        table = read_input_csv(spark, f"{csv_dir.rstrip('/')}/{name}", RAW_SCHEMAS[name])
+        table.write.mode("overwrite").parquet(table_path(stored_dir, name))
+    return load_inputs(spark, stored_dir)
