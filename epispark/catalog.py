@@ -285,9 +285,15 @@ def _eligible_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def eligible_incidence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def eligible_incidence(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year_from: int = elig.YEAR_FROM,
+    year_to: int = elig.YEAR_TO,
+) -> DataFrame:
     """Strict incidence over eligible cases and matched cells, stored."""
-    return publish.write_eligible_incidence(load_inputs(spark, data_dir), _out(spark, data_dir, out_dir))
+    return publish.write_eligible_incidence(load_inputs(spark, data_dir), _out(spark, data_dir, out_dir), year_from, year_to)
 
 
 def eligible_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:

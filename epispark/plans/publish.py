@@ -127,10 +127,12 @@ def write_condition_summary(inputs: SurveillanceInputs, out_dir: str) -> DataFra
     return save(rates.condition_summary(master), f"{out_dir}/condition_summary", order=order)
 
 
-def write_eligible_incidence(inputs: SurveillanceInputs, out_dir: str) -> DataFrame:
+def write_eligible_incidence(
+    inputs: SurveillanceInputs, out_dir: str, year_from: int = elig.YEAR_FROM, year_to: int = elig.YEAR_TO
+) -> DataFrame:
     """Store strict incidence over eligible cases and matched cells."""
     n = validate_denominator_keys(inputs.population)
     table = elig.eligible_incidence(
-        reg.clean_registry_extended(inputs.registry_raw), inputs.population, n_denominator_rows=n
+        reg.clean_registry_extended(inputs.registry_raw), inputs.population, year_from, year_to, n_denominator_rows=n
     )
     return save(table, f"{out_dir}/eligible_incidence")

@@ -97,3 +97,8 @@ def test_writers_on_input_folders_without_files(spark):
     raw_r = read_table(spark, data, "registry_raw")
     assert rows(spark.read.parquet(f"{out}/discharge_dq_report")) == rows(dis.discharge_dq_report(raw_d))
     assert rows(spark.read.parquet(f"{out}/registry_dq_report")) == rows(reg.registry_dq_report(raw_r))
+
+
+def test_years_of_strict_incidence_can_be_chosen(spark, sf0001, tmp_path):
+    table = catalog.eligible_incidence(spark, sf0001, str(tmp_path), year_from=2020, year_to=2021)
+    assert {r.year for r in table.select("year").distinct().collect()} == {2020, 2021}
