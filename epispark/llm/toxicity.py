@@ -23,7 +23,7 @@ from epispark.llm.labelled import training_rows
 from epispark.llm.storage import stored
 
 LABELLED = 20_000  # labelled documents to learn from, at most
-LEAST_SHARE = 0.03  # of toxic documents that hold a term
+LEAST_TOXIC = 4  # toxic documents that hold a term; a share would grow past what small languages have
 LIFT = 20  # times as common in toxic documents as in others
 BEGINNINGS = (4, 5, 6)
 NEIGHBOURS = 15
@@ -119,7 +119,7 @@ def select_terms(rows: DataFrame) -> list[str]:
             yield pa.RecordBatch.from_pydict({"term": terms, "plain": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
 
     found = rows.select("label", "text").mapInArrow(held, "term string, plain long, toxic long").groupBy("term").agg(F.sum("plain").alias("plain"), F.sum("toxic").alias("toxic"))
-    marked = (F.col("toxic") >= max(4, LEAST_SHARE * toxic)) & (F.col("toxic") / max(1, toxic) >= LIFT * (F.col("plain") + 0.5) / (others + 1))
+    marked = (F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") / max(1, toxic) >= LIFT * (F.col("plain") + 0.5) / (others + 1))
     return sorted(r.term for r in found.where(marked).select("term").collect())
 
 

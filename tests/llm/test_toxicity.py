@@ -15,6 +15,14 @@ def test_held_out_accuracy(spark, sf001):
     assert held.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.95
 
 
+def test_toxic_documents_are_found_in_every_language(spark, sf01):
+    toxic = spark.read.parquet(f"{sf01}/labels.parquet").where("toxic = 1")
+    languages = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
+    held = queries.toxicity_scores(spark, sf01).where("held_out").join(toxic, "doc_id").join(languages, "doc_id")
+    recall = {r.lang: r.recall for r in held.groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()}
+    assert set(recall) == {"de", "en", "es", "fr"} and min(recall.values()) > 0.6
+
+
 def test_search_by_blocks_equals_all_cosines():
     rng = np.random.default_rng(0)
     terms = [f"t{chr(97 + a)}{chr(97 + b)}" for a in range(5) for b in range(8)]
