@@ -156,8 +156,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     cells = _cells(stored(clusters.join(sizes, "node").select(F.col("node").alias("doc_id"), "component", "n"), "members"))
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
-        label = linked(list(shingle_sets(part.text.tolist(), size)), percent)
-        ids = part.doc_id.to_numpy()
+        # An id with a text in the cluster can have further rows without words.
+        sets = list(shingle_sets(part.text.tolist(), size))
+        held = [k for k, s in enumerate(sets) if len(s)]
+        label = linked([sets[k] for k in held], percent)
+        ids = part.doc_id.to_numpy()[held]
         return pd.DataFrame({"a": ids, "b": ids[label]})[label != np.arange(len(ids))]
 
     links = docs.where("text IS NOT NULL").join(cells, "doc_id").groupBy("cell", "i", "j").applyInPandas(search, "a long, b long")

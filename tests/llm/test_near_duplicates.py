@@ -60,6 +60,13 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_a_text_and_a_blank_row(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, " \n"), (2, text + " more")], "doc_id long, text string")
+    found = sorted(tuple(r) for r in near.near_duplicates(docs).collect())
+    assert found == [(1, 0, 1), (1, 56, 1), (2, 57, 1)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 300)]
     star = [(1000, i) for i in range(1001, 1200)] + [(5, 5)]
