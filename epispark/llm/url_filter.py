@@ -44,12 +44,20 @@ def _host(url: Column) -> Column:
     return F.translate(_part(url, 1), _UPPER, _LOWER)
 
 
+def _hosts_above(host: Column) -> Column:
+    """All hosts above one, down to two labels; a numeric address has none."""
+    labels = F.split(host, r"\.")
+    above = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 2, F.size(labels)), "."))
+    return F.when(~host.rlike(r"^[\d.]+(:\d*)?$"), F.filter(above, lambda h: h.rlike(r".\..")))
+
+
 def _edges(pages: DataFrame) -> DataFrame:
     """(source, target, links) between hosts: links in the pages, and one
-    each way between a host and the one above it, as they share an owner."""
+    each way between a host and every host above it, as they share an owner.
+    The hosts between need no page of their own."""
     linked = F.explode(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"(?i)\bhref\s*=\s*[\"']?(?:https?:)?(//[^\s\"'<>]+)"), F.lit(1)))
     links = pages.where("host != ''").select(F.col("host").alias("source"), linked.alias("url")).select("source", _host(F.concat(F.lit("x:"), "url")).alias("target"))
-    above = pages.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("target")).distinct()
+    above = pages.select("host").distinct().select(F.col("host").alias("source"), F.explode(_hosts_above(F.col("host"))).alias("target"))
     both = above.union(above.select("target", "source"))
     return links.union(both).where("source != target AND source != '' AND target != ''").groupBy("source", "target").agg(F.count("*").alias("links"))
 

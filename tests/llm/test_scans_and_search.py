@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epispark.llm import vector_search
 from epispark.llm.personal_data import _luhn, personal_report
 from epispark.llm.queries import URL_RULES
-from epispark.llm.url_filter import judge_urls
+from epispark.llm.url_filter import Rule, judge_urls
 
 digits = lambda m: [int(c) for c in m[0] if c in "0123456789"]
 PERSONAL = [
@@ -57,6 +57,13 @@ def test_url_rules_and_ranks(spark):
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
 
 
+def test_url_ranks_pass_hosts_without_pages(spark):
+    rows = [(1, "https://bad.net/de/", ""), (2, "https://www.x.bad.net/", ""), (3, "https://a.b.c.bad.net/", ""), (4, "http://10.1.0.1/de/", ""), (5, "http://10.2.0.1/", "")]
+    rules = [Rule("bad.net", "/de/", "block"), Rule("10.1.0.1", "/de/", "block")]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_vector_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERIES", 3)
     monkeypatch.setattr(vector_search, "LONGEST", 20)
