@@ -5,7 +5,8 @@ without punctuation. A window of a document is as long as the benchmark item
 it is held against. Windows and items get a 64-bit SimHash; cut into one more
 block than the allowed distance, two fingerprints within that distance agree
 in at least one whole block, so a join on blocks finds all of them. Their
-similarity is then computed exactly from the shingles.
+similarity is then computed exactly from the shingles. Items of fewer than
+five words are looked up whole, word for word.
 """
 
 from __future__ import annotations
@@ -20,15 +21,38 @@ from epispark.llm.storage import stored
 WORDS = 5
 RADIUS = 23
 SIMILARITY = 0.6
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 BROADCAST_SHINGLES = 2_000_000  # of benchmark shingles held by each executor at once
 
 
-def _with_shingles(df: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` columns and the hashes of all runs of ``WORDS`` words."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    hashed = F.transform("words", lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, WORDS))))
-    whole = F.greatest(F.size("words") - (WORDS - 1), F.lit(0))
-    return df.select(*keep, words.alias("words")).select(*keep, F.slice(hashed, F.lit(1), whole).alias("shingles"))
+def _words() -> Column:
+    """Runs of letters and digits; each character of a script without spaces
+    is a word."""
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}&&[{UNSPACED}]]"), F.lit(0))
+
+
+def _with_shingles(df: DataFrame, *keep: str, size: int = WORDS) -> DataFrame:
+    """``keep`` columns and the hashes of all runs of ``size`` words."""
+    hashed = F.transform("words", lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, size))))
+    whole = F.greatest(F.size("words") - (size - 1), F.lit(0))
+    return df.select(*keep, _words().alias("words")).select(*keep, F.slice(hashed, F.lit(1), whole).alias("shingles"))
+
+
+def _short_items(docs: DataFrame, benchmark: DataFrame) -> list[DataFrame]:
+    """Where documents hold items of fewer than ``WORDS`` words, one table for
+    each length that the benchmark has."""
+    words = benchmark.select("item_id", _words().alias("words")).where(F.size("words").between(1, WORDS - 1))
+    # A missing word leaves the hash as it is, so it equals that of a run.
+    whole = F.xxhash64(*(F.get("words", F.lit(k)) for k in range(WORDS - 1)))
+    items = stored(words.select("item_id", F.size("words").alias("size"), whole.alias("shingle")).distinct(), "short-items")
+    return [
+        _with_shingles(docs, "doc_id", size=r["size"])
+        .select("doc_id", F.posexplode_outer("shingles").alias("first_word", "shingle"))
+        .join(items.where(F.col("size") == r["size"]), "shingle")
+        .groupBy("doc_id", "item_id")
+        .agg(F.min("first_word").alias("first_word"), F.lit(1.0).alias("similarity"))
+        for r in items.select("size").distinct().collect()
+    ]
 
 
 def simhash(shingles: Column) -> Column:
@@ -62,9 +86,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     item have similarity 0, so they get no fingerprint.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text. Null and
-    empty texts hold nothing. Items of fewer than five words are too common
-    in ordinary prose to count and are never found. Repeated rows report
-    once.
+    empty texts hold nothing. Items of fewer than five words count only word
+    for word, with similarity 1, and are found in ordinary prose as well.
+    Repeated rows report once.
     """
     items = stored(_with_shingles(benchmark.select("item_id", "text"), "item_id").distinct(), "benchmark-items").where(F.size("shingles") > 0)
     places = items.select("shingles", F.posexplode("shingles").alias("offset", "shingle")).select(
@@ -92,9 +116,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         .select("doc_id", "first_word", "window", "item_id", "shingles")
         .distinct()
     )
-    return (
+    best = (
         near.withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("window")))
         .where(F.col("similarity") >= similarity)
         .groupBy("doc_id", "item_id")
         .agg(F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word"), F.max("similarity").alias("similarity"))
     )
+    return reduce(DataFrame.union, _short_items(docs, benchmark), best)

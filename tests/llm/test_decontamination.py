@@ -58,3 +58,10 @@ def test_large_benchmarks_are_held_in_parts(spark, monkeypatch):
     items = spark.createDataFrame([(k, " ".join(f"w{i}" for i in range(k, k + 20))) for k in range(0, 80, 10)], "item_id long, text string")
     monkeypatch.setattr(dec, "BROADCAST_SHINGLES", 40)
     assert sorted(tuple(r) for r in dec.benchmark_leaks(docs, items).collect()) == [(1, k, k, 1.0) for k in range(0, 80, 10)]
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Photosynthesis"), (2, "Who wrote Hamlet?"), (3, "水的沸点是多少度"), (4, "法国首都"), (5, "...")]
+    rows = [(1, "photosynthesis!"), (2, "Tell me: who wrote Hamlet, and who wrote Hamlet first?"), (3, "who wrote it"), (4, "问题:水的沸点是多少度?一百度"), (5, "巴黎是法国首都。"), (6, None)]
+    found = dec.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 0, 1.0), (2, 2, 2, 1.0), (4, 3, 2, 1.0), (5, 4, 3, 1.0)]
