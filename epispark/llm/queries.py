@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from epispark.llm import quality, token_files, toxicity
 from epispark.llm.decontamination import benchmark_leaks
 from epispark.llm.labelled import held_out
+from epispark.llm.language import detect_languages
 from epispark.llm.mixing import mix_sources
 from epispark.llm.near_duplicates import near_duplicates
 from epispark.llm.personal_data import personal_report
+from epispark.llm.resampling import resample
 from epispark.llm.secrets import secret_report
 from epispark.llm.storage import read
 from epispark.llm.url_filter import Rule, judge_urls
@@ -97,3 +99,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector."""
     vectors = read(spark, data_dir, "embeddings", "vec_id", "embedding")
     return top_inner_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = read(spark, data_dir, "documents", "doc_id", "text", "lang")
+    found = detect_languages(docs, docs.where(~apart))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document weighted by its likeness to the benchmark texts, with a
+    twentieth of them drawn."""
+    return resample(read(spark, data_dir, "documents", "doc_id", "text"), read(spark, data_dir, "benchmark", "text"))
