@@ -31,6 +31,11 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}&&[{UNSPACED}]]"), F.lit(0))
 
 
+def number_of_words() -> Column:
+    """Words in the ``text`` column, as they are compared here."""
+    return F.size(_words())
+
+
 def _with_shingles(df: DataFrame, *keep: str, size: int = WORDS) -> DataFrame:
     """``keep`` columns and the hashes of all runs of ``size`` words."""
     hashed = F.transform("words", lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, size))))

@@ -132,8 +132,12 @@ def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Lang
     """Learn from ``labelled`` (doc_id, text, lang): at most ``per_language``
     texts of each language, taken by a hash of the id. Null languages and
     texts without letters teach nothing."""
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.where("lang IS NOT NULL").select("doc_id", "lang").withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_language)
+    draw = Window.partitionBy("lang").orderBy("drawn", "doc_id")
+    known = labelled.where("lang IS NOT NULL").select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("drawn"))
+    # A share that leaves about twice as many as wanted goes on to be put in order.
+    share = known.groupBy("lang").agg(((1 << 31) * F.lit(per_language) / F.count("*")).alias("share"))
+    few = known.join(F.broadcast(share), "lang").where("drawn <= share")
+    chosen = few.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_language)
     chosen = stored(chosen.select("doc_id", "lang").distinct(), "language-sample")
     texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
 

@@ -86,10 +86,12 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The component of each distinct shingle set, as the position of one
     member, by a T-occurrence search over inverted lists."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(n), sizes)
-    _, term = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
+    term = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
     order = np.argsort(term, kind="stable")
-    posting, keys = owner[order], term[order] * n + owner[order]
+    posting = owner[order]
+    keys = term[order].astype(np.int64) * n + posting
+    del owner, order
     length = np.bincount(term)
     begin = np.cumsum(length) - length
     terms = np.split(term, np.cumsum(sizes)[:-1])

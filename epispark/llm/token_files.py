@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,7 +23,8 @@ from epispark.session import work_location
 # that follows it, so words with the white space before them encode alone.
 _WHITE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_WORDS_KEPT = 1_500_000  # encoded words a worker remembers; only speed depends on it
+_WORDS_KEPT = 1_000_000  # encoded words a worker remembers, some 200 MB; only speed depends on it
+_IDLE_SECONDS = 3.0  # after which a worker forgets them, as it outlives the job
 _SHARDS = "path string, first_id long, n_docs long, n_tokens long"
 _encoders: dict[str, "Encoder"] = {}
 
@@ -37,20 +39,34 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.timer: threading.Timer | None = None
+
+    def _forget(self) -> None:
+        self.known = {}
+
+    def _start_timer(self) -> None:
+        if self.timer:
+            self.timer.cancel()
+        self.timer = threading.Timer(_IDLE_SECONDS, self._forget)
+        self.timer.daemon = True
+        self.timer.start()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in done]
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > _WORDS_KEPT:
-            self.known.clear()
+        known = self.known  # the timer may put an empty one in its place
         whole = [any(s in t for s in self.special) for t in texts]
         parts = [[t] if w else _CHUNK.findall(t) for t, w in zip(texts, whole)]
-        new = [x for x in set().union(*parts) if x not in self.known]
-        self.known.update(zip(new, self._encode(new)))
+        new = [x for x in set().union(*parts) if x not in known]
+        if len(known) + len(new) > _WORDS_KEPT:
+            known = self.known = {}
+            new = list(set().union(*parts))
+        known.update(zip(new, self._encode(new)))
+        self._start_timer()
         for chunks in parts:
-            yield b"".join(map(self.known.__getitem__, chunks))
+            yield b"".join(map(known.__getitem__, chunks))
 
 
 def encoder(tokenizer_file: str) -> Encoder:
