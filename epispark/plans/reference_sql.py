@@ -128,9 +128,7 @@ _KEYWORDS = [
     ("is_vibrio", "VIBRIO"),
 ]
 
-_FIPS_VALID = (
-    "CAST(coalesce(regexp_full_match(regexp_replace(county_fips, '[ \\t]', '', 'g'), '[0-9]{5}'), false) AS INTEGER)"
-)
+_FIPS_VALID = "CAST(coalesce(regexp_full_match(county_fips, ' *[0-9]{5} *'), false) AS INTEGER)"
 
 CLEAN_REGISTRY_EXTENDED_SQL = f"""
 SELECT {_CLEAN_REGISTRY_HEAD},

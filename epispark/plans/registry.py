@@ -78,6 +78,12 @@ def blank_free_five_digits(raw: Column) -> Column:
     return F.coalesce(F.regexp_replace(raw, r"[ \t]", "").rlike(r"^[0-9]{5}\z").cast("int"), F.lit(0))
 
 
+def five_digits_as_sent(raw: Column) -> Column:
+    """1 when the raw code is five ASCII digits, with nothing but spaces
+    before or after them; NULL gives 0. Judged before any padding."""
+    return F.coalesce(raw.rlike(r"^ *[0-9]{5} *\z").cast("int"), F.lit(0))
+
+
 def is_outbreak_case(outbreak_id: Column) -> Column:
     """1 when an outbreak id is present (neither NULL nor empty; not trimmed)."""
     return (outbreak_id.isNotNull() & (outbreak_id != "")).cast("int")
@@ -112,7 +118,7 @@ def _clean_exprs(extended: bool) -> dict[str, Column]:
     if extended:
         exprs["report_month"] = F.month(date)
         exprs["date_parse_error"] = date.isNull().cast("int")
-        exprs["fips_valid"] = blank_free_five_digits(F.col("county_fips"))
+        exprs["fips_valid"] = five_digits_as_sent(F.col("county_fips"))
         for flag, needle in CONDITION_KEYWORDS.items():
             exprs[flag] = keyword_flag(F.col("condition_name"), needle)
     return exprs

@@ -20,6 +20,29 @@ DEFAULT_CONF = {
 }
 
 
+_made: set[str] = set()
+
+
+def remember_made(path: str) -> None:
+    """Note a folder that this process is about to make. Only such folders
+    may be removed again, see ``remove_made``."""
+    _made.add(path.rstrip("/"))
+
+
+def made_here(path: str) -> bool:
+    return path.rstrip("/") in _made
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made, on any file system that Spark
+    writes to. Refuses every other path."""
+    if not made_here(path):
+        raise PermissionError(f"{path} was not made by this process")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.discard(path.rstrip("/"))
+
+
 def build_session(master: str | None = None, app_name: str = "epispark", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults applied."""
     builder = SparkSession.builder.appName(app_name)

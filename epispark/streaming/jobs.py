@@ -3,9 +3,9 @@
 Each job declares a streaming aggregation with the same cleaning rules as
 the batch jobs, runs it with an available-now trigger (the same code runs
 continuously with a processing-time trigger), and returns the maintained
-table. No watermark is set: no row is ever dropped for lateness, so the
-state keeps one entry per group, which is bounded by the number of groups,
-not the number of rows.
+table. No watermark is set: no row is ever dropped for lateness. The state of
+an aggregation keeps one entry per group, which is bounded by the number of
+groups, not the number of rows.
 """
 
 from __future__ import annotations
@@ -17,17 +17,7 @@ from epispark.functions import DISCHARGE_DATE_FORMATS, parse_date, title_case
 from epispark.plans import discharges as dis
 from epispark.plans import rates
 from epispark.plans import registry as reg
-from epispark.streaming.sinks import latest_by_key, read_log, run_available
-
-
-def _paths(state_dir: str) -> tuple[str, str]:
-    return f"{state_dir}/log", f"{state_dir}/checkpoint"
-
-
-def _maintain(spark: SparkSession, stream: DataFrame, keys: list[str], state_dir: str) -> DataFrame:
-    log_dir, ckpt = _paths(state_dir)
-    run_available(stream, log_dir, ckpt)
-    return latest_by_key(read_log(spark, log_dir, stream.schema), keys)
+from epispark.streaming.sinks import maintain_first, maintain_latest
 
 
 def outbreak_pairs(registry_stream: DataFrame) -> DataFrame:
@@ -50,7 +40,7 @@ def stream_outbreak_reports(spark: SparkSession, registry_stream: DataFrame, sta
     State is kept per (outbreak, case), which makes the distinct case count
     exact; the outbreak roll-up is a partial aggregate over that table.
     """
-    pairs = _maintain(spark, outbreak_pairs(registry_stream), ["outbreak_id", "case_id"], state_dir)
+    pairs = maintain_latest(spark, outbreak_pairs(registry_stream), ["outbreak_id", "case_id"], state_dir)
     return pairs.groupBy("outbreak_id").agg(
         F.sum("n_reports").alias("n_reports"),
         F.count(F.lit(1)).alias("n_cases"),
@@ -62,7 +52,7 @@ def stream_outbreak_reports(spark: SparkSession, registry_stream: DataFrame, sta
 def stream_registry_cells(spark: SparkSession, registry_stream: DataFrame, state_dir: str) -> DataFrame:
     """Running county x year x condition case and outcome counts."""
     cells = rates.case_cells(reg.clean_registry(registry_stream))
-    return _maintain(spark, cells, rates.CELL_KEYS, state_dir)
+    return maintain_latest(spark, cells, rates.CELL_KEYS, state_dir)
 
 
 def stream_weekly_case_counts(spark: SparkSession, registry_stream: DataFrame, state_dir: str) -> DataFrame:
@@ -80,7 +70,7 @@ def stream_weekly_case_counts(spark: SparkSession, registry_stream: DataFrame, s
             F.sum("is_outbreak_case").cast("long").alias("outbreak_reports"),
         )
     )
-    return _maintain(spark, weekly, ["condition_name", "week_start"], state_dir)
+    return maintain_latest(spark, weekly, ["condition_name", "week_start"], state_dir)
 
 
 def stream_daily_arrivals(
@@ -103,21 +93,18 @@ def stream_daily_arrivals(
         .groupBy("dataset", "received_date")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("bad_date").alias("n_bad_date"))
     )
-    return _maintain(spark, daily, ["dataset", "received_date"], state_dir)
+    return maintain_latest(spark, daily, ["dataset", "received_date"], state_dir)
 
 
 def stream_discharge_dedup(spark: SparkSession, discharge_stream: DataFrame, state_dir: str) -> DataFrame:
     """The clean discharge table maintained from a stream of submissions.
 
-    Each arrival is cleaned on its own; the state keeps, per raw
-    (mrn, admit_date), the cleaned row with the smallest load sequence, so a
-    later-arriving earlier submission replaces the kept row.
+    Each arrival is cleaned on its own. Micro-batches are merged into the
+    stored table, which keeps the smallest load sequence per raw (mrn,
+    admit_date); an earlier submission that arrives later replaces the kept
+    row. The stream itself has no state, so memory does not grow with the
+    number of keys.
     """
-    std = dis.standardize(discharge_stream)
-    payload = [c for c in dis.CLEAN_COLUMNS if c != "mrn"]
-    first = std.groupBy(F.col("raw_mrn").alias("_key_mrn"), F.col("raw_admit_date").alias("_key_admit_date")).agg(
-        F.min(F.struct(*payload)).alias("_row")
-    )
-    flat = first.select("_key_mrn", "_key_admit_date", *[F.col(f"_row.{c}").alias(c) for c in payload])
-    table = _maintain(spark, flat, ["_key_mrn", "_key_admit_date"], state_dir)
-    return table.withColumn("mrn", F.col("_key_mrn")).select(*dis.CLEAN_COLUMNS)
+    std = dis.standardize(discharge_stream).select(*dis.CLEAN_COLUMNS, F.col("raw_admit_date").alias("_key_admit_date"), F.col("raw_mrn").alias("_key_mrn"))
+    table = maintain_first(spark, std, ["_key_mrn", "_key_admit_date"], dis.ORDER_COL, state_dir)
+    return table.select(*dis.CLEAN_COLUMNS)

@@ -1,61 +1,46 @@
-"""An update log as the sink of streaming aggregations.
-
-Streaming aggregations run in update mode: each micro-batch emits the new
-value of every group it touched. ``update_log`` appends those rows under a
-folder named for the batch id, overwriting the folder if Spark replays the
-batch after a failure, so every batch lands exactly once. The maintained
-table is the latest emitted row of each group (``latest_by_key``); Spark's
-checkpointed state store carries the running aggregates, and the checkpoint
-location makes a restarted query resume where it stopped.
+"""Streaming queries that merge their micro-batches into a keyed table.
+
+A streaming aggregation runs in update mode: each micro-batch holds the new
+value of every group it touched, and the latest value of a group is the valid
+one. A plain stream of rows keeps no state at all; the table itself decides
+which row of a key stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH_COL = "batch_id"
-
+from epispark.streaming.keyed_table import KeyedTable
 
-def update_log(log_dir: str):
-    """foreachBatch writer appending each micro-batch to ``log_dir``."""
+AGE = "_age"  # minus the batch id, so that the latest value comes first
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/{BATCH_COL}={batch_id}")
 
-    return write
+def _run_available(stream: DataFrame, table: KeyedTable, state_dir: str, prepare) -> None:
+    """Process everything that has arrived, then stop. Progress is kept under
+    ``state_dir``, so the next call goes on from there."""
 
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        table.merge(prepare(batch, batch_id), batch_id)
 
-def run_available(
-    stream: DataFrame, log_dir: str, checkpoint_dir: str, output_mode: str = "update", name: str | None = None
-) -> None:
-    """Process everything currently available, then stop. Progress (source
-    offsets and aggregation state) is kept in ``checkpoint_dir``."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.foreachBatch(update_log(log_dir)).trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer.foreachBatch(take_in).trigger(availableNow=True).start().awaitTermination()
 
 
-def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
-    """All logged rows with their batch id; empty before the first batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(log_dir)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+def maintain_first(spark: SparkSession, stream: DataFrame, keys: Sequence[str], order_col: str, state_dir: str) -> DataFrame:
+    """The stored table of each key's row with the smallest ``order_col``."""
+    table = KeyedTable(spark, f"{state_dir}/table", stream.schema, keys, order_col)
+    _run_available(stream, table, state_dir, lambda batch, _: batch)
+    return table.read()
 
 
-def latest_by_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most recently emitted row of every key (NULL keys group
-    together). A partial aggregate, so a hot key is combined map-side."""
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def maintain_latest(spark: SparkSession, groups: DataFrame, keys: Sequence[str], state_dir: str) -> DataFrame:
+    """The stored table of the latest value of each group of a streaming
+    aggregation."""
+    schema = T.StructType([*groups.schema.fields, T.StructField(AGE, T.LongType())])
+    table = KeyedTable(spark, f"{state_dir}/table", schema, keys, AGE)
+    _run_available(groups, table, state_dir, lambda batch, batch_id: batch.withColumn(AGE, F.lit(-batch_id).cast("long")))
+    return table.read().drop(AGE)

@@ -20,7 +20,7 @@ from epispark.functions import (
 )
 from epispark.functions.codes import icd10_chapter, registry_sex, standard_sex, yes_no
 from epispark.plans.discharges import valid_zip
-from epispark.plans.registry import blank_free_five_digits
+from epispark.plans.registry import blank_free_five_digits, five_digits_as_sent
 
 
 def values(spark, expr_fn, inputs, type_="string"):
@@ -117,3 +117,8 @@ def test_round_half_even_on_exact_halves(spark):
 def test_date9_rendering(spark):
     df = spark.createDataFrame([(dt.date(2021, 1, 5),), (None,)], "d date")
     assert [r[0] for r in df.select(date9(F.col("d"))).collect()] == ["05JAN2021", None]
+
+
+def test_county_codes_as_sent_allow_only_outer_spaces(spark):
+    codes = ["01003", " 01003 ", "00000", "01 003", "01003\t", "\t01003", "01003\n", "1003", "010030", "", None]
+    assert values(spark, five_digits_as_sent, codes) == [1, 1, 1, 0, 0, 0, 0, 0, 0, 0, 0]
