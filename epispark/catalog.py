@@ -15,8 +15,10 @@ derived from those tables use the lazy plans and write nothing.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epispark.operators.joins import validate_denominator_keys
 from epispark.plans import DEFAULT_RUN_TS
@@ -24,7 +26,7 @@ from epispark.plans import discharges as dis
 from epispark.plans import eligibility as elig
 from epispark.plans import epidemiology as epi
 from epispark.plans import profiles as prof
-from epispark.plans import incremental, linkage, linkage_study, publish, rates, release, run
+from epispark.plans import incremental, linkage, linkage_study, publish, rates, release, retention, run
 from epispark.plans import registry as reg
 from epispark.session import location_for
 from epispark.sources.tables import load_inputs, read_table, stream_table, table_path
@@ -394,6 +396,23 @@ def run_audit_log(
     return run.run_audit_log(spark, load_inputs(spark, data_dir), audit_dir, run_ts)
 
 
+STREAMS = ["stream_outbreak_reports", "stream_registry_cells", "stream_weekly_case_counts", "stream_daily_arrivals", "stream_discharge_dedup"]
+
+
+def output_retention(
+    spark: SparkSession, data_dir: str, keep_runs: int = retention.KEEP_RUNS, grace: dt.timedelta = retention.GRACE
+) -> DataFrame:
+    """Remove what the runs, streams and loads over an input stored and nobody
+    needs any more; one row per stored folder with the job and its status."""
+    place = lambda job: location_for(spark, job, data_dir)
+    swept = {"surveillance_run": retention.sweep_runs(spark, place("surveillance_run"), keep_runs, grace)}
+    for job in STREAMS:
+        swept[job] = retention.sweep_stream_table(spark, place(job), grace)
+    swept["incremental_discharge_load"] = retention.sweep_discharge_load(spark, place("incremental_discharge_load"), grace)
+    swept["incremental_registry_load"] = retention.sweep_registry_load(spark, place("incremental_registry_load"), grace)
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(job).alias("job"), "*") for job, rows in swept.items()])
+
+
 def clean_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean discharges exported as CSV and read back."""
     export_dir = location_for(spark, "clean_csv_roundtrip", data_dir)

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from epispark.operators.dedup import first_per_key
 from epispark.plans import discharges as dis
 from epispark.plans import registry as reg
+from epispark.session import remember_made
 from epispark.sources.schemas import CLEAN_DISCHARGES, CLEAN_REGISTRY
 
 PROGRESS_SCHEMA = T.StructType(
@@ -161,6 +162,7 @@ def incremental_discharge_load(
         months = [r[PARTITION_COL] for r in incoming.select(PARTITION_COL).distinct().collect()]
         touched = read_discharge_table(spark, table_dir, raw_keys=True).where(F.col(PARTITION_COL).isin(months))
         merged = first_per_key(touched.unionByName(incoming), KEY_COLS, "record_seq")
+        remember_made(spark, f"{table_dir}/data/{COMMIT_COL}={seq}")
         versions = merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION_COL)
         versions.parquet(f"{table_dir}/data/{COMMIT_COL}={seq}")
         return months
@@ -204,6 +206,7 @@ def incremental_registry_load(
     registry and return the table (repeated reports stay repeated)."""
 
     def apply_batch(batch: DataFrame, seq: int) -> None:
+        remember_made(spark, f"{table_dir}/data/{COMMIT_COL}={seq}")
         reg.clean_registry(batch).write.mode("overwrite").parquet(f"{table_dir}/data/{COMMIT_COL}={seq}")
 
     _commit_loop(spark, registry_raw, table_dir, apply_batch, max_commits, span)

@@ -24,7 +24,7 @@ from epispark.plans import DEFAULT_RUN_TS
 from epispark.plans import discharges as dis
 from epispark.plans import publish, rates
 from epispark.plans import registry as reg
-from epispark.session import work_location
+from epispark.session import remember_made, work_location
 from epispark.sources.audit import append_audit, read_audit, run_key
 from epispark.sources.csv import read_csv, write_csv
 from epispark.sources.schemas import CLEAN_DISCHARGES
@@ -119,15 +119,19 @@ def _pointer_path(out_dir: str) -> str:
     return f"{out_dir}/_current"
 
 
-def published_location(spark: SparkSession, out_dir: str) -> str | None:
-    """The attempt folder of the last published run, if any."""
+def published_runs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per published run: its folder, run stamp and time."""
     try:
-        runs = spark.read.schema(POINTER_SCHEMA).parquet(_pointer_path(out_dir))
+        return spark.read.schema(POINTER_SCHEMA).parquet(_pointer_path(out_dir))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return None
+            return spark.createDataFrame([], POINTER_SCHEMA)
         raise
-    last = runs.orderBy(F.desc("published_at")).first()
+
+
+def published_location(spark: SparkSession, out_dir: str) -> str | None:
+    """The attempt folder of the last published run, if any."""
+    last = published_runs(spark, out_dir).orderBy(F.desc("published_at")).first()
     return last["location"] if last else None
 
 
@@ -155,6 +159,7 @@ def surveillance_run(
     """
     n_denominators = validate_denominator_keys(inputs.population)
     attempt = f"{out_dir}/_attempts/{run_key(run_ts)}-{uuid.uuid4().hex}"
+    remember_made(spark, attempt)
 
     def write(df: DataFrame, name: str, single_file: bool = False) -> DataFrame:
         (df.coalesce(1) if single_file else df).write.mode("overwrite").parquet(f"{attempt}/{name}")

@@ -23,24 +23,30 @@ DEFAULT_CONF = {
 _made: set[str] = set()
 
 
-def remember_made(path: str) -> None:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full name of a path, as file listings give it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+
+
+def remember_made(spark: SparkSession, path: str) -> None:
     """Note a folder that this process is about to make. Only such folders
-    may be removed again, see ``remove_made``."""
-    _made.add(path.rstrip("/"))
+    and those in them may be removed again, see ``remove_made``."""
+    _made.add(qualified(spark, path))
 
 
-def made_here(path: str) -> bool:
-    return path.rstrip("/") in _made
+def made_here(spark: SparkSession, path: str) -> bool:
+    name = qualified(spark, path)
+    return any(name == made or name.startswith(f"{made}/") for made in _made)
 
 
 def remove_made(spark: SparkSession, path: str) -> None:
     """Remove a folder that this process made, on any file system that Spark
     writes to. Refuses every other path."""
-    if not made_here(path):
+    if not made_here(spark, path):
         raise PermissionError(f"{path} was not made by this process")
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-    _made.discard(path.rstrip("/"))
 
 
 def build_session(master: str | None = None, app_name: str = "epispark", conf: dict | None = None) -> SparkSession:

@@ -70,7 +70,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, batch_id: int) -> Row:
         path = f"{self.folder}/segments/{batch_id}-{uuid.uuid4().hex}"
-        remember_made(path)
+        remember_made(self.spark, path)
         rows.write.parquet(path)
         return Row(segment=path, n_rows=self.spark.read.schema(self.schema).parquet(path).count())
 
