@@ -26,7 +26,7 @@ from epispark.plans import discharges as dis
 from epispark.plans import eligibility as elig
 from epispark.plans import epidemiology as epi
 from epispark.plans import profiles as prof
-from epispark.plans import incremental, linkage, linkage_study, publish, rates, release, retention, run
+from epispark.plans import conditions, county_panels, incremental, linkage, linkage_study, monitoring, publish, rates, release, retention, run, stays
 from epispark.plans import registry as reg
 from epispark.session import location_for
 from epispark.sources.tables import load_inputs, read_table, stream_table, table_path
@@ -486,3 +486,36 @@ def linkage_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     std = dis.standardize(dis.survivors(read_table(spark, data_dir, "study_discharge")))
     links = linkage.case_discharge_linkage(clean, std)
     return linkage_study.linkage_accuracy(clean, links, linkage_truth_set(spark, data_dir))
+
+
+def facility_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients in each hospital on every day, with admissions and discharges."""
+    return stays.facility_daily_census(dis.clean_discharges(read_table(spark, data_dir, "discharge_raw")))
+
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping and directly following stays of a patient as one episode."""
+    return stays.care_episodes(dis.clean_discharges(read_table(spark, data_dir, "discharge_raw")))
+
+
+def facility_quality_shifts(spark: SparkSession, data_dir: str, alert_score: float = monitoring.ALERT_SCORE) -> DataFrame:
+    """Weeks in which a hospital's submissions turned worse than usual."""
+    return monitoring.facility_quality_shifts(read_table(spark, data_dir, "discharge_raw"), alert_score)
+
+
+def condition_resolution(spark: SparkSession, data_dir: str, max_edits: int = conditions.MAX_EDITS) -> DataFrame:
+    """Misspelt and missing condition names assigned to known conditions."""
+    return conditions.condition_resolution(read_table(spark, data_dir, "registry_raw"), max_edits)
+
+
+def county_rate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties, years and conditions without gaps, missing population
+    figures estimated."""
+    inputs = load_inputs(spark, data_dir)
+    return county_panels.county_rate_panel(reg.clean_registry(inputs.registry_raw), inputs.population)
+
+
+def smoothed_county_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County incidence steadied against chance."""
+    inputs = load_inputs(spark, data_dir)
+    return county_panels.smoothed_county_rates(reg.clean_registry(inputs.registry_raw), inputs.population)

@@ -613,6 +613,55 @@ SELECT dataset, variable, value, frequency, 100.0 * frequency / total AS percent
 FROM w
 """
 
+_STAYS = f"""
+SELECT {_strip('mrn')} AS mrn, upper({_strip('facility_id')}) AS facility, admit_date, discharge_date
+FROM ({CLEAN_DISCHARGES_SQL}) WHERE discharge_date >= admit_date
+"""
+
+FACILITY_DAILY_CENSUS_SQL = f"""
+WITH stays AS ({_STAYS}),
+days AS (SELECT facility, CAST(unnest(generate_series(min(admit_date), max(discharge_date), INTERVAL 1 DAY)) AS DATE) AS census_date
+         FROM stays GROUP BY facility)
+SELECT d.facility, census_date, count(*) FILTER (admit_date = census_date) AS admissions,
+       count(*) FILTER (discharge_date = census_date) AS discharges, count(*) FILTER (discharge_date > census_date) AS inpatients
+FROM days d LEFT JOIN stays s ON s.facility = d.facility AND census_date BETWEEN admit_date AND discharge_date
+GROUP BY ALL
+"""
+
+# Every stay covers its days and the nights between them, numbered in one row,
+# so stays that only adjoin leave a gap.
+CARE_EPISODES_SQL = f"""
+WITH stays AS (SELECT * FROM ({_STAYS}) WHERE mrn != ''),
+covered AS (SELECT DISTINCT mrn, unnest(range(2 * (admit_date - DATE '1900-01-01'), 2 * (discharge_date - DATE '1900-01-01') + 1)) AS half FROM stays),
+islands AS (SELECT mrn, half, half - row_number() OVER (PARTITION BY mrn ORDER BY half) AS island FROM covered),
+episodes AS (SELECT mrn, DATE '1900-01-01' + CAST(min(half) // 2 AS INTEGER) AS start_date, DATE '1900-01-01' + CAST(max(half) // 2 AS INTEGER) AS end_date
+             FROM islands GROUP BY mrn, island)
+SELECT e.mrn, start_date, end_date, CAST(end_date - start_date AS INTEGER) AS episode_days, count(*) AS stays,
+       count(DISTINCT facility) AS facilities, CAST(sum(discharge_date - admit_date) AS BIGINT) AS stay_days
+FROM episodes e JOIN stays s ON s.mrn = e.mrn AND s.admit_date BETWEEN start_date AND end_date
+GROUP BY ALL
+"""
+
+COUNTY_RATE_PANEL_SQL = f"""
+WITH pop AS (SELECT county_fips, year, population_total AS total FROM ({_POP}) WHERE population_total > 0),
+years AS (SELECT unnest(range(min(year), max(year) + 1)) AS year FROM population),
+near AS (
+  SELECT c.county_fips, CAST(y.year AS INTEGER) AS year, max(total) FILTER (p.year = y.year) AS given,
+         max(p.year) FILTER (p.year < y.year) AS y0, min(p.year) FILTER (p.year > y.year) AS y1,
+         arg_max(total, p.year) FILTER (p.year < y.year) AS p0, arg_min(total, p.year) FILTER (p.year > y.year) AS p1
+  FROM (SELECT DISTINCT county_fips FROM pop) c CROSS JOIN years y JOIN pop p ON p.county_fips = c.county_fips GROUP BY 1, 2, y.year),
+filled AS (
+  SELECT county_fips, year, CAST(coalesce(given, p0 + (p1 - p0) * (year - y0) / (y1 - y0), p0, p1) AS DOUBLE) AS population,
+         CASE WHEN given IS NOT NULL THEN 'given' WHEN p0 IS NOT NULL AND p1 IS NOT NULL THEN 'interpolated' ELSE 'nearest' END AS population_basis
+  FROM near),
+cells AS ({_CELLS})
+SELECT f.county_fips, f.year, n.condition_name, coalesce(case_count, 0) AS case_count, population, population_basis,
+       coalesce(case_count, 0) / population * 100000 AS incidence_rate_100k
+FROM filled f CROSS JOIN (SELECT DISTINCT condition_name FROM cells) n
+LEFT JOIN cells c ON c.county_fips = f.county_fips AND c.year = f.year AND c.condition_name = n.condition_name
+"""
+
+
 REFERENCE_SQL = {
     "clean_registry": CLEAN_REGISTRY_SQL,
     "clean_registry_extended": CLEAN_REGISTRY_EXTENDED_SQL,
@@ -655,4 +704,7 @@ REFERENCE_SQL = {
     "eligible_rate_describe": ELIGIBLE_RATE_DESCRIBE_SQL,
     "missingness_profile": MISSINGNESS_PROFILE_SQL,
     "value_frequencies": VALUE_FREQUENCIES_SQL,
+    "facility_daily_census": FACILITY_DAILY_CENSUS_SQL,
+    "care_episodes": CARE_EPISODES_SQL,
+    "county_rate_panel": COUNTY_RATE_PANEL_SQL,
 }
