@@ -9,7 +9,7 @@ whose complement lies within the same scope.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.llm.spans import SPANS, joined, number_of
@@ -29,22 +29,24 @@ FIRST_WEAK = 3
 
 
 def _found(text: Column, pattern: str, rank: int, worth: Column, value_length: int = 0) -> Column:
-    """Spans of a pattern's matches, in order. A match stands where its text
-    first occurs after the one before, as an earlier occurrence would itself
-    have matched. ``value_length`` is the least size of the second group;
-    shorter matches still use up their characters."""
-    none = F.array().cast(SPANS)
-
-    def add(state: Column, match: Column) -> Column:
-        start = F.call_function("locate", match, text, state["end"] + 1) - 1
-        end = start + F.length(match)
-        span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
-        long_enough = F.length(F.regexp_extract(match, pattern, 2)) >= value_length if value_length else F.lit(True)
-        return F.struct(end.alias("end"), F.when(long_enough, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    begin = F.struct(F.lit(0).alias("end"), none.alias("spans"))
-    spans = F.aggregate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), begin, add, lambda state: state["spans"])
-    return F.when(worth, spans).otherwise(none)
+    """The matches of a pattern, each with the length of the text between it
+    and the one before. ``value_length`` is the least size of the second
+    group; shorter matches still use up their characters."""
+    long_enough = lambda match: F.length(F.regexp_extract(match, pattern, 2)) >= value_length if value_length else F.lit(True)
+    match = lambda m: F.struct(F.length(m).alias("size"), long_enough(m).alias("kept"))
+    matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), match)
+    gaps = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
+    return F.when(worth, F.struct(F.lit(rank).alias("rank"), F.arrays_zip(gaps.alias("gap"), matches.alias("match")).alias("parts")))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """(row, span) of every match that counts. Its place is the sum of all
+    lengths before it, so a text takes time in proportion to its length."""
+    kinds = rows.select("row", F.explode("found").alias("kind"))
+    parts = kinds.select("row", "kind.rank", F.posexplode("kind.parts").alias("at", "part")).where("part.match IS NOT NULL")
+    size = F.col("part.match.size")
+    end = F.sum(F.col("part.gap") + size).over(Window.partitionBy("row", "rank").orderBy("at")).cast("int")
+    return parts.select("row", F.struct((end - size).alias("start"), "rank", end.alias("end")).alias("span"), "part.match.kept").where("kept").drop("kept")
 
 
 def _any(text: Column, *words: str) -> Column:
@@ -63,30 +65,32 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """
     text, lower = F.col("text"), F.col("lower")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("*", F.lower("text").alias("lower"))
-    strong = F.concat(
+    kinds = [
         _found(text, ASSIGN, 0, _any(lower, "passw", "secret", "token", "apikey", "api_key"), 6),
         _found(text, ACCESS, 1, text.contains("AKIA")),
         _found(text, HEX, 2, text.rlike(HEX)),
-    )
-    weak = F.concat(
         _found(text, USER, 3, _any(lower, "user", "login", "clientid", "client_id", "account"), 3),
         _found(text, SECRET, 4, text.rlike("[A-Za-z0-9/+]{40}")),
         _found(text, ADDRESS, 5, text.contains("://")),
-    )
-    rows = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", strong.alias("strong"), weak.alias("weak")), "secret-parts")
-    linked = _with_complement(rows).groupBy("row").agg(F.collect_list("span").alias("linked"))
-    return rows.join(linked, "row", "left").select("doc_id", "strong", F.coalesce("linked", F.array().cast(SPANS)).alias("linked"))
+    ]
+    rows = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.array_compact(F.array(*kinds)).alias("found")), "secret-parts")
+    spans = stored(_placed(rows), "secret-spans")
+    strong = spans.where(F.col("span.rank") < FIRST_WEAK).select("row", "span", F.lit(True).alias("strong"))
+    linked = _with_complement(spans).select("row", "span", F.lit(False).alias("strong"))
+    of = lambda which: F.collect_list(F.when(which, F.col("span")))
+    found = strong.union(linked).groupBy("row").agg(of(F.col("strong")).alias("strong"), of(~F.col("strong")).alias("linked"))
+    none = F.array().cast(SPANS)
+    return rows.select("row", "doc_id").join(found, "row", "left").select("doc_id", *[F.coalesce(c, none).alias(c) for c in ("strong", "linked")])
 
 
-def _with_complement(rows: DataFrame) -> DataFrame:
+def _with_complement(spans: DataFrame) -> DataFrame:
     """Weak spans that another part of a credential lies near to.
 
     Parts are summed up per cell of ``SCOPE`` characters. Within a cell all
     are near; of the cell before only the last part matters and of the cell
     after only the first, so no pairs of parts are listed."""
     role = F.get(F.array(*map(F.lit, ROLES)), F.col("span.rank"))
-    parts = rows.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("span"))
-    parts = parts.select("row", "span", role.alias("role"), F.floor(F.col("span.start") / SCOPE).alias("cell"))
+    parts = spans.select("row", "span", role.alias("role"), F.floor(F.col("span.start") / SCOPE).alias("cell"))
     cells = parts.groupBy("row", "cell", F.col("role").alias("other")).agg(F.min("span.start").alias("first"), F.max("span.start").alias("last"))
     weak = parts.where(F.col("span.rank") >= FIRST_WEAK).withColumn("own", F.col("cell")).withColumn("cell", F.explode(F.array(*(F.col("cell") + k for k in (-1, 0, 1)))))
     start = F.col("span.start")

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
+from pyspark.sql import functions as F
+
+from epispark.llm import secrets
 from epispark.llm.secrets import secret_report
 
 RULES = {
@@ -36,3 +40,21 @@ def test_equals_a_search_in_python(spark):
     assert "secret:" in found[10] and "secret:" not in found[11] + found[12] and found[13] == ""
     assert [x.split(":")[0] for x in found[14].split(",")] == ["user", "secret", "endpoint"]
     assert secret_report(docs.limit(0)).count() == 0
+
+
+def test_added_spans_stand_where_a_search_in_python_finds_them(spark):
+    # The first occurrence of the key has a letter before it and is no match.
+    text = f"user=somebody A{KEY} or é {KEY} at https://db.example.com/x and login: other"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    patterns = [("user", secrets.USER.replace("((?i)", "(?i:")), ("secret", secrets.SECRET), ("endpoint", secrets.ADDRESS)]
+    spans = sorted((m.start(), k, f"{name}:{m.start()}:{m.end()}") for k, (name, p) in enumerate(patterns) for m in re.finditer(p, text))
+    assert secret_report(docs).first().spans == ",".join(s[2] for s in spans) and len(spans) == 4
+
+
+def test_a_very_long_text_takes_time_in_proportion(spark):
+    part = "password=abcdef01 and then some more words "
+    docs = spark.createDataFrame([(1, part)], "doc_id long, text string").withColumn("text", F.repeat("text", F.lit(120_000)))
+    began = time.monotonic()
+    found = secret_report(docs).first()
+    assert found.n_assign == 120_000 and found.spans.endswith(f"assign:{119_999 * len(part)}:{119_999 * len(part) + 17}")
+    assert time.monotonic() - began < 60
