@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from epispark.llm.storage import stored
 
-STEPS = 8
 DAMPING = 0.85
+TOLERANCE = 1e-4  # ranks are final when a step moves less than this in all
+STEPS_STORED = 6  # steps between two looks at the change
+# Second-level names under which strangers register hosts, as in co.uk.
+SHARED_NAMES = "ac co com edu go gob gov mil ne net nom or org"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,10 +48,12 @@ def _host(url: Column) -> Column:
 
 
 def _hosts_above(host: Column) -> Column:
-    """All hosts above one, down to two labels; a numeric address has none."""
+    """All hosts above one that belong to the same owner, down to two labels,
+    or three where the last two are like ``co.uk``. A numeric address has
+    none."""
     labels = F.split(host, r"\.")
     above = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 2, F.size(labels)), "."))
-    return F.when(~host.rlike(r"^[\d.]+(:\d*)?$"), F.filter(above, lambda h: h.rlike(r".\..")))
+    return F.when(~host.rlike(r"^[\d.]+(:\d*)?$"), F.filter(above, lambda h: h.rlike(r".\..") & ~h.rlike(rf"^({SHARED_NAMES.replace(' ', '|')})\.[a-z]{{2}}(:\d*)?$")))
 
 
 def _edges(pages: DataFrame) -> DataFrame:
@@ -63,7 +68,9 @@ def _edges(pages: DataFrame) -> DataFrame:
 
 
 def host_ranks(pages: DataFrame) -> DataFrame:
-    """(host, trust, distrust); each column sums to at most one."""
+    """(host, trust, distrust); each column sums to at most one. Steps go on
+    until the ranks stand still, so links of any length count; each one moves
+    a share of ``DAMPING`` less than the one before."""
     kinds = F.when(F.col("ruled") == "allow", "trust").when(F.col("ruled") == "block", "distrust")
     marks = pages.where("ruled IS NOT NULL AND host != ''").groupBy("host", kinds.alias("kind")).agg(F.count("*").alias("n"))
     totals = marks.groupBy("kind").agg(F.sum("n").alias("total"))
@@ -72,11 +79,15 @@ def host_ranks(pages: DataFrame) -> DataFrame:
     ways = edges.select(F.lit("trust").alias("kind"), "source", "target", "links").union(edges.select(F.lit("distrust"), "target", "source", "links"))
     out = ways.groupBy("kind", "source").agg(F.sum("links").alias("all"))
     ways = stored(ways.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("links") / F.col("all")).alias("share")), "host-shares")
-    ranks = seeds
-    for _ in range(STEPS):
-        moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        ranks = moved.union(seeds.withColumn("rank", F.col("rank") * (1 - DAMPING))).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+    ranks, change = seeds, 1.0
+    while change > TOLERANCE:
+        before = ranks
+        for _ in range(STEPS_STORED):
+            moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
+            ranks = moved.union(seeds.select("kind", "host", F.col("rank") * (1 - DAMPING))).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         ranks = stored(ranks, "host-ranks")
+        both = ranks.union(before.select("kind", "host", -F.col("rank"))).groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("change"))
+        change = both.agg(F.sum("change")).first()[0] or 0.0
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -64,6 +64,32 @@ def test_url_ranks_pass_hosts_without_pages(spark):
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
 
 
+def plain_ranks(links, seeds, steps=400):
+    """Personalised PageRank over {host: [linked hosts]} by its definition."""
+    rank = dict(seeds)
+    for _ in range(steps):
+        moved = {h: 0.15 * s for h, s in seeds.items()}
+        for host, targets in links.items():
+            for target in targets:
+                moved[target] = moved.get(target, 0) + 0.85 * rank.get(host, 0) / len(targets)
+        rank = moved
+    return rank
+
+
+def test_url_ranks_reach_along_chains_and_equal_a_plain_pagerank(spark):
+    # Twelve hosts, each linking to the next; only the last one is ruled.
+    hosts = [f"h{k}.net" for k in range(12)]
+    rows = [(k, f"http://{h}/", f'<a href="http://{n}/">' if n else None) for k, (h, n) in enumerate(zip(hosts, [*hosts[1:], None]))]
+    rows += [(20, "http://bad.co.uk/", ""), (21, "http://honest.co.uk/", ""), (22, "http://www.bad.co.uk/", "")]
+    rules = [Rule("h11.net", "/", "block"), Rule("bad.co.uk", "/", "block")]
+    found = {r.host: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
+    assert {h for h, r in found.items() if r.verdict == "allow"} == {"honest.co.uk"}
+    back = {n: [h] for h, n in zip(hosts, hosts[1:])} | {"bad.co.uk": ["www.bad.co.uk"], "www.bad.co.uk": ["bad.co.uk"]}
+    expected = plain_ranks(back, {"h11.net": 1 / 3, "bad.co.uk": 1 / 3, "www.bad.co.uk": 1 / 3})
+    for host, r in found.items():
+        assert abs((r.distrust or 0) - expected.get(host, 0)) < 1e-3
+
+
 def test_vector_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERIES", 3)
     monkeypatch.setattr(vector_search, "LONGEST", 20)
