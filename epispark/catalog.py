@@ -20,13 +20,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epispark.functions.text import pad_key, strip_ws
 from epispark.operators.joins import validate_denominator_keys
 from epispark.plans import DEFAULT_RUN_TS
 from epispark.plans import discharges as dis
 from epispark.plans import eligibility as elig
 from epispark.plans import epidemiology as epi
 from epispark.plans import profiles as prof
-from epispark.plans import conditions, county_panels, incremental, linkage, linkage_study, monitoring, publish, rates, release, retention, run, stays
+from epispark.plans import arrival_sketches, conditions, county_panels, incremental, linkage, linkage_study, monitoring, publish, rates, release, retention, run, stays
 from epispark.plans import registry as reg
 from epispark.session import location_for
 from epispark.sources.tables import load_inputs, read_table, stream_table, table_path
@@ -519,3 +520,13 @@ def smoothed_county_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """County incidence steadied against chance."""
     inputs = load_inputs(spark, data_dir)
     return county_panels.smoothed_county_rates(reg.clean_registry(inputs.registry_raw), inputs.population)
+
+
+def arrival_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and counties per arrival month, with how many came the month
+    before or in the other table, from sketches that are stored per day."""
+    folder, county = location_for(spark, "arrival_sketches", data_dir), pad_key("county_fips")
+    inputs = load_inputs(spark, data_dir)
+    arrival_sketches.take_in_arrivals(inputs.discharge_raw, dis.DATASET, {"patient": strip_ws("mrn"), "county": county}, folder)
+    arrival_sketches.take_in_arrivals(inputs.registry_raw, reg.DATASET, {"county": county}, folder)
+    return arrival_sketches.arrival_overlaps(arrival_sketches.stored_sketches(spark, folder))
