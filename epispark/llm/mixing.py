@@ -1,6 +1,6 @@
 """Mixing sources to target weights with a bounded number of repetitions.
 
-A source's weight is its share of all words raised to an exponent. One is the
+A source's weight is its share of the corpus's length raised to an exponent. One is the
 natural mix, zero gives every source the same weight. The exponent is found by
 bisection, so that the weights reach a target entropy or no source repeats
 more often than allowed. Each source then fills its budget with passes over
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epispark.llm.decontamination import UNSPACED
 from epispark.llm.storage import stored
 
 BLOCK_WORDS = 250_000
@@ -65,6 +66,7 @@ def mix_sources(
     budget_words: int | None = None,
     block_words: int = BLOCK_WORDS,
     seed: int = 0,
+    length: Column | None = None,
 ) -> DataFrame:
     """The mix as one row per use of a document: doc_id, source, words, pass
     (from 0), block and ``place`` from 0 to 1, by which to order the mix so
@@ -76,8 +78,13 @@ def mix_sources(
     source is a source of its own. Null, empty and blank texts count as one
     word, so they are placed like any other. Rows that repeat an id are
     documents of their own.
+
+    Lengths are counted in words, and in scripts without spaces in characters,
+    which both come close to a tokenizer's count. ``length`` takes their
+    place where the real number of tokens is known.
     """
-    words = F.greatest(F.lit(1), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")))
+    counted = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))
+    words = F.greatest(F.lit(1), F.coalesce(length, F.lit(1)) if length is not None else counted)
     sized = stored(docs.select("doc_id", "source", words.cast("long").alias("words"), F.monotonically_increasing_id().alias("row")), "mix-sizes")
     plan = _budgets(sized, target_entropy, most_passes, budget_words, block_words)
 
@@ -85,8 +92,7 @@ def mix_sources(
     draw = lambda *what: F.xxhash64(F.lit(seed), *what)
     passes = sized.join(F.broadcast(plan), same_source).select("doc_id", "source", "words", "row", "budget", "own", "blocks", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("pass"))
     dealt = passes.withColumn("block", F.pmod(draw("row", "pass"), "blocks"))
-    # Whole blocks are placed by their totals; only the block in which a
-    # budget ends is looked at document by document.
+    # Blocks are placed by their totals, and documents then within their block.
     key = ["source", "pass", "block"]
     blocks = stored(dealt.groupBy(*key).agg(F.sum("words").alias("size"), F.first("own").alias("own"), F.first("budget").alias("budget")), "mix-blocks")
     order = Window.partitionBy("source", "pass").orderBy(draw("pass", "block"), "block").rowsBetween(Window.unboundedPreceding, -1)

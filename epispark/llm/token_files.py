@@ -25,6 +25,7 @@ _WHITE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _WORDS_KEPT = 1_000_000  # encoded words a worker remembers, some 200 MB; only speed depends on it
 _IDLE_SECONDS = 3.0  # after which a worker forgets them, as it outlives the job
+SHARD_LIST = "token-shards"  # the stored table that names the shards
 _SHARDS = "path string, first_id long, n_docs long, n_tokens long"
 _encoders: dict[str, "Encoder"] = {}
 
@@ -115,7 +116,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, end_id: int, folder
         .sortWithinPartitions("doc_id", "text")
     )
     shards = ordered.mapInArrow(write, _SHARDS).withColumn("folder", F.lit(folder))
-    return stored(shards, "token-shards")
+    return stored(shards, SHARD_LIST)
 
 
 def read_token_shards(shards: DataFrame) -> DataFrame:

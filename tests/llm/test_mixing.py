@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from epispark.llm import mixing
 
@@ -51,3 +52,10 @@ def test_a_small_budget_takes_whole_documents_up_to_it(spark):
     assert 100 <= sum(r.words for r in rows) <= 100 + len(SIZES)
     assert rows and max(Counter(r.row for r in rows).values()) == 1
     assert mixing.mix_sources(corpus(spark).limit(0)).count() == 0
+
+
+def test_lengths_of_unspaced_scripts_and_given_lengths(spark):
+    docs = spark.createDataFrame([(1, "a", "中文" * 100), (2, "b", "two words"), (3, "b", None)], "doc_id long, source string, text string")
+    assert {r.doc_id: r.words for r in mixing.mix_sources(docs).collect()} == {1: 200, 2: 2, 3: 1}
+    known = mixing.mix_sources(docs.withColumn("tokens", F.col("doc_id") * 7), length=F.col("tokens"))
+    assert {r.doc_id: r.words for r in known.collect()} == {1: 7, 2: 14, 3: 21}
