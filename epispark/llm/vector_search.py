@@ -1,10 +1,12 @@
 """Exact top-k inner products over whole-number vectors.
 
 Components become floor(1024 x). Vectors are searched from the longest down.
-After a rotation that puts most of their spread into the first dimensions, a
-partial product plus the lengths of the two remainders (Cauchy-Schwarz) bounds
-each score from above; only pairs that can still enter a query's best k get
-their exact product.
+The longest ones give each query a first set of k best scores; vectors too
+short to reach any of these are never read. After a rotation that puts most of
+the spread into the first dimensions, a partial product plus the lengths of
+the two remainders (Cauchy-Schwarz) bounds each score from above. The sum is
+carried on in steps for the pairs that can still enter a query's best k, and
+only what is left after the last step gets its exact product.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from epispark.llm.storage import stored
 
 QUERIES = 4096  # held by each task at once; more take further passes
 LONGEST = 2048  # vectors that give each query its first bound
-LEADING = 16  # dimensions of the partial product
+STEPS = (8, 24)  # dimensions summed before each look at the bounds
+MOSTLY_OPEN = 0.1  # share of open pairs above which one product of all is cheaper
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -30,36 +33,67 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row the k highest scores, ties to the smaller id."""
-    order = np.lexsort((ids, -scores))[:, :k]
-    return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
-
-
 class QueryBlock:
-    """Queries with the best scores found so far."""
+    """Queries with the best scores found so far. ``products`` counts the
+    exact products that were worked out."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, k: int):
         self.ids, self.vectors, self.rotation, self.k = ids, vectors, rotation, k
-        self.start, self.rest = self._parts(vectors)
-        self.scores = np.full((len(ids), k), -np.inf)
-        self.found = np.full((len(ids), k), 2**63 - 1)
+        self.turned, self.lengths, self.rests = self._parts(vectors)
         self.floor = np.full(len(ids), -np.inf)
+        self.products = 0
+        self.clear()
 
-    def _parts(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def clear(self) -> None:
+        self.scores = np.full((len(self.ids), self.k), -np.inf)
+        self.found = np.full((len(self.ids), self.k), 2**63 - 1)
+
+    def _parts(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         turned = vectors @ self.rotation
-        return turned[:, :LEADING], np.linalg.norm(turned[:, LEADING:], axis=1)
+        return turned, np.linalg.norm(vectors, axis=1), [np.linalg.norm(turned[:, d:], axis=1) for d in STEPS]
+
+    def least_length(self) -> float:
+        """Vectors shorter than this cannot enter any query's best k."""
+        reach = self.floor / np.maximum(self.lengths, 1e-9)
+        return float(reach.min(initial=np.inf)) * (1 - 1e-9) - 1e-6
 
     def search(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        start, rest = self._parts(vectors)
-        bound = (self.start @ start.T + np.outer(self.rest, rest)) * (1 + 1e-9) + 1e-3 * (1 + np.outer(np.linalg.norm(self.vectors, axis=1), np.linalg.norm(vectors, axis=1)) * 1e-9)
-        open_ = (bound >= np.maximum(self.floor, self.scores[:, -1])[:, None]) & (self.ids[:, None] != ids)
-        rows, columns = np.flatnonzero(open_.any(1)), np.flatnonzero(open_.any(0))
-        if len(rows):
-            exact = np.where(open_[np.ix_(rows, columns)], self.vectors[rows] @ vectors[columns].T, -np.inf)
-            scores = np.hstack((self.scores[rows], exact))
-            names = np.hstack((self.found[rows], np.broadcast_to(ids[columns], exact.shape)))
-            self.scores[rows], self.found[rows] = _best(scores, names, self.k)
+        turned, lengths, rests = self._parts(vectors)
+        least = np.maximum(self.floor, self.scores[:, -1])
+        slack = 1e-3 + 1e-9 * self.lengths * lengths.max(initial=0)  # of rounding in the rotated sums
+        rows = np.flatnonzero(self.lengths * lengths.max(initial=0) + slack >= least)
+        if not len(rows):
+            return
+        least = (least - slack)[rows]
+        partial = self.turned[rows, : STEPS[0]] @ turned[:, : STEPS[0]].T
+        open_ = (partial + np.outer(self.rests[0][rows], rests[0]) >= least[:, None]) & (self.ids[rows, None] != ids)
+        if open_.mean() > MOSTLY_OPEN:
+            self.products += open_.size
+            exact = self.vectors[rows] @ vectors.T
+            open_ &= exact >= least[:, None]
+            row, column = np.nonzero(open_)
+            self._take(rows[row], ids[column], exact[row, column])
+            return
+        row, column = np.nonzero(open_)
+        sums = partial[row, column]
+        for step, (start, end) in enumerate(zip(STEPS, STEPS[1:]), 1):
+            sums = sums + np.einsum("ij,ij->i", self.turned[rows[row], start:end], turned[column, start:end])
+            still = sums + self.rests[step][rows[row]] * rests[step][column] >= least[row]
+            row, column, sums = row[still], column[still], sums[still]
+        self.products += len(row)
+        self._take(rows[row], ids[column], np.einsum("ij,ij->i", self.vectors[rows[row]], vectors[column]))
+
+    def _take(self, row: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge scores into the best k of their queries, ties to the smaller
+        id."""
+        touched = np.unique(row)
+        row = np.concatenate((np.repeat(touched, self.k), row))
+        ids = np.concatenate((self.found[touched].ravel(), ids))
+        scores = np.concatenate((self.scores[touched].ravel(), scores))
+        order = np.lexsort((ids, -scores, row))
+        first = np.searchsorted(row[order], touched)
+        best = order[first[:, None] + np.arange(self.k)]
+        self.scores[touched], self.found[touched] = scores[best], ids[best]
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -102,8 +136,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
             block = QueryBlock(mine["vec_id"].to_numpy(), _matrix(mine["x"], width), rotation, k)
             block.search(longest["vec_id"].to_numpy(), _matrix(longest["x"], width))
             block.floor = block.scores[:, -1].copy()
-            block.scores[:], block.found[:] = -np.inf, 2**63 - 1
-            one = _search(rows, block, width)
+            block.clear()
+            one = _search(rows.where(F.col("length") >= block.least_length()), block, width)
             found = one if found is None else found.union(one)
     if found is None:
         found = rows.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")

@@ -8,6 +8,7 @@ import math
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from epispark.llm import vector_search
@@ -105,3 +106,21 @@ def test_vector_search_equals_all_products(spark, monkeypatch):
         expected |= {(q, k): (i, -s) for k, (s, i) in enumerate(best, 1)}
     assert found == expected
     assert vector_search.top_inner_products(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_bounds_spare_most_products_where_vectors_differ():
+    # Lengths fall off and most of the spread lies in a few dimensions.
+    rng = np.random.default_rng(3)
+    vectors = np.floor(rng.normal(0, 1000, (6000, 48)) * 0.8 ** np.arange(48) / (1 + np.arange(6000)[:, None] / 300))
+    rotation = np.linalg.eigh(vectors.T @ vectors)[1][:, ::-1]
+    ids, queries = np.arange(6000), np.arange(0, 6000, 100)
+    block = vector_search.QueryBlock(queries, vectors[queries], rotation, 10)
+    for at in range(0, 6000, 500):
+        block.search(ids[at : at + 500], vectors[at : at + 500])
+    for q, scores, found in zip(queries, block.scores, block.found):
+        products = vectors @ vectors[q]
+        best = sorted((i for i in ids if i != q), key=lambda i: (-products[i], i))[:10]
+        assert found.tolist() == best and scores.tolist() == products[best].tolist()
+    assert block.products < 0.25 * len(queries) * len(ids)
+    block.floor = block.scores[:, -1]
+    assert np.linalg.norm(vectors[block.found.ravel()], axis=1).min() >= block.least_length() > 0
