@@ -19,6 +19,9 @@ from epispark.llm.decontamination import UNSPACED
 from epispark.llm.storage import stored
 
 BLOCK_WORDS = 250_000
+# Where all scripts without spaces lie. A text without such characters counts
+# the same by white space alone, which is several times faster.
+BEYOND = r"[\x{0E00}-\x{1FFF}\x{2E80}-\x{10FFFF}]"
 
 
 def weights_at(shares: dict[str, float], exponent: float) -> dict[str, float]:
@@ -83,7 +86,9 @@ def mix_sources(
     which both come close to a tokenizer's count. ``length`` takes their
     place where the real number of tokens is known.
     """
-    counted = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))
+    text = F.coalesce("text", F.lit(""))
+    each = F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))
+    counted = F.when(text.rlike(BEYOND), each).otherwise(F.regexp_count(text, F.lit(r"\S+")))
     words = F.greatest(F.lit(1), F.coalesce(length, F.lit(1)) if length is not None else counted)
     sized = stored(docs.select("doc_id", "source", words.cast("long").alias("words"), F.monotonically_increasing_id().alias("row")), "mix-sizes")
     plan = _budgets(sized, target_entropy, most_passes, budget_words, block_words)
