@@ -2,9 +2,10 @@
 
 Words, and word beginnings that stand for their inflected forms, count as
 terms when labelled toxic documents hold them far more often than others. The
-examples' terms lie in an inverted index cut into blocks that know their
-largest weight, so a search reads only blocks that can still reach the best
-examples found. These vote with their similarity.
+examples' terms lie in an inverted index: a list of examples and weights for
+each term, cut into blocks that know their largest weight. A search reads only
+blocks that can still reach the best examples found. These vote with their
+similarity.
 """
 
 from __future__ import annotations
@@ -36,6 +37,12 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:k] + "*" for k in BEGINNINGS if len(word) > k)]
 
 
+def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All whole numbers from each begin up to its end, one range after another."""
+    sizes = end - begin
+    return np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+
+
 class ToxicityModel:
     """Selected terms with their weights, and the examples' inverted index."""
 
@@ -46,6 +53,7 @@ class ToxicityModel:
         self.idf = np.ones(len(terms))
         self.ids = self.labels = np.empty(0)
         self.rest = 0.0
+        self.postings_read = 0
 
     def counts(self, text: str) -> dict[int, int]:
         """How often a text holds each selected term."""
@@ -75,25 +83,45 @@ class ToxicityModel:
         held = sorted((x for x in held if len(x[2])), key=lambda x: (x[2][np.argmax(x[3])], x[0]))
         self.ids = np.array([x[0] for x in held], np.int64)
         self.labels = np.array([x[1] for x in held], float)
-        blocks = -(-len(held) // BLOCK)
-        self.weights = np.zeros((len(self.terms), blocks * BLOCK), np.float32)
-        for k, (_, _, places, weights) in enumerate(held):
-            self.weights[places, k] = weights
-        self.largest = self.weights.reshape(len(self.terms), blocks, BLOCK).max(2)
+        lengths = [len(x[2]) for x in held]
+        terms = np.concatenate([np.empty(0, np.int64), *(x[2] for x in held)])
+        order = np.argsort(terms, kind="stable")
+        self.example = np.repeat(np.arange(len(held)), lengths)[order]
+        self.weight = np.concatenate([np.empty(0), *(x[3] for x in held)])[order]
+        # A list's postings within one block of examples stand together.
+        part = terms[order] * (len(held) // BLOCK + 1) + self.example // BLOCK
+        self.begin = np.flatnonzero(np.diff(part, prepend=-1))
+        self.end = np.append(self.begin[1:], len(part))[: len(self.begin)]
+        self.block = self.example[self.begin] // BLOCK
+        self.largest = np.maximum.reduceat(self.weight, self.begin) if len(part) else self.weight
+        self.lists = np.searchsorted(terms[order][self.begin], np.arange(len(self.terms) + 1))
 
     def nearest(self, places: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The exact ``NEIGHBOURS`` best examples and their cosines."""
-        bound = weights @ self.largest[places]
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == NEIGHBOURS and bound[block] < cosines[-1]:
+        """The exact ``NEIGHBOURS`` best examples and their cosines. Blocks are
+        read by falling bound, twice as many each time, until none left can
+        reach the worst of the best."""
+        parts = _ranges(self.lists[places], self.lists[places + 1])
+        times = np.repeat(weights, self.lists[places + 1] - self.lists[places])
+        bound = np.bincount(self.block[parts], times * self.largest[parts])
+        order = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound)]
+        best, cosines, at, step = np.empty(0, np.int64), np.empty(0), 0, 1
+        while at < len(order):
+            worst = cosines[-1] - 1e-9 if len(best) == NEIGHBOURS else 0
+            chosen = np.zeros(len(bound), bool)
+            chosen[order[at : at + step]] = True
+            chosen &= bound >= worst
+            if not chosen.any():
                 break
-            span = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            best = np.concatenate((best, span))
-            cosines = np.concatenate((cosines, weights @ self.weights[places][:, span]))
-            order = np.lexsort((self.ids[best], -cosines))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best[cosines > 0], cosines[cosines > 0]
+            now = chosen[self.block[parts]]
+            begin, end = self.begin[parts[now]], self.end[parts[now]]
+            postings = _ranges(begin, end)
+            self.postings_read += len(postings)
+            sums = np.bincount(self.example[postings], np.repeat(times[now], end - begin) * self.weight[postings])
+            found = np.flatnonzero(sums)
+            best, cosines = np.concatenate((best, found)), np.concatenate((cosines, sums[found]))
+            first = np.lexsort((self.ids[best], -cosines))[:NEIGHBOURS]
+            best, cosines, at, step = best[first], cosines[first], at + step, step * 2
+        return best, cosines
 
     def judge(self, text: str) -> tuple[float, list[int], list[str]]:
         """Score, nearest toxic examples and the terms found."""

@@ -23,16 +23,28 @@ def test_toxic_documents_are_found_in_every_language(spark, sf01):
     assert set(recall) == {"de", "en", "es", "fr"} and min(recall.values()) > 0.6
 
 
-def test_search_by_blocks_equals_all_cosines():
+def test_search_by_blocks_equals_all_cosines_and_reads_less():
     rng = np.random.default_rng(0)
     terms = [f"t{chr(97 + a)}{chr(97 + b)}" for a in range(5) for b in range(8)]
     model = toxicity.ToxicityModel(terms)
-    model.index([(i, int(rng.integers(2)), " ".join(rng.choice(terms, rng.integers(0, 6)))) for i in range(900)])
-    for _ in range(50):
-        places, weights = model.vector(" ".join(rng.choice(terms, 4)))
-        _, cosines = model.nearest(places, weights)
-        every = np.sort(weights @ model.weights[places])[::-1][: toxicity.NEIGHBOURS]
-        assert np.allclose(cosines, every[every > 0])
+    # Half of the texts share a common term and dwell on one of their own.
+    texts = [" ".join(rng.choice(terms, rng.integers(0, 6))) for _ in range(1500)]
+    texts += [" ".join([terms[0]] + [rng.choice(terms)] * 4) for _ in range(1500)]
+    model.index([(i, int(rng.integers(2)), t) for i, t in enumerate(texts)])
+    every = np.zeros((len(terms), len(texts)))
+    for i, text in enumerate(texts):
+        places, weights = model.vector(text)
+        every[places, i] = weights
+    full = 0
+    for k in range(100):
+        asked = rng.choice(terms, 4) if k % 2 else [terms[0]] + [rng.choice(terms)] * 4
+        places, weights = model.vector(" ".join(asked))
+        best, cosines = model.nearest(places, weights)
+        expected = weights @ every[places]
+        assert np.allclose(cosines, np.sort(expected)[::-1][: toxicity.NEIGHBOURS])
+        assert np.allclose(cosines, expected[model.ids[best]])
+        full += np.count_nonzero(every[places])
+    assert 0 < model.postings_read < 0.6 * full
 
 
 def test_odd_rows_get_a_score(spark):
