@@ -2,11 +2,10 @@
 
 Texts are compared as hashes of five consecutive words, lower-cased and
 without punctuation. A window of a document is as long as the benchmark item
-it is held against. Windows and items get a 64-bit SimHash; cut into one more
-block than the allowed distance, two fingerprints within that distance agree
-in at least one whole block, so a join on blocks finds all of them. Their
-similarity is then computed exactly from the shingles. Items of fewer than
-five words are looked up whole, word for word.
+it is held against and shares a shingle with it in the same place. Both get a
+64-bit SimHash; pairs whose fingerprints differ in too many bits are dropped,
+and the similarity of the others is computed exactly from the shingles. Items
+of fewer than five words are looked up whole, word for word.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from epispark.llm.storage import stored
 
 WORDS = 5
-RADIUS = 23
+RADIUS = 28  # at a similarity of 0.6 some 15 of 64 bits differ, more than 28 in one of 20,000 pairs
 SIMILARITY = 0.6
 UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 BROADCAST_SHINGLES = 2_000_000  # of benchmark shingles held by each executor at once
@@ -68,12 +67,6 @@ def simhash(shingles: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.expr("0L"), lambda found, b: found.bitwiseOR(bit(b)))
 
 
-def _blocks(fingerprint: Column, radius: int) -> Column:
-    edges = [64 * k // (radius + 1) for k in range(radius + 2)]
-    parts = [F.struct(F.lit(k).alias("k"), F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits")) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
-    return F.explode(F.array(*parts)).alias("block")
-
-
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Shared occurrences of shingles over all occurrences (Jaccard with
     counts as weights)."""
@@ -87,19 +80,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     benchmark item it holds a passage of; the best window counts.
 
     The windows are those that hold a shingle of an item in its place, one
-    for each run of shared shingles. Windows that share no shingle with an
-    item have similarity 0, so they get no fingerprint.
+    for each run of shared shingles, and are compared with that item only.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text. Null and
     empty texts hold nothing. Items of fewer than five words count only word
     for word, with similarity 1, and are found in ordinary prose as well.
     Repeated rows report once.
     """
-    items = stored(_with_shingles(benchmark.select("item_id", "text"), "item_id").distinct(), "benchmark-items").where(F.size("shingles") > 0)
-    places = items.select("shingles", F.posexplode("shingles").alias("offset", "shingle")).select(
-        "shingle", "offset", F.size("shingles").alias("length"), F.get("shingles", F.col("offset") - 1).alias("previous")
-    ).distinct()
+    whole = _with_shingles(benchmark.select("item_id", "text"), "item_id").where(F.size("shingles") > 0).distinct()
+    items = stored(whole.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    places = items.select("item", "shingles", F.posexplode("shingles").alias("offset", "shingle")).select(
+        "shingle", "offset", F.size("shingles").alias("length"), F.get("shingles", F.col("offset") - 1).alias("previous"), "item"
+    )
     groups = 1 + places.count() // BROADCAST_SHINGLES
+    places = places.groupBy("shingle", "offset", "length", "previous").agg(F.collect_set("item").alias("items"))
     texts = _with_shingles(docs, "doc_id")
     # The outer form keeps Spark from adding a filter on the array's size, which
     # would split every text again for each of its words.
@@ -109,18 +103,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     found = [
         exploded.join(F.broadcast(places.where(F.pmod("shingle", F.lit(groups)) == g)), "shingle")
         .where(starts_run)
-        .select("doc_id", start.alias("first_word"), F.slice("shingles", start + 1, F.col("length")).alias("window"), "length")
+        .select("doc_id", start.alias("first_word"), F.slice("shingles", start + 1, F.col("length")).alias("window"), "items")
         for g in range(groups)
     ]
-    windows = stored(reduce(DataFrame.union, found).distinct(), "windows")
-    ours = windows.select("*", simhash(F.col("window")).alias("ours")).select("*", _blocks(F.col("ours"), radius))
-    theirs = items.select("item_id", "shingles", F.size("shingles").alias("length"), simhash(F.col("shingles")).alias("theirs"))
-    near = (
-        ours.join(theirs.select("*", _blocks(F.col("theirs"), radius)), ["length", "block"])
-        .where(F.bit_count(F.col("ours").bitwiseXOR(F.col("theirs"))) <= radius)
-        .select("doc_id", "first_word", "window", "item_id", "shingles")
-        .distinct()
-    )
+    one_each = reduce(DataFrame.union, found).groupBy("doc_id", "first_word", "window")
+    windows = stored(one_each.agg(F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")), "windows")
+    ours = windows.select("*", simhash(F.col("window")).alias("ours")).select("doc_id", "first_word", "window", "ours", F.explode("items").alias("item"))
+    theirs = items.select("item", "item_id", "shingles", simhash(F.col("shingles")).alias("theirs"))
+    near = ours.join(theirs, "item").where(F.bit_count(F.col("ours").bitwiseXOR(F.col("theirs"))) <= radius)
     best = (
         near.withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("window")))
         .where(F.col("similarity") >= similarity)
