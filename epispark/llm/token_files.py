@@ -26,7 +26,7 @@ _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _WORDS_KEPT = 1_000_000  # encoded words a worker remembers, some 200 MB; only speed depends on it
 _IDLE_SECONDS = 3.0  # after which a worker forgets them, as it outlives the job
 SHARD_LIST = "token-shards"  # the stored table that names the shards
-_SHARDS = "path string, first_id long, n_docs long, n_tokens long"
+_SHARDS = "path string, place string, first_id long, n_docs long, n_tokens long"
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -76,53 +76,60 @@ def encoder(tokenizer_file: str) -> Encoder:
     return _encoders[tokenizer_file]
 
 
-def write_token_shards(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
+def write_token_shards(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None, as_stored: bool = False) -> DataFrame:
     """Encode every whole text and write seekable shards in ascending doc_id.
 
     ``docs`` needs doc_id and text. A null text is an empty one and still gets
     its ``end_id``; a null doc_id sorts first; rows that repeat an id are
-    stored once each. Returns the stored list of shards (path, first_id,
-    n_docs, n_tokens). A task that runs twice writes two files, of which only
-    the listed one counts.
+    stored once each. With ``as_stored``, documents keep the order in which
+    they stand in the files that ``docs`` was read from, without a shuffle.
+
+    Returns the stored list of shards (path, place, first_id, n_docs,
+    n_tokens). A task that runs twice writes its files twice, of which only
+    the listed ones count.
     """
     folder = folder or work_location(docs.sparkSession, "tokens", fresh=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, writer, first, tokens = encoder(tokenizer_file), None, None, 0
+        encode = encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         store, root = fs.FileSystem.from_uri(folder)
-        path = f"{root}/{uuid.uuid4().hex}.tokens.zst"
+        writer, shard = None, {}
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            if writer is not None:
+                writer.close()
+                out.close()
+                yield pa.RecordBatch.from_pylist([shard | {"n_docs": len(writer.ids)}], schema=listed)
+
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            ids, texts, places = (c.to_pylist() for c in batch.columns)
             for at in range(0, len(ids), 500):
-                for doc_id, content in zip(ids[at : at + 500], encode([t or "" for t in texts[at : at + 500]])):
-                    if writer is None:
+                part = slice(at, at + 500)
+                for doc_id, place, content in zip(ids[part], places[part], encode([t or "" for t in texts[part]])):
+                    if writer is None or place != shard["place"]:
+                        yield from finished()
                         store.create_dir(root, recursive=True)
-                        out, first = store.open_output_stream(path, compression=None), doc_id
-                        writer = ShardWriter(out)
+                        path = f"{root}/{uuid.uuid4().hex}.tokens.zst"
+                        out = store.open_output_stream(path, compression=None)
+                        writer, shard = ShardWriter(out), {"path": path, "place": place, "first_id": doc_id, "n_tokens": 0}
                     writer.add(doc_id, content + end)
-                    tokens += len(content) // 4 + 1
-        if writer is not None:
-            writer.close()
-            out.close()
-            yield pa.RecordBatch.from_pylist(
-                [{"path": path, "first_id": first, "n_docs": len(writer.ids), "n_tokens": tokens}],
-                schema=pa.schema([("path", pa.string()), ("first_id", pa.int64()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]),
-            )
-
-    ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
-    shards = ordered.mapInArrow(write, _SHARDS).withColumn("folder", F.lit(folder))
-    return stored(shards, SHARD_LIST)
+                    shard["n_tokens"] += len(content) // 4 + 1
+        yield from finished()
+
+    listed = pa.schema([("path", pa.string()), ("place", pa.string()), ("first_id", pa.int64()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())])
+    # Files are named in the order of their parts; a large one is read in blocks.
+    place = F.concat(F.input_file_name(), F.lpad(F.input_file_block_start().cast("string"), 20, "0")) if as_stored else F.lit("")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), place.alias("place"))
+    if not as_stored:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    return stored(rows.mapInArrow(write, _SHARDS).withColumn("folder", F.lit(folder)), SHARD_LIST)
 
 
 def read_token_shards(shards: DataFrame) -> DataFrame:
     """One row per stored document, read back from its shard: doc_id, start
     (ids of all documents before it), n_tokens and the crc32 of its ids."""
-    before = Window.orderBy("first_id", "path").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("place", "first_id", "path").rowsBetween(Window.unboundedPreceding, -1)
     placed = shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 

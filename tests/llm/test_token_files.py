@@ -65,3 +65,12 @@ def test_round_trip_through_spark(spark, tokenizer_file):
         start += len(ids)
     assert len(found) == len(rows)
     assert read_token_shards(write_token_shards(docs.limit(0), tokenizer_file, 2)).count() == 0
+
+
+def test_stored_order_is_kept(spark, tokenizer_file, tmp_path):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "xxhash64(id) AS place")
+    docs.repartitionByRange(5, "place").sortWithinPartitions("place").drop("place").write.parquet(f"{tmp_path}/sorted")
+    shards = write_token_shards(spark.read.parquet(f"{tmp_path}/sorted"), tokenizer_file, 2, as_stored=True)
+    index = read_token_shards(shards).orderBy("start").collect()
+    assert [r.doc_id for r in index] == [r.doc_id for r in docs.orderBy("place").collect()]
+    assert all(a.start + a.n_tokens == b.start for a, b in zip(index, index[1:]))
