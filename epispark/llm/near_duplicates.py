@@ -109,7 +109,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         shared = np.bincount(posting[at], minlength=n)
         found = np.flatnonzero((shared >= max(1, need - skip)) & (label != label[q]))
         if len(found) and skip:
-            probe = long[:, None] * n + found
+            probe = long[:, None].astype(np.int64) * n + found
             place = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
             shared[found] += (keys[place] == probe).sum(0)
         common = shared[found]

@@ -84,3 +84,13 @@ def test_search_keeps_every_link_of_a_large_family():
             common = len(np.intersect1d(x, y))
             if 100 * common >= 85 * (len(x) + len(y) - common):
                 assert label[a] == label[b]
+
+
+def test_search_keeps_links_among_many_other_texts():
+    """Places in the inverted lists exceed 32 bits here."""
+    rng = np.random.default_rng(4)
+    others = np.sort(rng.integers(0, 2**62, (3000, 250)).astype(np.uint64), axis=1)
+    last = np.uint64(2**63) + np.arange(105, dtype=np.uint64)
+    label = near.linked([*others, last[:100], last[5:]], 85)
+    assert label[3000] == label[3001]
+    assert len(set(label)) == 3001
