@@ -119,7 +119,9 @@ def _best_stays(cases: DataFrame, std_discharges: DataFrame, before: int, after:
         .select("*", F.explode(F.sequence(bucket(day - before), bucket(day + after))).alias("bucket"))
     )
     stays = _stay_days(std_discharges).withColumn("bucket", bucket(F.unix_date("admit_date")))
-    pairs = case_days.join(stays, [*AGREE, "bucket"]).withColumn("days_apart", F.unix_date("admit_date") - day)
+    # Both sides grow with the input. The days of a case are listed after its last
+    # shuffle, which hides their number from the choice of a join.
+    pairs = case_days.join(stays.hint("merge"), [*AGREE, "bucket"]).withColumn("days_apart", F.unix_date("admit_date") - day)
     pairs = pairs.where(F.col("days_apart").between(-before, after)).withColumn(
         "n_rivals", F.sum("n_cases").over(Window.partitionBy(*AGREE, "admit_date", "shift"))
     )
@@ -156,7 +158,7 @@ def case_discharge_linkage(
     )
     scored = best.where(real).join(F.broadcast(patterns), ["dx_position", "close"], "left")
     confidence = F.when(F.col("alone"), F.col("confidence")).otherwise(0.0)
-    return cases.join(scored, [*AGREE, "report_date"]).select(
+    return cases.join(scored.hint("merge"), [*AGREE, "report_date"]).select(
         "case_id",
         "record_seq",
         "county_fips",

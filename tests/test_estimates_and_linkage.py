@@ -179,3 +179,13 @@ def test_case_linkage_rates_on_hand_built_cases(spark):
         3, 2, 2, 1, 1
     )
     assert row.linked_hospitalized_pct == 50.0
+
+
+def test_linkage_sends_only_its_patterns_to_every_executor(spark, sf001):
+    """Cases and stays grow with the input, so no join may broadcast them."""
+    for job in (catalog.case_discharge_linkage,):
+        links = job(spark, sf001)
+        links.collect()
+        plan = links._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)
+        assert {re.sub(r"#\d+L?", "", k) for k in keys} == {"dx_position, close"}
