@@ -190,7 +190,7 @@ def case_linkage_rates(clean_registry: DataFrame, links: DataFrame) -> DataFrame
         "case_id", "county_fips", F.col("report_year").alias("year"), "condition_name", "hospitalized_bin"
     ).dropDuplicates(["case_id"])
     linked = links.where(F.col("is_link") == 1).select("case_id", F.lit(True).alias("_linked"))
-    joined = cases.join(linked, "case_id", "left")
+    joined = cases.join(linked.hint("merge"), "case_id", "left")
     is_linked = F.coalesce(F.col("_linked"), F.lit(False))
     hospitalized = F.coalesce(F.col("hospitalized_bin") == 1, F.lit(False))
     counts = group_present_keys(

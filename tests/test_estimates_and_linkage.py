@@ -183,7 +183,7 @@ def test_case_linkage_rates_on_hand_built_cases(spark):
 
 def test_linkage_sends_only_its_patterns_to_every_executor(spark, sf001):
     """Cases and stays grow with the input, so no join may broadcast them."""
-    for job in (catalog.case_discharge_linkage,):
+    for job in (catalog.case_discharge_linkage, catalog.case_linkage_rates):
         links = job(spark, sf001)
         links.collect()
         plan = links._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
