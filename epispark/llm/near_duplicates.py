@@ -4,16 +4,19 @@ Two texts are linked when their shingle sets overlap by a given percentage of
 their union. The result is exact and never lists all pairs of a group:
 
 1. texts with equal sets become one class;
-2. a class can only link to one that shares a shingle among its rarest few
-   (the rest of the set is too small for the needed overlap), so classes that
-   share one form clusters, and no link leaves a cluster;
+2. the shingles of a set are dealt to more parts than may differ between linked
+   sets, so these agree in a whole part. Classes that do, and whose sketches
+   allow a link, form clusters, and no link leaves a cluster. Unrelated texts do
+   not pass both, so clusters do not grow together in a large corpus;
 3. each cluster is searched for T-occurrences: short inverted lists are
    merged, long ones only probed for what the short ones leave (DivideSkip).
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,61 +28,125 @@ from epispark.llm.components import components
 from epispark.llm.shingles import mix, shingle_sets
 from epispark.llm.storage import stored
 
-COUNTED = 4  # one shingle in so many is counted over the corpus
+PAIRED = 64  # sets with equal signatures up to which each is compared with each
+SKETCH = 2048  # bits
 CELL = 2_000_000  # shingles searched together in one group
 PROBE_COST = 1.0  # of one step of a binary search, against one merge step
 
 
-def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, the shingles
-    that may be among its rarest (``head``) and how many of these to take.
+def _fingerprint(s: np.ndarray) -> np.uint64:
+    return np.sum(mix(s), dtype=np.uint64)
 
-    A linked text holds at least one of the ``n - ceil(percent * n) + 1`` first
-    shingles of a set, in any order that is the same for all sets. Here every
-    ``COUNTED``-th shingle comes first, the rarest of them ahead, and then the
-    others by hash. So only the counted ones, and as many others as a short
-    text lacks, ever leave their document.
-    """
+
+def _profiles(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: set size, a 128-bit fingerprint and a sketch of the set.
+    A bit of the sketch is 1 if an odd number of shingles falls on it, so two
+    sketches differ in no more bits than their sets in shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, first, second, sketch = [], [], [], []
+            for s in shingle_sets(batch.column(1).to_pylist(), size):
+                sizes.append(len(s))
+                first.append(_fingerprint(s))
+                second.append(np.bitwise_xor.reduce(mix(s + np.uint64(1))) if len(s) else 0)
+                bits = np.bincount((mix(s + np.uint64(3)) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+                sketch.append(np.packbits(bits.astype(np.uint8)).tobytes())
+            prints = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *prints, pa.array(sketch, pa.binary())], names=["doc_id", "n", "p1", "p2", "sketch"])
+
+    return docs.mapInArrow(run, "doc_id long, n long, p1 long, p2 long, sketch binary")
+
+
+def size_classes(percent: int) -> tuple[list[int], list[int]]:
+    """First set size of each class, and how many shingles at most differ
+    between linked sets of a class, or of it and the next. Sets of classes
+    further apart cannot link."""
+    starts = [1]
+    while starts[-1] < 2**40:
+        starts.append(100 * starts[-1] // percent + 1)
+    differ = [(100 - percent) * (b + c - 2) // (100 + percent) for b, c in zip(starts[1:], starts[2:])]
+    return starts, differ
+
+
+def signatures(s: np.ndarray, percent: int, starts: list[int], differ: list[int]) -> np.ndarray:
+    """Hashes of which any two linked sets share one.
+
+    All shingles are dealt to parts by their hash. With more parts than
+    shingles that differ, linked sets agree in some part, and in one that is
+    not empty if either set has few enough empty parts. Sets with more of them
+    add their first shingles, of which two linked sets share one as well.
+    """
+    own = bisect_right(starts, len(s)) - 1
+    spread, value, found, sparse = mix(s + np.uint64(2)), mix(s), [], False
+    for k in range(max(0, own - 1), own + 1):
+        parts = differ[k] + 3 + differ[k] // 10
+        total = np.zeros(parts, np.uint64)
+        np.add.at(total, (spread % np.uint64(parts)).astype(np.int64), value)
+        filled = total[total != 0]
+        sparse |= parts - len(filled) >= parts - differ[k]
+        found.append(mix(filled + np.uint64(parts)))
+    if sparse:
+        found.append(s[: len(s) + 1 + (-percent * len(s) // 100)])
+    return np.concatenate(found)
+
+
+def _pairs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of (signature, set) columns in order: all pairs within short lists of
+    equal signatures, and the neighbours in long ones."""
+    ends = np.flatnonzero(np.append(rows[0, 1:] != rows[0, :-1], True)) + 1
+    lengths = np.diff(ends, prepend=0)
+    length = np.repeat(lengths, lengths)
+    near = []
+    for step in range(1, min(PAIRED, int(length.max(initial=1)))):
+        same = (rows[0, step:] == rows[0, :-step]) & (length[step:] <= PAIRED)
+        near.append(np.stack((rows[1, :-step][same], rows[1, step:][same])))
+    same = (rows[0, 1:] == rows[0, :-1]) & (length[1:] > PAIRED)
+    row = np.stack((rows[1, :-1][same], rows[1, 1:][same]))
+    return np.unique(np.concatenate([row[:, :0], *near], axis=1), axis=1), np.unique(row, axis=1)
+
+
+def _candidates(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges (a, b) between set fingerprints that keep every two linked sets
+    connected: pairs with equal signatures whose sizes and sketches allow a
+    link. Long lists of equal signatures are families and connected whole."""
+    starts, differ = size_classes(percent)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part, sizes, first, second, take, head = batch.slice(at, 500), [], [], [], [], []
-                for s in shingle_sets(part.column(1).to_pylist(), size):
-                    counted = s % np.uint64(COUNTED) == 0
-                    needed = len(s) + 1 + (-percent * len(s) // 100) if len(s) else 0
-                    lacking = max(0, needed - int(counted.sum()))
-                    sizes.append(len(s))
-                    first.append(np.sum(mix(s), dtype=np.uint64))
-                    second.append(np.bitwise_xor.reduce(mix(s + np.uint64(1))) if len(s) else 0)
-                    take.append(needed)
-                    head.append(np.concatenate((s[counted], s[~counted][:lacking])))
-                ends = pa.array(np.cumsum([0, *map(len, head)]), pa.int32())
-                heads = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(head).view(np.int64)))
-                prints = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)]
-                counts = [pa.array(x, pa.int64()) for x in (sizes, take)]
-                yield pa.RecordBatch.from_arrays([part.column(0), counts[0], *prints, counts[1], heads], names=["doc_id", "n", "p1", "p2", "take", "head"])
-
-    return docs.mapInArrow(run, "doc_id long, n long, p1 long, p2 long, take long, head array<long>")
-
-
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Edges (a, b) that keep every two linkable classes connected."""
-    postings = classes.select("class_id", (F.size("head") - F.col("take")).alias("spare"), F.explode("head").alias("shingle"))
-    common = stored(postings.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1"), "common-shingles")
-    # Shingles that no other class holds come first; a class with enough of
-    # them to fill its share has no partner and takes no further part.
-    mine = Window.partitionBy("class_id")
-    rarest = mine.orderBy("held", "shingle")
-    kept = (
-        postings.join(common, "shingle")
-        .withColumn("place", F.row_number().over(rarest))
-        .withColumn("common", F.count("*").over(mine))
-        .where("place <= common - spare")
-    )
-    kept = stored(kept.select("class_id", "shingle"), "rarest")
-    leaders = stored(kept.groupBy("shingle").agg(F.min("class_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("shingle", "a"), "leaders")
-    return kept.join(leaders, "shingle").select("a", F.col("class_id").alias("b"))
+                sets = {_fingerprint(s): s for s in shingle_sets(batch.column(0).slice(at, 500).to_pylist(), size) if len(s)}
+                if sets:
+                    signed = [signatures(s, percent, starts, differ) for s in sets.values()]
+                    owner = np.repeat(np.array(list(sets), np.uint64), [len(x) for x in signed])
+                    yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (np.concatenate(signed), owner)], names=["signature", "p1"])
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.empty((2, 0), np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                rows = np.concatenate((rows, [c.to_numpy() for c in batch.columns]), axis=1)
+                rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))[: rows.shape[1]]]
+            # The last list may go on in the next batch.
+            done = rows.shape[1] if batch is None or not rows.shape[1] else int(np.argmax(rows[0] == rows[0, -1]))
+            for edges, sure in zip(_pairs(rows[:, :done]), (False, True)):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, edges), pa.array(np.full(edges.shape[1], sure))], names=["a", "b", "sure"])
+            rows = rows[:, done:]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, n, m = (batch.column(k).to_numpy() for k in range(4))
+            one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(-1, SKETCH // 64) for k in (4, 5))
+            differ = np.bitwise_count(one ^ two).sum(1, dtype=np.int64)
+            fit = ((100 + percent) * differ <= (100 - percent) * (n + m)) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+            yield pa.RecordBatch.from_arrays([pa.array(a[fit]), pa.array(b[fit])], names=["a", "b"])
+
+    signed = docs.select("text").mapInArrow(sign, "signature long, p1 long")
+    paired = signed.repartition("signature").sortWithinPartitions("signature", "p1").mapInArrow(pair, "a long, b long, sure boolean")
+    edges = stored(paired.distinct(), "pairs")
+    sketches = classes.select("p1", "n", "sketch")
+    open_pairs = edges.where("NOT sure").join(sketches.toDF("a", "n", "one"), "a").join(sketches.toDF("b", "m", "two"), "b")
+    return open_pairs.select("a", "b", "n", "m", "one", "two").mapInArrow(check, "a long, b long").union(edges.where("sure").select("a", "b"))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -147,15 +214,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     text has one. Shingles are compared by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profiles = stored(_profiles(docs, size, percent), "profiles")
+    profiles = stored(_profiles(docs, size), "profiles")
     same_set = ["n", "p1", "p2"]
-    classes = stored(
-        profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(F.min_by(F.struct("take", "head"), "doc_id").alias("rarest"), F.min("doc_id").alias("class_id")).select(*same_set, "class_id", "rarest.*"),
-        "classes",
-    )
-    clusters = components(_candidates(classes))
-    sizes = classes.groupBy(F.col("class_id").alias("node")).agg(F.max("n").alias("n"))
-    cells = _cells(stored(clusters.join(sizes, "node").select(F.col("node").alias("doc_id"), "component", "n"), "members"))
+    usable = "n > 0 AND doc_id IS NOT NULL"
+    classes = stored(profiles.where(usable).groupBy(*same_set).agg(F.min("doc_id").alias("class_id"), F.min("sketch").alias("sketch")), "classes")
+    clusters = components(_candidates(docs.where("doc_id IS NOT NULL"), classes, size, percent))
+    members = clusters.join(classes.select(F.col("p1").alias("node"), "class_id", "n"), "node").groupBy(F.col("class_id").alias("doc_id"), "component").agg(F.max("n").alias("n"))
+    cells = _cells(stored(members, "members"))
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         # An id with a text in the cluster can have further rows without words.

@@ -94,3 +94,15 @@ def test_search_keeps_links_among_many_other_texts():
     label = near.linked([*others, last[:100], last[5:]], 85)
     assert label[3000] == label[3001]
     assert len(set(label)) == 3001
+
+
+def test_texts_that_share_only_common_phrases_form_no_cluster(spark, monkeypatch):
+    """Every text has a phrase in common with others, but none is a copy."""
+    rng, seen = random.Random(5), []
+    phrases = [" ".join(f"p{k}w{i}" for i in range(8)) for k in range(40)]
+    rows = [(i, " ".join([f"t{i}n{j}" for j in range(60)] + rng.sample(phrases, 3))) for i in range(400)]
+    rows += [(1000, rows[7][1] + " end"), (1001, rows[7][1] + " other end")]
+    monkeypatch.setattr(near, "_cells", lambda members, deal=near._cells: seen.extend(members.collect()) or deal(members))
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id != component_id").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1000, 7), (1001, 7)]
+    assert sorted(r.doc_id for r in seen) == [7, 1000, 1001]
