@@ -23,7 +23,7 @@ from epispark.session import work_location
 # that follows it, so words with the white space before them encode alone.
 _WHITE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_WORDS_KEPT = 1_000_000  # encoded words a worker remembers, some 200 MB; only speed depends on it
+_WORDS_KEPT = 400_000  # encoded words a worker remembers, some 80 MB; only speed depends on it
 _IDLE_SECONDS = 3.0  # after which a worker forgets them, as it outlives the job
 SHARD_LIST = "token-shards"  # the stored table that names the shards
 _SHARDS = "path string, place string, first_id long, n_docs long, n_tokens long"
@@ -60,10 +60,10 @@ class Encoder:
         known = self.known  # the timer may put an empty one in its place
         whole = [any(s in t for s in self.special) for t in texts]
         parts = [[t] if w else _CHUNK.findall(t) for t, w in zip(texts, whole)]
-        new = [x for x in set().union(*parts) if x not in known]
-        if len(known) + len(new) > _WORDS_KEPT:
-            known = self.known = {}
-            new = list(set().union(*parts))
+        words = set().union(*parts)
+        new = [x for x in words if x not in known]
+        if len(known) + len(new) > _WORDS_KEPT:  # words in use now are likely to come again
+            known = self.known = {x: known[x] for x in words if x in known}
         known.update(zip(new, self._encode(new)))
         self._start_timer()
         for chunks in parts:
