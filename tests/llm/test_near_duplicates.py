@@ -106,3 +106,12 @@ def test_texts_that_share_only_common_phrases_form_no_cluster(spark, monkeypatch
     found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id != component_id").collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1000, 7), (1001, 7)]
     assert sorted(r.doc_id for r in seen) == [7, 1000, 1001]
+
+
+def test_search_joins_every_family_of_a_large_group():
+    rng = np.random.default_rng(6)
+    bases = rng.integers(0, 2**63, (800, 600)).astype(np.uint64)
+    copies = [np.unique(np.concatenate((base[rng.random(600) > 0.02], rng.integers(0, 2**63, 10).astype(np.uint64)))) for base in bases for _ in range(8)]
+    label = near.linked(copies, 85).reshape(800, 8)
+    assert (label == label[:, :1]).all()
+    assert len(set(label[:, 0])) == 800
