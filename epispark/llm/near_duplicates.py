@@ -91,25 +91,40 @@ def signatures(s: np.ndarray, percent: int, starts: list[int], differ: list[int]
     return np.concatenate(found)
 
 
-def _pairs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of (signature, set) columns in order: all pairs within short lists of
-    equal signatures, and the neighbours in long ones."""
-    ends = np.flatnonzero(np.append(rows[0, 1:] != rows[0, :-1], True)) + 1
+def _lists(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of (signature, set) columns in order: the lists of sets with equal
+    signatures. Short ones as (list, set), where equal lists have one number;
+    of long ones the neighbours."""
+    ends = np.flatnonzero(np.append(rows[0, 1:] != rows[0, :-1], True)[: rows.shape[1]]) + 1
     lengths = np.diff(ends, prepend=0)
     length = np.repeat(lengths, lengths)
-    near = []
-    for step in range(1, min(PAIRED, int(length.max(initial=1)))):
-        same = (rows[0, step:] == rows[0, :-step]) & (length[step:] <= PAIRED)
-        near.append(np.stack((rows[1, :-step][same], rows[1, step:][same])))
+    sums = np.concatenate(([0], np.cumsum(mix(rows[1].view(np.uint64)), dtype=np.uint64))).astype(np.uint64)
+    number = np.repeat(sums[ends] - sums[ends - lengths], lengths).view(np.int64)
+    short = (length > 1) & (length <= PAIRED)
     same = (rows[0, 1:] == rows[0, :-1]) & (length[1:] > PAIRED)
     row = np.stack((rows[1, :-1][same], rows[1, 1:][same]))
-    return np.unique(np.concatenate([row[:, :0], *near], axis=1), axis=1), np.unique(row, axis=1)
+    return np.unique(np.stack((number[short], rows[1][short])), axis=1), np.unique(row, axis=1)
+
+
+def joined_pairs(n: np.ndarray, sketch: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Of the sets of one list: pairs whose sizes and sketches allow a link,
+    as few as keep all such sets connected."""
+    differ = np.bitwise_count(sketch[:, None] ^ sketch).sum(2, dtype=np.int64)
+    fit = (100 + percent) * differ <= (100 - percent) * (n[:, None] + n)
+    fit &= 100 * np.minimum(n[:, None], n) >= percent * np.maximum(n[:, None], n)
+    label, edges = list(range(len(n))), []
+    for a, b in np.argwhere(np.triu(fit, 1)).tolist():
+        if label[a] != label[b]:
+            label = [label[a] if x == label[b] else x for x in label]
+            edges.append((a, b))
+    return edges
 
 
 def _candidates(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (a, b) between set fingerprints that keep every two linked sets
-    connected: pairs with equal signatures whose sizes and sketches allow a
-    link. Long lists of equal signatures are families and connected whole."""
+    connected: sets with equal signatures whose sizes and sketches allow a
+    link. Long lists of equal signatures are families and connected whole.
+    There are fewer edges than signatures, however large a group is."""
     starts, differ = size_classes(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +136,7 @@ def _candidates(docs: DataFrame, classes: DataFrame, size: int, percent: int) ->
                     owner = np.repeat(np.array(list(sets), np.uint64), [len(x) for x in signed])
                     yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (np.concatenate(signed), owner)], names=["signature", "p1"])
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.empty((2, 0), np.int64)
         for batch in chain(batches, [None]):
             if batch is not None:
@@ -129,29 +144,39 @@ def _candidates(docs: DataFrame, classes: DataFrame, size: int, percent: int) ->
                 rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))[: rows.shape[1]]]
             # The last list may go on in the next batch.
             done = rows.shape[1] if batch is None or not rows.shape[1] else int(np.argmax(rows[0] == rows[0, -1]))
-            for edges, sure in zip(_pairs(rows[:, :done]), (False, True)):
-                yield pa.RecordBatch.from_arrays([*map(pa.array, edges), pa.array(np.full(edges.shape[1], sure))], names=["a", "b", "sure"])
+            for found, sure in zip(_lists(rows[:, :done]), (False, True)):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(np.full(found.shape[1], sure))], names=["a", "b", "sure"])
             rows = rows[:, done:]
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, n, m = (batch.column(k).to_numpy() for k in range(4))
-            one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(-1, SKETCH // 64) for k in (4, 5))
-            differ = np.bitwise_count(one ^ two).sum(1, dtype=np.int64)
-            fit = ((100 + percent) * differ <= (100 - percent) * (n + m)) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
-            yield pa.RecordBatch.from_arrays([pa.array(a[fit]), pa.array(b[fit])], names=["a", "b"])
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            # The last list may go on in the next batch.
+            held += [] if batch is None else [batch]
+            if not sum(x.num_rows for x in held):
+                continue
+            rows = pa.Table.from_batches(held)
+            number, p1, n = (rows.column(k).to_numpy() for k in range(3))
+            starts = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
+            done = len(number) if batch is None else int(starts[-1])
+            held = rows.slice(done).combine_chunks().to_batches()
+            sketch = np.frombuffer(b"".join(rows.column(3).slice(0, done).to_pylist()), np.uint64).reshape(-1, SKETCH // 64)
+            edges = [(p1[s + a], p1[s + b]) for s, e in zip(starts, np.append(starts[1:], len(number))) if e <= done for a, b in joined_pairs(n[s:e], sketch[s:e], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.array(edges, np.int64).reshape(-1, 2).T], names=["a", "b"])
 
     signed = docs.select("text").mapInArrow(sign, "signature long, p1 long")
-    paired = signed.repartition("signature").sortWithinPartitions("signature", "p1").mapInArrow(pair, "a long, b long, sure boolean")
-    edges = stored(paired.distinct(), "pairs")
-    sketches = classes.select("p1", "n", "sketch")
-    open_pairs = edges.where("NOT sure").join(sketches.toDF("a", "n", "one"), "a").join(sketches.toDF("b", "m", "two"), "b")
-    return open_pairs.select("a", "b", "n", "m", "one", "two").mapInArrow(check, "a long, b long").union(edges.where("sure").select("a", "b"))
+    gathered = signed.repartition("signature").sortWithinPartitions("signature", "p1").mapInArrow(gather, "a long, b long, sure boolean")
+    lists = stored(gathered.distinct(), "lists")
+    sketches = classes.select(F.col("p1").alias("b"), "n", "sketch")
+    short = lists.where("NOT sure").join(sketches, "b").select(F.col("a").alias("list"), "b", "n", "sketch")
+    checked = short.repartition("list").sortWithinPartitions("list", "b").mapInArrow(check, "a long, b long")
+    return checked.union(lists.where("sure").select("a", "b"))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The component of each distinct shingle set, as the position of one
-    member, by a T-occurrence search over inverted lists."""
+    member, by a T-occurrence search over inverted lists. A link is found from
+    either end, so the sets left at last, all of one component, need no search."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
     term = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
@@ -162,8 +187,14 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     length = np.bincount(term)
     begin = np.cumsum(length) - length
     terms = np.split(term, np.cumsum(sizes)[:-1])
-    label = np.arange(n)
-    for q in range(n):
+    label, left = np.arange(n), np.ones(n, bool)
+    while True:
+        largest = np.bincount(label[left], minlength=1).argmax()
+        others = left & (label != largest)
+        q = int(others.argmax())
+        if not others[q]:
+            return label
+        left[q] = False
         need = -(-percent * sizes[q] // 100)
         lists = terms[q][length[terms[q]] > 1]
         if len(lists) < need:
@@ -180,10 +211,9 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
             place = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
             shared[found] += (keys[place] == probe).sum(0)
         common = shared[found]
-        for other in found[100 * common >= percent * (sizes[q] + sizes[found] - common)]:
-            if label[other] != label[q]:
-                label[label == label[other]] = label[q]
-    return label
+        near = found[100 * common >= percent * (sizes[q] + sizes[found] - common)]
+        if len(near):
+            label[np.isin(label, label[near])] = label[q]
 
 
 def _cells(members: DataFrame) -> DataFrame:

@@ -115,3 +115,24 @@ def test_search_joins_every_family_of_a_large_group():
     label = near.linked(copies, 85).reshape(800, 8)
     assert (label == label[:, :1]).all()
     assert len(set(label[:, 0])) == 800
+
+
+def test_a_group_gives_no_more_candidates_than_it_has_texts_and_signatures(spark):
+    """Sixty copies with one word changed each make 1,770 pairs."""
+    words = [f"w{i}" for i in range(120)]
+    rows = [(k, " ".join([*words[:k], f"own{k}", *words[k + 1 :]])) for k in range(20, 80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = near._profiles(docs, 4).withColumnRenamed("doc_id", "class_id")
+    edges = near._candidates(docs, classes, 4, 85).distinct()
+    assert len({r.component for r in components(edges).collect()}) == 1
+    assert edges.count() < 600
+
+
+def test_members_of_a_joined_group_are_not_searched_again(monkeypatch):
+    rng, probed = np.random.default_rng(7), []
+    base = np.sort(rng.integers(0, 2**63, 200).astype(np.uint64))
+    copies = [np.sort(np.append(np.delete(base, k % 200), np.uint64(2**63 + k))) for k in range(1500)]
+    other = np.sort(np.append(base[20:], np.uint64(5)))  # linked with the copies as well
+    monkeypatch.setattr(near.np, "searchsorted", lambda *x, search=np.searchsorted: probed.append(1) or search(*x))
+    assert len(set(near.linked([*copies, other], 85))) == 1
+    assert len(probed) < 50
