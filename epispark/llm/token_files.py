@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-import re
+import string
 import threading
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,17 +20,33 @@ from epispark.llm.seekable import ShardReader, ShardWriter
 from epispark.llm.storage import stored
 from epispark.session import work_location
 
-# Unicode white space. A byte-level split never joins a word to white space
-# that follows it, so words with the white space before them encode alone.
-_WHITE = "\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _WORDS_KEPT = 400_000  # encoded words a worker remembers, some 80 MB; only speed depends on it
+_LONGEST_KEPT = 64  # characters of a word worth remembering
 _IDLE_SECONDS = 3.0  # after which a worker forgets them, as it outlives the job
 SHARD_LIST = "token-shards"  # the stored table that names the shards
 _SHARDS = "path string, place string, first_id long, n_docs long, n_tokens long"
+_KINDS = np.zeros(256, np.uint8)  # of bytes: white space, stops, letters, others
+for _kind, _bytes in enumerate((b"\t\n\v\f\r ", b".,;:!?", string.ascii_letters.encode()), 1):
+    _KINDS[list(_bytes)] = _kind
 _encoders: dict[str, "Encoder"] = {}
 
 
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 bytes where a word ends and another begins.
+
+    A byte-level split never joins a word to white space after it, nor a letter
+    to a full stop or comma after it, so the parts between encode alone. Only
+    ASCII counts, and only where the character before cannot be white space; a
+    place that is left out just makes a longer word.
+    """
+    kind = _KINDS[content]
+    white, stop, letter = (kind == k for k in (1, 2, 3))
+    at = np.flatnonzero((white[1:] & ~white[:-1]) | (stop[1:] & letter[:-1])) + 1
+    # The last two bytes of all white space outside ASCII.
+    last, second = content[at - 1], content[np.maximum(at - 2, 0)]
+    return at[(last < 0x80) | ~np.isin(second, (0xC2, 0x9A, 0x80, 0x81))]
+
+
 class Encoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once."""
 
@@ -39,11 +56,14 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token has a character for each byte
+        self.n_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self.timer: threading.Timer | None = None
+        self._forget()
 
     def _forget(self) -> None:
-        self.known = {}
+        self.known = {}, {}  # words met in several calls, and those met in one
 
     def _start_timer(self) -> None:
         if self.timer:
@@ -52,22 +72,75 @@ class Encoder:
         self.timer.daemon = True
         self.timer.start()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in done]
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        done = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in done]
+
+    def _encode_joined(self, words: list[str]) -> list[bytes]:
+        """The ids of words that start with a space and end without one. They
+        are encoded as one text, which takes half the time, and told apart by
+        the bytes that their tokens stand for."""
+        ids = self._encode_each(["".join(words)])[0]
+        reached = np.cumsum(self.n_bytes[np.frombuffer(ids, "<u4")])
+        ends = np.cumsum([len(x.encode()) for x in words])
+        last = np.searchsorted(reached, ends)
+        if last[-1] != len(reached) - 1 or (reached[last] != ends).any():
+            return self._encode_each(words)  # the tokenizer changes texts before it splits them
+        stops = ((last + 1) * 4).tolist()
+        return [ids[a:b] for a, b in zip([0, *stops], stops)]
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, from memory where they are known."""
+        common, recent = self.known  # the timer may put empty ones in their place
+        found = {}
+        new = []
+        for x in words:
+            ids = common.get(x)
+            if ids is None:
+                ids = recent.pop(x, None)
+                if ids is None:
+                    new.append(x)
+                else:
+                    common[x] = ids
+            found[x] = ids
+        if len(common) + len(recent) + len(new) > _WORDS_KEPT:  # most words met once never come again
+            recent.clear()
+            if len(common) + len(new) > _WORDS_KEPT:
+                common.clear()
+        joined = [x for x in new if x[0] == " " and not x[-1].isspace()]
+        others = [x for x in new if x[0] != " " or x[-1].isspace()]
+        for part, encode in ((joined, self._encode_joined), (others, self._encode_each)):
+            if part:
+                encoded = dict(zip(part, encode(part)))
+                found.update(encoded)
+                recent.update((x, ids) for x, ids in encoded.items() if len(x) <= _LONGEST_KEPT)
+        self._start_timer()
+        return list(found.values())
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        known = self.known  # the timer may put an empty one in its place
-        whole = [any(s in t for s in self.special) for t in texts]
-        parts = [[t] if w else _CHUNK.findall(t) for t, w in zip(texts, whole)]
-        words = set().union(*parts)
-        new = [x for x in words if x not in known]
-        if len(known) + len(new) > _WORDS_KEPT:  # words in use now are likely to come again
-            known = self.known = {x: known[x] for x in words if x in known}
-        known.update(zip(new, self._encode(new)))
-        self._start_timer()
-        for chunks in parts:
-            yield b"".join(map(known.__getitem__, chunks))
+        encoded = [t.encode() for t in texts]
+        content = np.frombuffer(b"".join(encoded), np.uint8)
+        ends = np.cumsum([len(t) for t in encoded], dtype=np.int64)
+        starts = _word_starts(content)
+        for k, text in enumerate(texts):
+            if any(s in text for s in self.special):  # encoded whole
+                starts = starts[(starts <= ends[k] - len(encoded[k])) | (starts >= ends[k])]
+        bounds = np.sort(np.concatenate(([0], starts, ends)))
+        bounds = bounds[np.diff(bounds, prepend=-1) > 0]
+        words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(content)])
+        words = words.dictionary_encode()
+        which = words.indices.to_numpy()
+        ids = self._encode(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # The ids of all words in their order: runs of the distinct words' ids.
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        lengths = sizes[which]
+        after = np.concatenate(([0], np.cumsum(lengths)))
+        shift = (np.cumsum(sizes) - sizes)[which] - after[:-1]
+        joined = np.frombuffer(b"".join(ids), "<u4")[np.repeat(shift, lengths) + np.arange(after[-1])]
+        start = 0
+        for end in after[np.searchsorted(bounds, ends)].tolist():
+            yield joined[start:end].tobytes()
+            start = end
 
 
 def encoder(tokenizer_file: str) -> Encoder:

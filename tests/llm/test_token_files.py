@@ -35,6 +35,21 @@ def test_encoding_by_word_equals_encoding_whole_texts(tokenizer_file):
         assert np.frombuffer(content, "<u4").tolist() == plain(tokenizer_file, text), repr(text)
 
 
+def test_words_are_told_apart_wherever_they_stand(tokenizer_file):
+    words = ["tree", "l'été,", "$$$.", "3.5", "don't!", "à", "\u3000", "\u2003.", "x\u0085", "\n\n", "\x1c", "東京", "end.\n", "<|endoftext|>"]
+    texts = [f"{a}{gap}{b} {a}" for a in words for b in words for gap in ("", " ", "  ", ",")]
+    encode = Encoder(tokenizer_file)
+    for _ in range(2):  # the second time from memory
+        for text, content in zip(texts, encode(texts)):
+            assert np.frombuffer(content, "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_a_word_is_encoded_once_whatever_stop_follows(tokenizer_file):
+    encode = Encoder(tokenizer_file)
+    list(encode([" tree, tree. tree; tree", " tree! tree"]))
+    assert sorted(word for words in encode.known for word in words) == [" tree", "!", ",", ".", ";"]
+
+
 def test_a_reader_finds_single_documents_and_notices_damage():
     out = io.BytesIO()
     writer = ShardWriter(out)
