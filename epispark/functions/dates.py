@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # (Spark datetime pattern, whole-text shape) pairs.
-ISO = ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+ISO = ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z")
 MONTH_FIRST = ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
 DAY_FIRST = ("d-M-yyyy", r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$")
 
@@ -26,7 +26,9 @@ REPORT_DATE_FORMATS = (ISO, MONTH_FIRST, DAY_FIRST)
 
 def parse_date(c: Column, formats=DISCHARGE_DATE_FORMATS) -> Column:
     """Parse text with the first matching format; NULL when none matches."""
-    attempts = [F.when(c.rlike(shape), F.try_to_date(c, pattern)) for pattern, shape in formats]
+    # A cast reads the same ISO dates several times faster than a pattern.
+    read = lambda pattern: c.try_cast("date") if pattern == ISO[0] else F.try_to_date(c, pattern)
+    attempts = [F.when(c.rlike(shape), read(pattern)) for pattern, shape in formats]
     return attempts[0] if len(attempts) == 1 else F.coalesce(*attempts)
 
 

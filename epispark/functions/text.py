@@ -34,8 +34,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (NULL stays NULL)."""
-    return F.trim(_col(c), F.lit(WHITESPACE))
+    """Remove leading and trailing white space (NULL stays NULL).
+
+    Searching both ends for that many characters is slow, so texts that begin
+    and end with a visible ASCII character are taken as they are.
+    """
+    text = _col(c)
+    visible = lambda t: (t >= "!") & (t < "\x7f")
+    return F.when(visible(text) & visible(F.substring(text, -1, 1)), text).otherwise(F.trim(text, F.lit(WHITESPACE)))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -161,7 +161,9 @@ def incremental_discharge_load(
         incoming = _discharge_rows(batch)
         months = [r[PARTITION_COL] for r in incoming.select(PARTITION_COL).distinct().collect()]
         touched = read_discharge_table(spark, table_dir, raw_keys=True).where(F.col(PARTITION_COL).isin(months))
-        merged = first_per_key(touched.unionByName(incoming), KEY_COLS, "record_seq")
+        # The month follows from the key. Put first, it sorts the rows as the partitioned write needs them.
+        rows = touched.unionByName(incoming).withColumn(PARTITION_COL, F.coalesce(PARTITION_COL, F.lit("unparsed")))
+        merged = first_per_key(rows, [PARTITION_COL, *KEY_COLS], "record_seq")
         remember_made(spark, f"{table_dir}/data/{COMMIT_COL}={seq}")
         versions = merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION_COL)
         versions.parquet(f"{table_dir}/data/{COMMIT_COL}={seq}")

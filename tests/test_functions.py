@@ -19,6 +19,7 @@ from epispark.functions import (
     title_case,
 )
 from epispark.functions.codes import icd10_chapter, registry_sex, standard_sex, yes_no
+from epispark.functions.text import WHITESPACE
 from epispark.plans.discharges import valid_zip
 from epispark.plans.registry import blank_free_five_digits, five_digits_as_sent
 
@@ -122,3 +123,18 @@ def test_date9_rendering(spark):
 def test_county_codes_as_sent_allow_only_outer_spaces(spark):
     codes = ["01003", " 01003 ", "00000", "01 003", "01003\t", "\t01003", "01003\n", "1003", "010030", "", None]
     assert values(spark, five_digits_as_sent, codes) == [1, 1, 1, 0, 0, 0, 0, 0, 0, 0, 0]
+
+
+def test_iso_dates_are_cast_and_still_strict(spark):
+    texts = ["2021-2-3", "2021-02-30", "2021-13-01", "2021-02-03\n", " 2021-02-03", "0000-01-01x", "2021-02-03T00", "21-02-03", "", None]
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_date(F.col("t")).alias("d"))
+    assert {r.t for r in parsed.where("d IS NOT NULL").collect()} == {"2021-2-3"}
+    # Reading by a pattern takes several times as long.
+    assert "gettimestamp" not in parsed._jdf.queryExecution().toString().lower()
+
+
+def test_stripping_equals_python_at_both_ends(spark):
+    edges = ["", *WHITESPACE, "!", "~", "\x7f", "\x00", "é"]
+    texts = [a + middle + b for a in edges for middle in ("", "a b") for b in edges]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws("t").alias("s")).collect()
+    assert [r.s for r in rows] == [r.t.strip(WHITESPACE) for r in rows]
