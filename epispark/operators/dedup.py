@@ -4,9 +4,9 @@
 file position. Key columns are compared as they are, with NULL equal to
 NULL, as in SQL grouping.
 
-Both operators reduce rows on the map side before the shuffle (a partial
-group limit, or partial aggregation), so a key that holds a large share of
-all rows does not pile up in a single reduce task.
+Both operators reduce rows before the shuffle by key (a partial group limit,
+or partial aggregation), so a key that holds a large share of all rows does
+not pile up in a single reduce task.
 """
 
 from __future__ import annotations
@@ -22,11 +22,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFra
 
     Rows repeated whole (same order value) collapse into one. The
     ``row_number() = 1`` filter is planned with a partial group limit before
-    the shuffle: each map task keeps only its first row per key, so a key
-    holding a large share of the rows never reaches one reduce task whole.
+    the shuffle by key: each task keeps only its first row per key, so a key
+    holding a large share of the rows never reaches one task whole.
+
+    That limit sorts all rows of its task. They are dealt out evenly before,
+    so that a task's memory depends neither on the size of the input files
+    nor on how many of them are read together.
     """
+    even = df.hint("rebalance", *[F.col(c) for c in (order_col, *keys)])
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return even.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -74,6 +74,17 @@ def test_keep_first_under_a_hot_key_is_exact_and_limited_map_side(hot_discharges
     assert _before_exchange(plan, "WindowGroupLimit")
 
 
+def test_keep_first_deals_rows_out_before_it_sorts_them(hot_discharges, tmp_path):
+    """No sort takes in whole file splits, whose size depends on the input."""
+    raw, _ = hot_discharges
+    raw.coalesce(1).write.parquet(str(tmp_path / "submissions"))
+    stored = raw.sparkSession.read.schema(raw.schema).parquet(str(tmp_path / "submissions"))
+    lines = _plan(dis.survivors(stored)).splitlines()
+    sorts = [i for i, line in enumerate(lines) if "- Sort [" in line]
+    spread = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(record_seq" in line]
+    assert len(sorts) == 2 and spread and spread[0] > max(sorts)
+
+
 def test_facility_scorecard_under_a_hot_facility(hot_discharges):
     raw, frame = hot_discharges
     card = {r.facility: r for r in dis.facility_dq_scorecard(raw).collect()}
