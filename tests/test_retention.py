@@ -57,6 +57,17 @@ def test_small_batches_leave_large_segments_alone(spark):
     assert found == {"5": "earlier", "6": "old"} and table.read().count() == 1000
 
 
+def test_segments_are_dealt_out_before_they_are_sorted(spark, capsys):
+    """However large the stored segments are, no task sorts a whole split."""
+    table = KeyedTable(spark, fresh("keyed"), SCHEMA, ["key"], "seq")
+    table.merge(spark.range(100).selectExpr("cast(id as string) AS key", "id AS seq", "'old' AS value"), 0)
+    table.merge(spark.createDataFrame([("5", 1, "earlier")], SCHEMA), 1)
+    table.read().explain()
+    steps = [line.split("- ")[-1].split()[0] for line in capsys.readouterr().out.splitlines() if "- " in line]
+    first_sort = max(i for i, step in enumerate(steps) if step == "Sort")
+    assert steps[first_sort + 1 : first_sort + 3] == ["Exchange", "Union"]
+
+
 def small_inputs(spark) -> SurveillanceInputs:
     return SurveillanceInputs(discharges(spark, [{}]), reports(spark, [{}]), population(spark, [{}]))
 
